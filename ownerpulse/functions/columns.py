@@ -84,12 +84,13 @@ def two_sided_normal_p(z: Column | str) -> Column:
     precision, also far in the tail.
     """
     arg = F.abs(col(z)) / F.lit(math.sqrt(2.0))
-    return F.call_function(
+    erfc = F.call_function(
         "java_method",
         F.lit("org.apache.commons.math3.special.Erf"),
         F.lit("erfc"),
-        arg.cast("double"),
+        F.coalesce(arg.cast("double"), F.lit(0.0)),
     ).cast("double")
+    return F.when(col(z).isNull(), F.lit(None).cast("double")).otherwise(erfc)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -1,0 +1,10 @@
+WITH s AS (SELECT * FROM {{attribution_summary}} x),
+w AS (
+  SELECT channel,
+    COALESCE(MAX(CASE WHEN attribution_model = 'first_touch' THEN attributed_revenue END), 0.0) AS first_touch,
+    COALESCE(MAX(CASE WHEN attribution_model = 'last_touch' THEN attributed_revenue END), 0.0) AS last_touch,
+    COALESCE(MAX(CASE WHEN attribution_model = 'linear' THEN attributed_revenue END), 0.0) AS linear,
+    COALESCE(MAX(CASE WHEN attribution_model = 'position_based' THEN attributed_revenue END), 0.0) AS position_based
+  FROM s GROUP BY channel
+)
+SELECT *, first_touch + last_touch + linear + position_based AS row_total FROM w

@@ -1,0 +1,11 @@
+WITH c AS (
+  SELECT * FROM {{attribution_first_touch}} a
+  UNION ALL SELECT * FROM {{attribution_last_touch}} b
+  UNION ALL SELECT * FROM {{attribution_linear}} l
+  UNION ALL SELECT * FROM {{attribution_position_based}} p
+), g AS (
+  SELECT attribution_model, channel, ROUND(SUM(revenue_credit), 2) AS attributed_revenue,
+         ROUND(SUM(order_credit), 2) AS attributed_orders, ROUND(AVG(revenue_credit), 2) AS avg_revenue_credit
+  FROM c GROUP BY 1, 2
+)
+SELECT * FROM g WHERE attributed_revenue > 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import math
@@ -34,8 +35,10 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if isinstance(v, datetime.date):
         return v.isoformat()
     return v
 

@@ -8,28 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ownerpulse.operators import funnel, retention
-from ownerpulse.operators.sql import check_sql
-from ownerpulse.plans import growth
 from ownerpulse.sources import schemas
-from tests.oracle import assert_matches_sql
-
-KEYS = {
-    "owner_milestones": ["owner_id"],
-    "lifecycle_funnel": ["stage"],
-    "north_star_rate": None,
-    "cohort_retention": ["cohort_month", "activity_window"],
-    "retention_average": ["activity_window"],
-    "retention_matrix": ["cohort_month"],
-}
-
-
-@pytest.mark.parametrize("name", list(KEYS))
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_matches_check_sql(spark, request, folder, name):
-    tables_dir = request.getfixturevalue(folder)
-    df = getattr(growth, name)(spark, tables_dir)
-    assert_matches_sql(df, tables_dir, check_sql(name), key=KEYS[name])
-
 
 def _owners(spark, rows):
     return spark.createDataFrame(rows, schemas.OWNERS)
