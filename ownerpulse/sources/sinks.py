@@ -1,7 +1,7 @@
 """Where and how jobs store their results.
 
 Results go under one output root taken from the session: the setting
-``ownerpulse.output.dir`` when given, else ``<spark.sql.warehouse.dir>/ownerpulse``.
+``spark.ownerpulse.output.dir`` when given, else ``<spark.sql.warehouse.dir>/ownerpulse``.
 On a cluster both name shared storage.  Writes replace the earlier copy, so a
 rerun after a stop gives the same result.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_SETTING = "ownerpulse.output.dir"
+OUTPUT_SETTING = "spark.ownerpulse.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:

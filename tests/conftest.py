@@ -39,7 +39,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("ownerpulse.output.dir", os.path.join(scratch, "output"))
+        .config("spark.ownerpulse.output.dir", os.path.join(scratch, "output"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
