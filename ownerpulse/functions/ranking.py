@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ownerpulse.sources.sinks import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -64,11 +66,7 @@ def stable_copy(df: DataFrame) -> DataFrame:
     Uses the session's checkpoint folder; when none is set, one is created
     under the job output root.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        from ownerpulse.sources.sinks import output_root
-
-        sc.setCheckpointDir(output_root(df.sparkSession) + "/_checkpoints")
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -47,24 +47,20 @@ def event_days(app_events: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def owner_milestones(
-    owners: DataFrame,
-    app_events: DataFrame,
-    touches: DataFrame,
-    purchases: DataFrame,
-    service_terms: DataFrame,
-) -> DataFrame:
-    """Seven 0/1 lifecycle flags for every owner.
+EVENT_MILESTONES = ["d7_login", "d30_core_feature", "purchase_intent"]
 
-    ``d7_login`` and ``d30_core_feature`` look at offsets 0..7 and 0..30 days
-    from registration; the other five have no time bound.  Flags are
-    independent of each other and of time order.
+
+def event_milestones(owners: DataFrame, app_events: DataFrame) -> DataFrame:
+    """(owner_id, d7_login, d30_core_feature, purchase_intent) for owners with matching events.
+
+    Flags only ever turn on as events arrive, so results over parts of the
+    event log combine with ``max``.
     """
     base = owners.select("owner_id", "register_date")
     days = event_days(app_events, ["app_login", "feature_use", "purchase_intent"])
     offset = F.datediff("event_date", "register_date")
     name = F.col("event_name")
-    event_flags = (
+    return (
         days.join(base, "owner_id")
         .groupBy("owner_id")
         .agg(
@@ -73,6 +69,10 @@ def owner_milestones(
             ever(name == "purchase_intent").alias("purchase_intent"),
         )
     )
+
+
+def account_milestones(touches: DataFrame, purchases: DataFrame, service_terms: DataFrame) -> list[DataFrame]:
+    """Per-owner flags from touches, purchases and service terms (no time bound)."""
     reached = (
         touches.where(F.col("touch_status") == "delivered")
         .select("owner_id")
@@ -92,14 +92,36 @@ def owner_milestones(
         .distinct()
         .withColumn("renewal_base", F.lit(1))
     )
-    out = base.select("owner_id")
-    for part in (event_flags, reached, orders, renewals):
+    return [reached, orders, renewals]
+
+
+def combine_milestones(owners: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """Left-join flag parts to every owner; a missing flag is 0."""
+    out = owners.select("owner_id")
+    for part in parts:
         out = out.join(part, "owner_id", "left")
     return out.select(
         "owner_id", *[F.coalesce(F.col(m), F.lit(0)).cast("int").alias(m) for m in MILESTONES]
     )
 
 
+def owner_milestones(
+    owners: DataFrame,
+    app_events: DataFrame,
+    touches: DataFrame,
+    purchases: DataFrame,
+    service_terms: DataFrame,
+) -> DataFrame:
+    """Seven 0/1 lifecycle flags for every owner.
+
+    ``d7_login`` and ``d30_core_feature`` look at offsets 0..7 and 0..30 days
+    from registration; the other five have no time bound.  Flags are
+    independent of each other and of time order.
+    """
+    parts = [event_milestones(owners, app_events), *account_milestones(touches, purchases, service_terms)]
+    return combine_milestones(owners, parts)
+
+
 def lifecycle_funnel(milestones: DataFrame) -> DataFrame:
     """Eight funnel rows from the milestone flags, as a cumulative AND.
 

@@ -46,3 +46,10 @@ def store_and_reload(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     path = output_path(spark, name)
     write_parquet(df, path)
     return spark.read.parquet(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the session's checkpoint folder; when none is set, create one under the output root."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(output_root(spark) + "/_checkpoints")
