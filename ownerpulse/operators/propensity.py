@@ -95,7 +95,7 @@ def fit_and_score(encoded: EncodedFeatures, train_ids: DataFrame, max_iter: int
             standardization=False,
             fitIntercept=True,
             maxIter=max_iter,
-            tol=1e-12,
+            tol=1e-9,
         )
         model = lr.fit(train)
     finally:

@@ -4,8 +4,17 @@ WITH c AS (
   UNION ALL SELECT * FROM {{attribution_linear}} l
   UNION ALL SELECT * FROM {{attribution_position_based}} p
 ), g AS (
-  SELECT attribution_model, channel, ROUND(SUM(revenue_credit), 2) AS attributed_revenue,
-         ROUND(SUM(order_credit), 2) AS attributed_orders, ROUND(AVG(revenue_credit), 2) AS avg_revenue_credit
+  SELECT attribution_model, channel,
+         SUM(CAST(revenue_credit AS DECIMAL(38, 12))) AS rev,
+         SUM(CAST(order_credit AS DECIMAL(38, 12))) AS ord,
+         COUNT(*) AS n
   FROM c GROUP BY 1, 2
+), r AS (
+  SELECT attribution_model, channel, CAST(ROUND(rev, 2) AS DOUBLE) AS attributed_revenue,
+         CAST(ROUND(ord, 2) AS DOUBLE) AS attributed_orders,
+         CAST(rev * 1000000000000 AS HUGEINT) AS r12, n
+  FROM g
 )
-SELECT * FROM g WHERE attributed_revenue > 0
+SELECT attribution_model, channel, attributed_revenue, attributed_orders,
+       sign(r12) * ((2 * abs(r12) + n * 10000000000) // (2 * n * 10000000000)) / 100.0 AS avg_revenue_credit
+FROM r WHERE attributed_revenue > 0

@@ -70,14 +70,19 @@ def append_new_rows(batch: DataFrame, store_path: str, key: str, partition: str)
     if path_exists(spark, store_path):
         stored = spark.read.parquet(store_path).where(F.col(partition).isin(parts)).select(partition, key)
         rows = rows.join(stored, [partition, key], "left_anti")
+    # Range-partition on (day, id): a busy day spreads over several tasks while
+    # each task writes files for only a few days.
+    n = max(1, min(len(parts), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    rows = rows.repartitionByRange(n, partition, key)
     rows.write.mode("append").partitionBy(partition).parquet(store_path)
     return parts
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace only the partitions present in ``df``."""
+    """Replace only the partitions present in ``df`` (one task per partition value)."""
     (
-        df.write.mode("overwrite")
+        df.repartition(partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
