@@ -154,7 +154,7 @@ def experiment_summary(user_metrics: DataFrame) -> DataFrame:
 
 
 def experiment_significance(
-    summary: DataFrame, control: str = "control", treatment: str = "treatment"
+    summary: DataFrame, control: str = "control", treatment: str = "treatment", by: list[str] | None = None
 ) -> DataFrame:
     """Two-sided two-proportion z-test of 30-day paid conversion.
 
@@ -166,7 +166,8 @@ def experiment_significance(
     def arm(name, c):
         return F.max(F.when(F.col("variant") == name, F.col(c))).cast("bigint")
 
-    counts = summary.agg(
+    by = list(by or [])
+    counts = summary.groupBy(*by).agg(
         arm(control, "assigned_users").alias("control_users"),
         arm(treatment, "assigned_users").alias("treatment_users"),
         arm(control, "paid_order_30d_users").alias("control_conversions"),
@@ -181,6 +182,7 @@ def experiment_significance(
     se = F.sqrt(pc * (1 - pc) / nc + pt * (1 - pt) / nt)
     z = F.when(se_pooled == 0, F.lit(0.0)).otherwise(d / se_pooled)
     return counts.select(
+        *by,
         "control_users",
         "treatment_users",
         "control_conversions",
@@ -238,3 +240,28 @@ def experiment_guardrails(
         exact_ratio("pressure3", n, 4).alias("guardrail_3plus_share"),
     )
 
+
+
+def segment_significance(
+    user_metrics: DataFrame,
+    owners: DataFrame,
+    segment: str = "lifecycle_stage",
+    control: str = "control",
+    treatment: str = "treatment",
+) -> DataFrame:
+    """The 30-day paid conversion z-test of ``experiment_significance`` within each owner segment.
+
+    Owners without a segment value form the segment 'unknown'.  Same
+    definitions as the overall test, including nulls for an absent arm.
+    """
+    seg = F.coalesce(F.col(segment).cast("string"), F.lit("unknown")).alias("segment_value")
+    m = user_metrics.join(owners.select("owner_id", seg), "owner_id", "left").withColumn(
+        "segment_value", F.coalesce("segment_value", F.lit("unknown"))
+    )
+    summary = m.groupBy("segment_value", "variant").agg(
+        F.count(F.lit(1)).cast("bigint").alias("assigned_users"),
+        F.sum("paid_order_30d").cast("bigint").alias("paid_order_30d_users"),
+    )
+    return experiment_significance(summary, control, treatment, by=["segment_value"]).select(
+        F.lit(segment).alias("segment_column"), "*"
+    )

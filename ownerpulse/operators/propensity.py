@@ -8,6 +8,8 @@ intercept is not penalised).  Only fitted figures reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -71,6 +73,21 @@ class EncodedFeatures:
         return assembler.transform(self.table).select("owner_id", LABEL, "features")
 
 
+FIT_PARTITION_BYTES = 64 << 20
+
+
+def size_for_iterations(train: DataFrame, rows: int, n_features: int) -> DataFrame:
+    """Give the training frame about 64 MB of dense vectors per partition.
+
+    Every optimiser iteration is one pass with one task per partition, so small
+    inputs in many partitions pay scheduling cost on each of ~100 passes,
+    while large inputs keep as many partitions as their size needs.
+    """
+    target = max(1, math.ceil(rows * (n_features + 2) * 8 / FIT_PARTITION_BYTES))
+    current = train.rdd.getNumPartitions()
+    return train.coalesce(target) if target < current else train.repartition(target)
+
+
 def fit_and_score(encoded: EncodedFeatures, train_ids: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Fit on ``train_ids`` rows and return (owner_id, label, score) for every row.
 
@@ -83,8 +100,8 @@ def fit_and_score(encoded: EncodedFeatures, train_ids: DataFrame, max_iter: int
     weight = F.lit(0.0)
     for cls, n_cls in counts.items():
         weight = F.when(F.col(LABEL) == cls, F.lit(n / (2.0 * n_cls))).otherwise(weight)
-    train = train.withColumn("w", weight).withColumn("y", F.col(LABEL).cast("double"))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.withColumn("w", weight).withColumn("y", F.col(LABEL).cast("double")).select("features", "y", "w")
+    train = size_for_iterations(train, n, len(encoded.columns)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LogisticRegression(
             featuresCol="features",
@@ -106,6 +123,7 @@ def fit_and_score(encoded: EncodedFeatures, train_ids: DataFrame, max_iter: int
 
 def propensity_scores(features: DataFrame, split: DataFrame) -> DataFrame:
     """(owner_id, is_test, score): fitted on the training rows, scored on all rows."""
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     train_ids = split.where(F.col("is_test") == 0).select("owner_id")
     encoded = EncodedFeatures(features, features.join(train_ids, "owner_id"))
     scored = fit_and_score(encoded, train_ids)
@@ -115,6 +133,7 @@ def propensity_scores(features: DataFrame, split: DataFrame) -> DataFrame:
 def train_metrics(features: DataFrame, split: DataFrame) -> DataFrame:
     """One row of model figures: sizes, target rate, and test AUC and decile lift."""
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     train_ids = split.where(F.col("is_test") == 0).select("owner_id")
     encoded = EncodedFeatures(features, features.join(train_ids, "owner_id"))
     scored = fit_and_score(encoded, train_ids).join(split.select("owner_id", "is_test"), "owner_id")
@@ -130,6 +149,7 @@ def train_metrics(features: DataFrame, split: DataFrame) -> DataFrame:
     a = auc.collect()[0]
     lf = lift.collect()[0]
     s = sizes.collect()[0]
+    split.unpersist()
     features.unpersist()
     spark = features.sparkSession
     row = spark.createDataFrame(

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownerpulse.plans import batch, commerce, enrich, experiments, growth, modeling, quality, streams
+from ownerpulse.plans import batch, commerce, enrich, experiments, growth, modeling, pacing, quality, streams
 from ownerpulse.sources import loading
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     found: dict[str, Job] = {"load_raw_tables": loading.load_raw_tables}
-    for module in (growth, commerce, experiments, quality, modeling, enrich, batch, streams):
+    for module in (growth, commerce, experiments, quality, modeling, enrich, batch, streams, pacing):
         for name in dir(module):
             fn = getattr(module, name)
             if (

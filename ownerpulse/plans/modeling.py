@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,18 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _persisted_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The modelling table, persisted once because fitting reads it several times."""
+    return model_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def impute_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.impute_features(model_features(spark, tables_dir))
+    return features.impute_features(_persisted_features(spark, tables_dir))
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.one_hot_features(impute_features(spark, tables_dir))
+    imputed = impute_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return features.one_hot_features(imputed)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +49,13 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mf = model_features(spark, tables_dir)
-    one_hot = features.one_hot_features(features.impute_features(mf))
+    mf = _persisted_features(spark, tables_dir)
+    one_hot = features.one_hot_features(features.impute_features(mf).persist(StorageLevel.MEMORY_AND_DISK))
     return features.standardize_features(one_hot, features.stratified_split(mf))
 
 
 def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mf = model_features(spark, tables_dir)
+    mf = _persisted_features(spark, tables_dir)
     return propensity.propensity_scores(mf, features.stratified_split(mf))
 
 
@@ -94,7 +101,7 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str, accuracy: int =
 
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the stratified 70% split, write the metrics as one JSON object, return them."""
-    mf = model_features(spark, tables_dir)
+    mf = _persisted_features(spark, tables_dir)
     metrics = propensity.train_metrics(mf, features.stratified_split(mf))
     path = output_path(spark, "propensity_model_metrics")
     write_json(metrics, path)
@@ -103,7 +110,7 @@ def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_audience(spark: SparkSession, tables_dir: str, top_n: int = 500) -> DataFrame:
     """Refit on all owners, route them and write the top ``top_n`` as a headed CSV file."""
-    top = propensity.audience(model_features(spark, tables_dir), top_n)
+    top = propensity.audience(_persisted_features(spark, tables_dir), top_n)
     path = output_path(spark, "high_value_audience")
     write_csv(top, path)
     return spark.read.schema(top.schema).option("header", True).csv(path)

@@ -43,3 +43,23 @@ class Tables:
         if name.startswith("_") or name in ("spark", "root", "schemas"):
             raise AttributeError(name)
         return self.read(name)
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose the raw tables as temporary views named after them, for ``spark.sql``."""
+    t = Tables(spark, tables_dir)
+    names = list(names or t.schemas)
+    for name in names:
+        t.read(name).createOrReplaceTempView(name)
+    return names
+
+
+def run_sql(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL text over the raw tables of ``tables_dir``."""
+    register_views(spark, tables_dir)
+    return spark.sql(sql)
+
+
+def catalogue(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small literal dimension (products, campaigns, channel costs) from the caller's rows."""
+    return spark.createDataFrame(rows, schema)

@@ -53,3 +53,27 @@ def test_assignment_is_stable_and_weighted(spark):
     assert shares["holdout"] == pytest.approx(0.14, abs=0.015)
     again = experiments.assign_variants(owners.repartition(7))
     assert a.exceptAll(again).count() == 0
+
+
+def test_segment_lift_matches_per_segment_python(spark, sf01):
+    from ownerpulse.plans import pacing
+    from ownerpulse.plans import experiments as jobs
+    from ownerpulse.sources.tables import Tables
+
+    metrics = jobs.experiment_user_metrics(spark, sf01).toPandas()
+    owners = Tables(spark, sf01).owners.select("owner_id", "lifecycle_stage").toPandas()
+    m = metrics.merge(owners, on="owner_id", how="left")
+    m["lifecycle_stage"] = m["lifecycle_stage"].fillna("unknown")
+    got = {r.segment_value: r for r in pacing.experiment_segment_lift(spark, sf01).collect()}
+    assert set(got) == set(m["lifecycle_stage"])
+    for seg, g in m.groupby("lifecycle_stage"):
+        c, t = g[g.variant == "control"], g[g.variant == "treatment"]
+        r = got[seg]
+        assert (r.control_users, r.treatment_users) == (len(c), len(t))
+        nc, nt, xc, xt = len(c), len(t), int(c.paid_order_30d.sum()), int(t.paid_order_30d.sum())
+        pc, pt = xc / nc, xt / nt
+        p = (xc + xt) / (nc + nt)
+        se = math.sqrt(p * (1 - p) * (1 / nc + 1 / nt))
+        z = 0.0 if se == 0 else (pt - pc) / se
+        assert r.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=1e-12)
+        assert r.absolute_lift == pytest.approx(pt - pc, abs=1e-15)
