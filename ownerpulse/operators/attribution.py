@@ -17,6 +17,7 @@ very active owner does not put all of their touches into one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +28,24 @@ _W = T.DecimalType(22, 18)  # exact-enough credit weight
 _CREDIT = T.DecimalType(38, 12)
 
 
-def delivered_touches(touches: DataFrame) -> DataFrame:
-    return (
+def delivered_touches(touches: DataFrame, persist: bool = False) -> DataFrame:
+    """Distinct delivered touches with their calendar date.
+
+    With ``persist`` the frame is kept (memory, spilling to disk) so the
+    several passes of one job read the touch log and de-duplicate it once.
+    """
+    t = (
         touches.where(F.col("touch_status") == "delivered")
         .select("touch_id", "owner_id", "channel", "touch_ts")
         .dropDuplicates(["touch_id"])
         .withColumn("touch_date", F.to_date("touch_ts"))
     )
+    return t.persist(StorageLevel.MEMORY_AND_DISK) if persist else t
 
 
-def ranked_touches(touches: DataFrame) -> DataFrame:
+def ranked_touches(touches: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Delivered touches with ``rn_first``, their rank within the owner by (touch_ts, touch_id)."""
-    t = delivered_touches(touches)
+    t = delivered if delivered is not None else delivered_touches(touches)
     per_day = t.groupBy("owner_id", "touch_date").agg(F.count(F.lit(1)).alias("day_touches"))
     earlier = Window.partitionBy("owner_id").orderBy("touch_date").rowsBetween(
         Window.unboundedPreceding, -1
@@ -65,14 +72,17 @@ def _paid(purchases: DataFrame) -> DataFrame:
     )
 
 
-def channel_counts_at_purchase_dates(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+def channel_counts_at_purchase_dates(
+    purchases: DataFrame, touches: DataFrame, delivered: DataFrame | None = None, paid: DataFrame | None = None
+) -> DataFrame:
     """(owner_id, purchase_date, channel, k): delivered touches of the channel dated on or before.
 
     Cumulative sums run per (owner, channel) over distinct dates only.
     """
-    t = delivered_touches(touches)
+    t = delivered if delivered is not None else delivered_touches(touches)
+    paid = paid if paid is not None else _paid(purchases)
     per_day = t.groupBy("owner_id", "touch_date", "channel").agg(F.count(F.lit(1)).alias("cnt"))
-    marks = _paid(purchases).select("owner_id", "purchase_date").distinct()
+    marks = paid.select("owner_id", "purchase_date").distinct()
     owner_channels = per_day.select("owner_id", "channel").distinct()
     mark_rows = marks.join(owner_channels, "owner_id").select(
         "owner_id",
@@ -94,17 +104,23 @@ def channel_counts_at_purchase_dates(purchases: DataFrame, touches: DataFrame) -
     )
 
 
-def purchase_path_lengths(purchases: DataFrame, touches: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def purchase_path_lengths(
+    purchases: DataFrame, touches: DataFrame, counts: DataFrame | None = None, paid: DataFrame | None = None
+) -> DataFrame:
     """Paid purchases that have a path, with ``touch_count``, its length."""
-    counts = counts if counts is not None else channel_counts_at_purchase_dates(purchases, touches)
+    paid = paid if paid is not None else _paid(purchases)
+    counts = counts if counts is not None else channel_counts_at_purchase_dates(purchases, touches, paid=paid)
     n = counts.groupBy("owner_id", "purchase_date").agg(F.sum("k").cast("int").alias("touch_count"))
-    return _paid(purchases).join(n, ["owner_id", "purchase_date"])
+    return paid.join(n, ["owner_id", "purchase_date"])
 
 
 def conversion_paths(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """One row per (paid purchase, path touch) with positions from each end."""
-    lengths = purchase_path_lengths(purchases, touches)
-    ranked = ranked_touches(touches)
+    delivered = delivered_touches(touches, persist=True)
+    paid = _paid(purchases)
+    counts = channel_counts_at_purchase_dates(purchases, touches, delivered, paid)
+    lengths = purchase_path_lengths(purchases, touches, counts, paid)
+    ranked = ranked_touches(touches, delivered)
     return lengths.join(ranked, "owner_id").where(F.col("rn_first") <= F.col("touch_count")).select(
         "purchase_id",
         "owner_id",
@@ -152,9 +168,11 @@ def attribution_credits(paths: DataFrame, model: str) -> DataFrame:
 
 def _purchase_channel_weights(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Per (paid purchase with a path, channel): path rows of the channel and each model's weight sum."""
-    counts = channel_counts_at_purchase_dates(purchases, touches)
-    lengths = purchase_path_lengths(purchases, touches, counts)
-    ranked = ranked_touches(touches).select("owner_id", "rn_first", "channel")
+    delivered = delivered_touches(touches, persist=True)
+    paid = _paid(purchases)
+    counts = channel_counts_at_purchase_dates(purchases, touches, delivered, paid)
+    lengths = purchase_path_lengths(purchases, touches, counts, paid)
+    ranked = ranked_touches(touches, delivered).select("owner_id", "rn_first", "channel")
     first = ranked.where(F.col("rn_first") == 1).select("owner_id", F.col("channel").alias("first_channel"))
     last = ranked.select(
         "owner_id", F.col("rn_first").alias("touch_count"), F.col("channel").alias("last_channel")
