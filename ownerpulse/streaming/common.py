@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,26 +58,57 @@ def batch_keys(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]
 
 
-def append_new_rows(batch: DataFrame, store_path: str, key: str, partition: str) -> list:
-    """Append rows whose ``key`` is not yet stored; return the batch's partition values.
+def read_partitions(spark: SparkSession, path: str, partition: str, values: list) -> DataFrame | None:
+    """Read only the ``partition=value`` folders of a stored table that exist, or None.
 
-    Rows with the same key are copies, so the first one is kept.  Only the
-    store partitions the batch touches are read (static partition pruning).
-    Re-running the same batch after a failure appends nothing twice.
+    One listing of the table root replaces discovery of every partition, so
+    the cost follows the batch, not the table's history.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    present = {st.getPath().getName() for st in fs.listStatus(hpath)}
+    paths = [f"{path}/{partition}={v}" for v in values if f"{partition}={v}" in present]
+    if not paths:
+        return None
+    return spark.read.option("basePath", path).parquet(*paths)
+
+
+def merge_new_rows(
+    batch: DataFrame,
+    store_path: str,
+    key: str,
+    partition: str,
+    recount: Callable[[DataFrame], None] | None = None,
+) -> list:
+    """Append the batch's rows whose ``key`` is not stored yet; return the batch's partition values.
+
+    ``recount`` receives the rows now stored in those partitions (earlier rows
+    plus the appended ones) to refresh aggregates.  Rows with the same key are
+    copies, so the first one is kept.  Re-running the same batch after a
+    failure appends nothing twice.  The new rows are cached for the length of
+    the merge only; a lost copy is recomputed from the same batch files.
     """
     spark = batch.sparkSession
     parts = batch_keys(batch, partition)
     if not parts:
         return []
     rows = batch.dropDuplicates([key])
-    if path_exists(spark, store_path):
-        stored = spark.read.parquet(store_path).where(F.col(partition).isin(parts)).select(partition, key)
-        rows = rows.join(stored, [partition, key], "left_anti")
-    # Range-partition on (day, id): a busy day spreads over several tasks while
-    # each task writes files for only a few days.
-    n = max(1, min(len(parts), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    rows = rows.repartitionByRange(n, partition, key)
-    rows.write.mode("append").partitionBy(partition).parquet(store_path)
+    old = read_partitions(spark, store_path, partition, parts)
+    if old is not None:
+        old = old.select(*rows.columns)
+        rows = rows.join(old.select(partition, key), [partition, key], "left_anti")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Range-partition on (day, id): a busy day spreads over several tasks
+        # while each task writes files for only a few days.
+        n = max(1, min(len(parts), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        rows.repartitionByRange(n, partition, key).write.mode("append").partitionBy(partition).parquet(store_path)
+        if recount is not None:
+            # ``old`` was listed before the append, so the union holds each row once.
+            recount(rows if old is None else old.unionByName(rows))
+    finally:
+        rows.unpersist()
     return parts
 
 

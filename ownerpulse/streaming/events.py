@@ -20,9 +20,10 @@ from ownerpulse.sources.schemas import APP_EVENTS
 from ownerpulse.sources.sinks import ensure_checkpoint_dir
 from ownerpulse.sources.tables import Tables
 from ownerpulse.streaming.common import (
-    append_new_rows,
+    merge_new_rows,
     overwrite_partitions,
     path_exists,
+    read_partitions,
     run_available,
     stream_home,
     table_stream,
@@ -42,7 +43,7 @@ def ingest_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     store = f"{home}/events"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(_with_date(batch), store, "event_id", "event_date")
+        merge_new_rows(_with_date(batch), store, "event_id", "event_date")
 
     stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
@@ -66,12 +67,11 @@ def daily_activity(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     store, result = f"{home}/events", f"{home}/daily_activity"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        dates = append_new_rows(
-            _with_date(batch).select("event_id", "owner_id", "event_name", "event_date"), store, "event_id", "event_date"
+        rows = _with_date(batch).select("event_id", "owner_id", "event_name", "event_date")
+        merge_new_rows(
+            rows, store, "event_id", "event_date",
+            recount=lambda current: overwrite_partitions(_daily_activity(current), result, "event_date"),
         )
-        if dates:
-            stored = spark.read.parquet(store).where(F.col("event_date").isin(dates))
-            overwrite_partitions(_daily_activity(stored), result, "event_date")
 
     stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
@@ -96,9 +96,9 @@ def incremental_milestones(spark: SparkSession, tables_dir: str, max_files_per_t
         buckets = [r[0] for r in flags.select("bucket").distinct().collect()]
         if not buckets:
             return
-        if path_exists(spark, store):
-            old = spark.read.parquet(store).where(F.col("bucket").isin(buckets))
-            flags = old.unionByName(flags)
+        old = read_partitions(spark, store, "bucket", buckets)
+        if old is not None:
+            flags = old.select(*flags.columns).unionByName(flags)
         merged = flags.groupBy("bucket", "owner_id").agg(*[F.max(m).alias(m) for m in funnel.EVENT_MILESTONES])
         # The merge reads the partitions it replaces, so materialise it first.
         merged = merged.checkpoint(eager=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownerpulse.functions.columns import count_where, money_sum
 from ownerpulse.sources.schemas import TOUCHES
-from ownerpulse.streaming.common import append_new_rows, overwrite_partitions, run_available, stream_home, table_stream
+from ownerpulse.streaming.common import merge_new_rows, overwrite_partitions, run_available, stream_home, table_stream
 
 
 def _daily_delivery(touches: DataFrame) -> DataFrame:
@@ -26,10 +26,10 @@ def touch_delivery(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("touch_date", F.to_date("touch_ts"))
-        dates = append_new_rows(dated, store, "touch_id", "touch_date")
-        if dates:
-            stored = spark.read.parquet(store).where(F.col("touch_date").isin(dates))
-            overwrite_partitions(_daily_delivery(stored), result, "touch_date")
+        merge_new_rows(
+            dated, store, "touch_id", "touch_date",
+            recount=lambda current: overwrite_partitions(_daily_delivery(current), result, "touch_date"),
+        )
 
     stream = table_stream(spark, tables_dir, "touches", TOUCHES, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
