@@ -1,15 +1,15 @@
-"""Funnel, north-star and retention jobs against DuckDB statements of the same results."""
+"""Funnel, north-star and retention rules on hand-built inputs: offsets, empty stages, no owners."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import types as T
 
 from ownerpulse.operators import funnel, retention
 from ownerpulse.sources import schemas
 
+
 def _owners(spark, rows):
     return spark.createDataFrame(rows, schemas.OWNERS)
 
