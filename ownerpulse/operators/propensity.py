@@ -131,9 +131,10 @@ def propensity_scores(features: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def train_metrics(features: DataFrame, split: DataFrame) -> DataFrame:
-    """One row of model figures: sizes, target rate, and test AUC and decile lift."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    """One row of model figures: sizes, target rate, and test AUC and decile lift.
+
+    ``features`` and ``split`` are read several times; callers should persist them.
+    """
     train_ids = split.where(F.col("is_test") == 0).select("owner_id")
     encoded = EncodedFeatures(features, features.join(train_ids, "owner_id"))
     scored = fit_and_score(encoded, train_ids).join(split.select("owner_id", "is_test"), "owner_id")
@@ -149,8 +150,6 @@ def train_metrics(features: DataFrame, split: DataFrame) -> DataFrame:
     a = auc.collect()[0]
     lf = lift.collect()[0]
     s = sizes.collect()[0]
-    split.unpersist()
-    features.unpersist()
     spark = features.sparkSession
     row = spark.createDataFrame(
         [
@@ -214,9 +213,9 @@ def audience(features: DataFrame, top_n: int = 500) -> DataFrame:
     """Refit on all rows, score in sample, route, and keep the top ``top_n`` by score (ties by owner id).
 
     ``orderBy().limit()`` runs as a distributed top-k; the score is rounded
-    only after routing.
+    only after routing.  ``features`` is read several times; callers should
+    persist it.
     """
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     encoded = EncodedFeatures(features)
     scored = fit_and_score(encoded, features.select("owner_id"))
     routed = features.join(scored.select("owner_id", SCORE), "owner_id").withColumn(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +83,12 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies = raw_copy_dir(spark)
     checks = quality.data_quality_report(spark, copies)
     analysis = run_growth_analysis(spark, copies)
-    metrics = modeling.train_propensity_model(spark, copies)
-    audience = modeling.export_audience(spark, copies)
+    mf = modeling.model_features(spark, copies).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics = modeling.store_model_metrics(spark, mf)
+        audience = modeling.store_audience(spark, mf)
+    finally:
+        mf.unpersist()
     extra = [
         loaded.agg(F.lit("raw_tables").alias("result"), F.sum("row_count").cast("bigint").alias("rows")),
         checks.agg(F.lit("data_quality_checks").alias("result"), F.count(F.lit(1)).cast("bigint").alias("rows")),

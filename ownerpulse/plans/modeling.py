@@ -99,18 +99,39 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
+def store_model_metrics(spark: SparkSession, mf: DataFrame) -> DataFrame:
+    """Fit on the stratified 70% split of ``mf`` and write the metrics as one JSON object."""
+    split = features.stratified_split(mf).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics = propensity.train_metrics(mf, split)
+        path = output_path(spark, "propensity_model_metrics")
+        write_json(metrics, path)
+    finally:
+        split.unpersist()
+    return spark.read.schema(metrics.schema).json(path)
+
+
+def store_audience(spark: SparkSession, mf: DataFrame, top_n: int = 500) -> DataFrame:
+    """Refit on all rows of ``mf``, route them and write the top ``top_n`` as a headed CSV file."""
+    top = propensity.audience(mf, top_n)
+    path = output_path(spark, "high_value_audience")
+    write_csv(top, path)
+    return spark.read.schema(top.schema).option("header", True).csv(path)
+
+
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the stratified 70% split, write the metrics as one JSON object, return them."""
     mf = _persisted_features(spark, tables_dir)
-    metrics = propensity.train_metrics(mf, features.stratified_split(mf))
-    path = output_path(spark, "propensity_model_metrics")
-    write_json(metrics, path)
-    return spark.read.schema(metrics.schema).json(path)
+    try:
+        return store_model_metrics(spark, mf)
+    finally:
+        mf.unpersist()
 
 
 def export_audience(spark: SparkSession, tables_dir: str, top_n: int = 500) -> DataFrame:
     """Refit on all owners, route them and write the top ``top_n`` as a headed CSV file."""
-    top = propensity.audience(_persisted_features(spark, tables_dir), top_n)
-    path = output_path(spark, "high_value_audience")
-    write_csv(top, path)
-    return spark.read.schema(top.schema).option("header", True).csv(path)
+    mf = _persisted_features(spark, tables_dir)
+    try:
+        return store_audience(spark, mf, top_n)
+    finally:
+        mf.unpersist()
