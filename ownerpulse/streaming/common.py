@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import types as T
 
 from ownerpulse.sources.sinks import output_root
@@ -122,10 +123,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a stream that processes everything available, wait for it, and return it."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
+class StreamJob:
+    """A streaming job: a micro-batch writer, its checkpoint, and a reader of its result table.
+
+    ``catch_up`` processes everything available and returns the result;
+    ``start`` runs continuously with a processing-time trigger.  Both use the
+    same checkpoint, so a job can be caught up, stopped and started again.
+    """
+
+    def __init__(self, writer: DataStreamWriter, checkpoint: str, result: Callable[[], DataFrame]):
+        self.writer = writer.option("checkpointLocation", checkpoint)
+        self.checkpoint = checkpoint
+        self.result = result
+
+    def catch_up(self) -> DataFrame:
+        query = self.writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        return self.result()
+
+    def start(self, processing_time: str = "1 minute") -> StreamingQuery:
+        return self.writer.trigger(processingTime=processing_time).start()

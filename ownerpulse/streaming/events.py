@@ -24,7 +24,7 @@ from ownerpulse.streaming.common import (
     overwrite_partitions,
     path_exists,
     read_partitions,
-    run_available,
+    StreamJob,
     stream_home,
     table_stream,
 )
@@ -39,6 +39,11 @@ def _with_date(batch: DataFrame) -> DataFrame:
 
 def ingest_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream app events into a table with one row per event id; return that table."""
+    return ingest_events_job(spark, tables_dir, max_files_per_trigger).catch_up()
+
+
+def ingest_events_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+    """The event ingest stream, to catch up or to run continuously."""
     home = stream_home(spark, "event_stream_ingest", tables_dir)
     store = f"{home}/events"
 
@@ -46,8 +51,11 @@ def ingest_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
         merge_new_rows(_with_date(batch), store, "event_id", "event_date")
 
     stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    return spark.read.parquet(store).select(*EVENT_COLUMNS)
+    return StreamJob(
+        stream.writeStream.foreachBatch(merge),
+        f"{home}/checkpoint",
+        lambda: spark.read.parquet(store).select(*EVENT_COLUMNS),
+    )
 
 
 def _daily_activity(events: DataFrame) -> DataFrame:
@@ -63,6 +71,11 @@ def daily_activity(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     Each batch stores its new events, then recounts only the dates it touched
     from the stored events and replaces those date partitions.
     """
+    return daily_activity_job(spark, tables_dir, max_files_per_trigger).catch_up()
+
+
+def daily_activity_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+    """The daily activity stream, to catch up or to run continuously."""
     home = stream_home(spark, "streaming_daily_activity", tables_dir)
     store, result = f"{home}/events", f"{home}/daily_activity"
 
@@ -74,8 +87,11 @@ def daily_activity(spark: SparkSession, tables_dir: str, max_files_per_trigger:
         )
 
     stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    return spark.read.parquet(result).select("event_date", "event_name", "events", "active_owners")
+    return StreamJob(
+        stream.writeStream.foreachBatch(merge),
+        f"{home}/checkpoint",
+        lambda: spark.read.parquet(result).select("event_date", "event_name", "events", "active_owners"),
+    )
 
 
 def incremental_milestones(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -85,6 +101,11 @@ def incremental_milestones(spark: SparkSession, tables_dir: str, max_files_per_t
     owner; only the buckets of changed owners are rewritten.  The touch,
     purchase and term flags are read from those tables as they stand.
     """
+    return incremental_milestones_job(spark, tables_dir, max_files_per_trigger).catch_up()
+
+
+def incremental_milestones_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+    """The milestone stream, to catch up or to run continuously."""
     home = stream_home(spark, "incremental_owner_milestones", tables_dir)
     store = f"{home}/event_flags"
     tables = Tables(spark, tables_dir)
@@ -106,11 +127,15 @@ def incremental_milestones(spark: SparkSession, tables_dir: str, max_files_per_t
 
     ensure_checkpoint_dir(spark)
     stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    if path_exists(spark, store):
-        event_flags = spark.read.parquet(store).drop("bucket")
-    else:
-        event_flags = spark.createDataFrame([], "owner_id bigint, d7_login int, d30_core_feature int, purchase_intent int")
-    parts = [event_flags, *funnel.account_milestones(tables.touches, tables.purchases, tables.service_terms)]
-    return funnel.combine_milestones(tables.owners, parts)
 
+    def result() -> DataFrame:
+        if path_exists(spark, store):
+            event_flags = spark.read.parquet(store).drop("bucket")
+        else:
+            event_flags = spark.createDataFrame(
+                [], "owner_id bigint, d7_login int, d30_core_feature int, purchase_intent int"
+            )
+        parts = [event_flags, *funnel.account_milestones(tables.touches, tables.purchases, tables.service_terms)]
+        return funnel.combine_milestones(tables.owners, parts)
+
+    return StreamJob(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint", result)

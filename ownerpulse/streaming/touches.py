@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownerpulse.functions.columns import count_where, money_sum
 from ownerpulse.sources.schemas import TOUCHES
-from ownerpulse.streaming.common import merge_new_rows, overwrite_partitions, run_available, stream_home, table_stream
+from ownerpulse.streaming.common import StreamJob, merge_new_rows, overwrite_partitions, stream_home, table_stream
 
 
 def _daily_delivery(touches: DataFrame) -> DataFrame:
@@ -21,6 +21,11 @@ def _daily_delivery(touches: DataFrame) -> DataFrame:
 
 def touch_delivery(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Per (touch date, channel): distinct touches, deliveries, owners and exact cost, kept from the stream."""
+    return touch_delivery_job(spark, tables_dir, max_files_per_trigger).catch_up()
+
+
+def touch_delivery_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+    """The touch delivery stream, to catch up or to run continuously."""
     home = stream_home(spark, "streaming_touch_delivery", tables_dir)
     store, result = f"{home}/touches", f"{home}/daily_delivery"
 
@@ -32,7 +37,10 @@ def touch_delivery(spark: SparkSession, tables_dir: str, max_files_per_trigger:
         )
 
     stream = table_stream(spark, tables_dir, "touches", TOUCHES, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    return spark.read.parquet(result).select(
-        "touch_date", "channel", "touches", "delivered", "touched_owners", "touch_cost"
+    return StreamJob(
+        stream.writeStream.foreachBatch(merge),
+        f"{home}/checkpoint",
+        lambda: spark.read.parquet(result).select(
+            "touch_date", "channel", "touches", "delivered", "touched_owners", "touch_cost"
+        ),
     )

@@ -71,3 +71,18 @@ def test_rerun_without_new_files_changes_nothing(spark, sf01, growing_tables):
     a = streams.event_stream_ingest(spark, folder).count()
     b = streams.event_stream_ingest(spark, folder).count()
     assert a == b == duckdb_result(sf01, "SELECT COUNT(DISTINCT event_id) AS n FROM app_events").n[0]
+
+
+def test_continuous_run_then_stop(spark, sf01, growing_tables):
+    from ownerpulse.streaming import touches
+
+    folder, staged = growing_tables
+    _publish(staged["touches"], folder, "touches")
+    job = touches.touch_delivery_job(spark, folder)
+    query = job.start(processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = duckdb_result(sf01, check_sql("streaming_touch_delivery"))
+    assert_frames_match(job.result().toPandas(), expected, key=["touch_date", "channel"])
