@@ -1,4 +1,4 @@
-"""Revenue curves of registration cohorts and campaign budget pacing."""
+"""Cohort revenue curves, campaign budget pacing, contact frequency and renewal conversion."""
 
 from __future__ import annotations
 
@@ -86,3 +86,71 @@ def campaign_budget_pacing(touches: DataFrame, campaign_catalog: DataFrame) -> D
         .cast("int")
         .alias("in_flight"),
     )
+
+
+# Buckets of touches per owner, week and channel; the last one is open-ended.
+FREQUENCY_BUCKETS = ["1", "2", "3", "4+"]
+
+
+def touch_frequency(touches: DataFrame) -> DataFrame:
+    """How often owners are contacted: owner-weeks by touches received in the week, per channel.
+
+    Distinct touches (any status) are counted per (owner, ISO week starting
+    Monday, channel) and bucketed 1, 2, 3, 4+; ``share`` is the bucket's owner-weeks
+    over the channel's owner-weeks, rounded half up to 4 places.
+    """
+    t = touches.select("touch_id", "owner_id", "channel", "touch_ts").dropDuplicates(["touch_id"])
+    per_week = t.groupBy("owner_id", F.date_trunc("week", "touch_ts").cast("date").alias("week"), "channel").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    bucket = F.when(F.col("n") >= 4, F.lit("4+")).otherwise(F.col("n").cast("string"))
+    g = per_week.groupBy("channel", bucket.alias("touches_in_week")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("owner_weeks")
+    )
+    totals = g.groupBy("channel").agg(F.sum("owner_weeks").alias("channel_owner_weeks"))
+    return g.join(totals, "channel").select(
+        "channel",
+        "touches_in_week",
+        "owner_weeks",
+        exact_ratio("owner_weeks", "channel_owner_weeks", 4).alias("share"),
+    )
+
+
+def renewal_conversion(
+    service_terms: DataFrame, purchases: DataFrame, before_days: int = 60, after_days: int = 30
+) -> DataFrame:
+    """Share of active terms in their renewal window that a paid purchase of the same product renewed.
+
+    A term counts as renewed when its owner has a paid purchase of the term's
+    product dated after the term started and from ``before_days`` before to
+    ``after_days`` after its expiry.  Purchases are first reduced to distinct
+    (owner, product, day), so a busy owner joins as few rows.
+    """
+    terms = service_terms.where(
+        (F.col("term_status") == "active") & F.col("renewal_window").isin("due_soon", "renewal_due")
+    ).select("term_id", "owner_id", "product_id", "start_date", "expiry_date", "renewal_window")
+    bought = (
+        purchases.where(F.col("purchase_status") == "paid")
+        .select("owner_id", "product_id", F.to_date("purchase_ts").alias("purchase_date"))
+        .distinct()
+    )
+    hit = (
+        terms.join(bought, ["owner_id", "product_id"])
+        .where(
+            (F.col("purchase_date") > F.col("start_date"))
+            & F.col("purchase_date").between(
+                F.date_sub("expiry_date", before_days), F.date_add("expiry_date", after_days)
+            )
+        )
+        .select("term_id")
+        .distinct()
+        .withColumn("renewed", F.lit(1))
+    )
+    g = terms.join(hit, "term_id", "left").groupBy("product_id", "renewal_window").agg(
+        F.count(F.lit(1)).cast("bigint").alias("terms"),
+        F.count("renewed").cast("bigint").alias("renewed_terms"),
+    )
+    return g.select(
+        "product_id", "renewal_window", "terms", "renewed_terms",
+        exact_ratio("renewed_terms", "terms", 4).alias("renewal_rate"),
+    )

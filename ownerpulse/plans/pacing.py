@@ -1,4 +1,4 @@
-"""Jobs added beyond the core analyses: cohort revenue curves, budget pacing, segment lift."""
+"""Jobs added beyond the core analyses: revenue curves, budget pacing, segment lift, contact frequency, renewals."""
 
 from __future__ import annotations
 
@@ -22,3 +22,12 @@ def campaign_budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def experiment_segment_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return experiments.segment_significance(experiment_user_metrics(spark, tables_dir), t.owners)
+
+
+def touch_frequency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pacing.touch_frequency(Tables(spark, tables_dir).touches)
+
+
+def renewal_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pacing.renewal_conversion(t.service_terms, t.purchases)
