@@ -85,3 +85,36 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
         .agg(F.first("retention_rate"))
         .select("cohort_month", *[F.col(x).cast("double").alias(x) for x in labels])
     )
+
+
+def churn_reactivation(owners: DataFrame, app_events: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Owners who went ``gap_days`` or more without activity and then came back, per acquisition channel.
+
+    Activity days are the distinct calendar days with an activity event; a
+    reactivation is a gap of at least ``gap_days`` days between two
+    consecutive activity days.  The window runs over one owner's distinct
+    days, so a very active owner contributes at most one row per day.
+    Owners with a null channel are grouped as 'unknown'; unknown owners are
+    left out.
+    """
+    days = (
+        app_events.where(F.col("event_name").isin(ACTIVITY_EVENTS))
+        .select("owner_id", F.to_date("event_ts").alias("event_date"))
+        .distinct()
+    )
+    prev = Window.partitionBy("owner_id").orderBy("event_date")
+    gaps = days.withColumn("gap", F.datediff("event_date", F.lag("event_date").over(prev)))
+    per_owner = gaps.groupBy("owner_id").agg(
+        F.count_if(F.col("gap") >= gap_days).cast("bigint").alias("reactivations")
+    )
+    channel = F.coalesce(F.col("acquisition_channel"), F.lit("unknown")).alias("acquisition_channel")
+    j = owners.select("owner_id", channel).join(per_owner, "owner_id")
+    g = j.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_owners"),
+        F.count_if(F.col("reactivations") > 0).cast("bigint").alias("reactivated_owners"),
+        F.sum("reactivations").cast("bigint").alias("reactivations"),
+    )
+    return g.select(
+        "acquisition_channel", "active_owners", "reactivated_owners", "reactivations",
+        exact_ratio("reactivated_owners", "active_owners", 4).alias("reactivation_rate"),
+    )

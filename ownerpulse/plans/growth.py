@@ -37,3 +37,8 @@ def retention_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.retention_matrix(cohort_retention(spark, tables_dir))
+
+
+def churn_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return retention.churn_reactivation(t.owners, t.app_events)

@@ -23,6 +23,7 @@ JOBS = {
     "channel_plan": enrich.channel_plan,
     "sequence_events": enrich.sequence_events,
     "roc_auc": modeling.roc_auc,
+    "churn_reactivation": growth.churn_reactivation,
 }
 
 # Jobs whose final step is a window or limit over a bounded handful of rows.
