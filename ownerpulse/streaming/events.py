@@ -59,8 +59,13 @@ def ingest_events_job(spark: SparkSession, tables_dir: str, max_files_per_trigge
 
 
 def _daily_activity(events: DataFrame) -> DataFrame:
+    """Counts per (day, event name) over stored events, which hold each event id once.
+
+    Counting rows is therefore exact for events, leaving one distinct count
+    (owners), which Spark plans without expanding rows.
+    """
     return events.groupBy("event_date", "event_name").agg(
-        F.count_distinct("event_id").cast("bigint").alias("events"),
+        F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count_distinct("owner_id").cast("bigint").alias("active_owners"),
     )
 
