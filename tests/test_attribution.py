@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -121,3 +122,70 @@ def test_matrix_fills_missing_with_zero(spark):
     m = {r.channel: r for r in attribution.attribution_matrix(summary).collect()}
     assert m["push"].first_touch == 10.0 and m["push"].linear == 0.0 and m["push"].row_total == 10.0
     assert m["sms"].linear == 5.0 and m["sms"].row_total == 5.0
+
+
+def _brute_force(touches, purchases):
+    """Paths and per-(model, channel) sums straight from the definitions."""
+    delivered = {}
+    for t in touches:
+        if t[7] == "delivered":
+            delivered[t[0]] = t
+    paths = {}
+    for p in purchases:
+        if p[8] != "paid":
+            continue
+        day = p[6].date()
+        path = sorted((t for t in delivered.values() if t[1] == p[1] and t[5].date() <= day), key=lambda t: (t[5], t[0]))
+        if path:
+            paths[p[0]] = (p, path)
+    sums = {}
+    for p, path in paths.values():
+        n = len(path)
+        for i, t in enumerate(path):
+            first, last = i == 0, i == n - 1
+            weights = {
+                "first_touch": 1.0 if first else 0.0,
+                "last_touch": 1.0 if last else 0.0,
+                "linear": 1.0 / n,
+                "position_based": 1.0 if n == 1 else 0.5 if n == 2 else 0.4 if first or last else 0.2 / (n - 2),
+            }
+            for model, w in weights.items():
+                rev, orders, rows = sums.get((model, t[4]), (0.0, 0.0, 0))
+                sums[(model, t[4])] = (rev + float(p[10]) * w, orders + w, rows + 1)
+    return paths, sums
+
+
+def test_hot_owner_matches_brute_force(spark):
+    rng = random.Random(11)
+    channels = ["push", "sms", "app_card", "call_center"]
+    touches, purchases = [], []
+    for i in range(900):
+        owner = 0 if i % 3 == 0 else rng.randint(1, 60)
+        status = "delivered" if rng.random() < 0.8 else "failed"
+        touches.append(_touch(i, owner, rng.choice(channels), rng.randint(1, 28), status, hour=rng.randint(0, 23)))
+    touches += touches[:20]  # rows shipped twice
+    for j in range(150):
+        owner = 0 if j % 3 == 0 else rng.randint(1, 60)
+        status = "paid" if rng.random() < 0.9 else "refunded"
+        purchases.append(_purchase(10_000 + j, owner, rng.randint(1, 28), f"{rng.randint(1, 900)}.{rng.randint(0, 99):02d}", status))
+    paths, sums = _brute_force(touches, purchases)
+    p_df = spark.createDataFrame(purchases, schemas.PURCHASES)
+    t_df = spark.createDataFrame(touches, schemas.TOUCHES)
+
+    got_paths = {}
+    for r in attribution.conversion_paths(p_df, t_df).collect():
+        got_paths.setdefault(r.purchase_id, []).append((r.rn_first, r.touch_id, r.rn_last, r.touch_count))
+    assert set(got_paths) == set(paths)
+    for pid, (_, path) in paths.items():
+        n = len(path)
+        expected = [(i + 1, t[0], n - i, n) for i, t in enumerate(path)]
+        assert sorted(got_paths[pid]) == expected
+
+    got = {(r.attribution_model, r.channel): r for r in attribution.attribution_summary(p_df, t_df).collect()}
+    for key, (rev, orders, rows) in sums.items():
+        if round(rev, 2) <= 0:
+            continue
+        r = got[key]
+        assert r.attributed_revenue == pytest.approx(rev, abs=0.006)
+        assert r.attributed_orders == pytest.approx(orders, abs=0.006)
+        assert r.avg_revenue_credit == pytest.approx(rev / rows, abs=0.006)
