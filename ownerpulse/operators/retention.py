@@ -87,6 +87,23 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
     )
 
 
+def activity_gaps(app_events: DataFrame) -> DataFrame:
+    """(owner_id, return_date, gap): every distinct activity day and the days since the owner's previous one.
+
+    ``gap`` is null on an owner's first activity day.  The window runs over
+    one owner's distinct activity days, so a very active owner contributes at
+    most one row per day.
+    """
+    days = (
+        app_events.where(F.col("event_name").isin(ACTIVITY_EVENTS))
+        .select("owner_id", F.to_date("event_ts").alias("event_date"))
+        .distinct()
+    )
+    prev = Window.partitionBy("owner_id").orderBy("event_date")
+    gaps = days.withColumn("gap", F.datediff("event_date", F.lag("event_date").over(prev)))
+    return gaps.select("owner_id", F.col("event_date").alias("return_date"), "gap")
+
+
 def churn_reactivation(owners: DataFrame, app_events: DataFrame, gap_days: int = 30) -> DataFrame:
     """Owners who went ``gap_days`` or more without activity and then came back, per acquisition channel.
 
@@ -97,13 +114,7 @@ def churn_reactivation(owners: DataFrame, app_events: DataFrame, gap_days: int =
     Owners with a null channel are grouped as 'unknown'; unknown owners are
     left out.
     """
-    days = (
-        app_events.where(F.col("event_name").isin(ACTIVITY_EVENTS))
-        .select("owner_id", F.to_date("event_ts").alias("event_date"))
-        .distinct()
-    )
-    prev = Window.partitionBy("owner_id").orderBy("event_date")
-    gaps = days.withColumn("gap", F.datediff("event_date", F.lag("event_date").over(prev)))
+    gaps = activity_gaps(app_events)
     per_owner = gaps.groupBy("owner_id").agg(
         F.count_if(F.col("gap") >= gap_days).cast("bigint").alias("reactivations")
     )
@@ -118,3 +129,43 @@ def churn_reactivation(owners: DataFrame, app_events: DataFrame, gap_days: int =
         "acquisition_channel", "active_owners", "reactivated_owners", "reactivations",
         exact_ratio("reactivated_owners", "active_owners", 4).alias("reactivation_rate"),
     )
+
+
+def reactivation_by_last_touch(
+    app_events: DataFrame, touches: DataFrame, gap_days: int = 30
+) -> DataFrame:
+    """Reactivations by the channel of the owner's last delivered touch before the return day.
+
+    An as-of lookup without pairs: each owner's touch days (with the day's
+    last channel by time and touch id) and return days are stacked and one
+    window over the owner's distinct days carries the latest earlier touch
+    channel forward.  A return with no earlier delivered touch counts under
+    'none'.
+    """
+    returns = activity_gaps(app_events).where(F.col("gap") >= gap_days)
+    delivered = (
+        touches.where(F.col("touch_status") == "delivered")
+        .select("touch_id", "owner_id", "channel", "touch_ts")
+        .dropDuplicates(["touch_id"])
+    )
+    touch_days = delivered.groupBy("owner_id", F.to_date("touch_ts").alias("d")).agg(
+        F.max_by("channel", F.struct("touch_ts", "touch_id")).alias("channel")
+    )
+    stacked = touch_days.select("owner_id", "d", "channel", F.lit(0).alias("is_return")).unionByName(
+        returns.select(
+            "owner_id", F.col("return_date").alias("d"), F.lit(None).cast("string").alias("channel"),
+            F.lit(1).alias("is_return"),
+        )
+    )
+    # On a shared day the return sorts first, so only strictly earlier touch days count.
+    earlier = Window.partitionBy("owner_id").orderBy("d", F.desc("is_return")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    tagged = stacked.withColumn("last_channel", F.last("channel", ignorenulls=True).over(earlier))
+    r = tagged.where(F.col("is_return") == 1).select(
+        "owner_id", F.coalesce("last_channel", F.lit("none")).alias("last_touch_channel")
+    )
+    return r.groupBy("last_touch_channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reactivations"),
+        F.count_distinct("owner_id").cast("bigint").alias("reactivated_owners"),
+    )

@@ -42,3 +42,8 @@ def retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return retention.churn_reactivation(t.owners, t.app_events)
+
+
+def reactivation_by_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return retention.reactivation_by_last_touch(t.app_events, t.touches)

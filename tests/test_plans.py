@@ -24,6 +24,7 @@ JOBS = {
     "sequence_events": enrich.sequence_events,
     "roc_auc": modeling.roc_auc,
     "churn_reactivation": growth.churn_reactivation,
+    "reactivation_by_last_touch": growth.reactivation_by_last_touch,
 }
 
 # Jobs whose final step is a window or limit over a bounded handful of rows.
