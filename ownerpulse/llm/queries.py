@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerpulse.llm import bpe, fingerprint, language, mixing, near_duplicates, neighbours, secret_scan
+from ownerpulse.llm import bpe, fingerprint, language, mixing, near_duplicates, neighbours, secret_scan, wrappers
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles with another of the group."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = wrappers.extract(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
