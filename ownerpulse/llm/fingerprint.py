@@ -13,7 +13,7 @@ with 64 hexadecimal digits for the root and twelve for every other node.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerpulse.functions.ranking import global_positions
@@ -63,27 +63,25 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_following(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``key``, ``text``, ``fingerprint``, and of the next one ``next_start`` and ``next_fingerprint``.
+    """Per document: ``key``, ``text``, and of the next one ``next_start`` and ``next_fingerprint``.
 
     The next document is the one with the next greater key, after the last the
     first.  ``next_start`` has half as many characters as the document at most.
     Of rows that repeat a key, the one with the smallest text hash stands for
     the key as a next document.  Null texts count as empty.
+
+    Texts are dealt out by key once, for both their roles; only the start and the
+    fingerprint of a next document move on to the document before it.
     """
     docs = documents.select(F.col(key).alias("_key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = add_fingerprint(docs)
-    sizes = documents.groupBy(F.col(key).alias("_key")).agg(F.max(F.coalesce(F.length(text_col), F.lit(0))).alias("_chars"))
-    placed = global_positions(sizes, ["_key"])
-    last = placed.agg(F.max("position").alias("_last"))
-    followed = placed.join(F.broadcast(last)).select(
-        F.col("_key").alias("_to"), (F.col("_chars") / 2).cast("int").alias("_half"), (F.col("position") % F.col("_last") + 1).alias("_place")
-    )
-    pairs = placed.select("_key", F.col("position").alias("_place")).join(followed, "_place").drop("_place")
-    first = Window.partitionBy("_key").orderBy(F.xxhash64("text"))
-    following = (
-        docs.withColumn("_n", F.row_number().over(first))
-        .where("_n = 1")
-        .join(pairs, "_key")
-        .select(F.col("_to").alias("_key"), F.left("text", F.col("_half")).alias("next_start"), F.col("fingerprint").alias("next_fingerprint"))
+    content = F.xxhash64("text")
+    placed = global_positions(docs.groupBy("_key").agg(F.max(F.length("text")).alias("_chars"), F.min(content).alias("_content")), ["_key"])
+    before = placed.select(F.col("_key").alias("_to"), (F.col("_chars") / 2).cast("int").alias("_half"), (F.col("position") % F.lit(placed.count()) + 1).alias("position"))
+    pairs = placed.join(before, "position").select("_key", "_content", "_to", "_half")
+    following = add_fingerprint(docs.join(pairs, "_key").where(content.bitwiseXOR(F.col("_content")) == 0), "text", "_print")
+    moved = (
+        following.select(F.col("_to").alias("_key"), F.left("text", F.col("_half")).alias("_start"), "_print")
+        .groupBy("_key")
+        .agg(F.first("_start").alias("next_start"), F.first("_print").alias("next_fingerprint"))
     )
-    return docs.join(following, "_key").withColumnRenamed("_key", key)
+    return docs.join(moved, "_key").withColumnRenamed("_key", key)

@@ -58,11 +58,11 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = docs.select(
         "doc_id",
         chars.cast("bigint").alias("n_chars"),
-        "fingerprint",
+        "text",
         "next_fingerprint",
         F.concat(F.left("text", chars - half), F.left("next_start", half)).alias("edited"),
     )
-    both = fingerprint.add_fingerprint(edited, "edited", "edited_fingerprint")
+    both = fingerprint.add_fingerprint(fingerprint.add_fingerprint(edited), "edited", "edited_fingerprint")
     return both.select(
         "doc_id",
         "n_chars",
