@@ -14,13 +14,13 @@ def map_texts(
     make: Callable[[], Callable[[bytes | None], tuple]],
     fields: str,
 ) -> DataFrame:
-    """Append columns computed from each row's UTF-8 text, keeping the others.
+    """Replace the text by columns computed from it; other columns stay unless they have a new column's name.
 
     ``make`` is called once per task and returns the function of one text (None
     for null), which gives one value per column of ``fields`` (a DDL string).
     """
-    kept = [c for c in df.columns if c != text_col]
     added = df.sparkSession.createDataFrame([], fields).schema
+    kept = [c for c in df.columns if c != text_col and c not in added.names]
     schema = df.select(*kept).schema
     for field in added:
         schema = schema.add(field)

@@ -150,6 +150,7 @@ def encode(df: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "
 
 def decode(df: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids of each row stand for; null ids give empty bytes."""
+    df = df.drop(bytes_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_ids = codec(ranks).decode

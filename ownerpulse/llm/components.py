@@ -11,17 +11,17 @@ from ownerpulse.functions.ranking import stable_copy
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is connected to, for every id in ``links`` (``a``, ``b``).
 
-    In each round every node is renamed to its smallest neighbour's smallest
-    neighbour and so on, four steps far, and links are carried over to the new names.
-    Links within a name vanish, so a chain shrinks to a quarter and a star at
-    once.  Ids without links to others don't appear.
+    In each round every node points to its smallest neighbour, pointers are
+    followed to their end in steps that double, and links are carried over to
+    the nodes found there.  Links within one node vanish, so at most half of the nodes
+    that have links are left after a round.  Ids without links to others don't appear.
     """
     edges = stable_copy(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     names = None
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         parent = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to")).select("id", F.least("id", "to").alias("to"))
-        parent = stable_copy(_follow(_follow(stable_copy(parent))))
+        parent = _ends(stable_copy(parent))
         names = parent.toDF("id", "component") if names is None else _renamed(names, parent, "component")
         names = stable_copy(names)
         moved = _renamed(_renamed(edges, parent, "a"), parent, "b")
@@ -34,5 +34,11 @@ def _renamed(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     return rows.join(to, F.col(column) == F.col("_id"), "left").withColumn(column, F.coalesce("_to", column)).drop("_id", "_to")
 
 
-def _follow(parent: DataFrame) -> DataFrame:
-    return _renamed(parent, parent, "to")
+def _ends(parent: DataFrame) -> DataFrame:
+    """Follow pointers (``id``, ``to``) until they end at nodes that point to themselves."""
+    while True:
+        further = parent.toDF("_id", "further")
+        doubled = stable_copy(parent.join(further, F.col("to") == F.col("_id")).select("id", "to", "further"))
+        parent = doubled.select("id", F.col("further").alias("to"))
+        if doubled.where("to <> further").isEmpty():
+            return parent

@@ -57,9 +57,8 @@ def link(points: np.ndarray) -> np.ndarray:
         for c in range(wanted):  # a candidate that lies nearer to a chosen one than to the point is reached through that one
             hidden = (kept[:, :c] & (between[:, c, :c] > near[:, c : c + 1])).any(axis=1)
             kept[:, c] = ~hidden & (kept[:, :c].sum(axis=1) < _LINKS)
-        place = np.cumsum(kept, axis=1) - 1
-        q, c = np.nonzero(kept)
-        chosen[start + q, place[q, c]] = ids[q, c]
+        order = np.argsort(~kept, axis=1, kind="stable")[:, :_LINKS]  # free places go to the nearest of the others
+        chosen[start : start + 512, : order.shape[1]] = np.take_along_axis(ids, order, 1)
     return _with_reverse(points, chosen)
 
 
