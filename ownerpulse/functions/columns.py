@@ -93,16 +93,6 @@ def two_sided_normal_p(z: Column | str) -> Column:
     return F.when(col(z).isNull(), F.lit(None).cast("double")).otherwise(erfc)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and Spark picks a
-    shuffle join.  Meant for catalogues, whose size is bounded by design.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key, for tables whose rows equal in ``keys`` are copies."""
     return df.dropDuplicates(list(keys))

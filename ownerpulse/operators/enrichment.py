@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ownerpulse.functions.columns import broadcast_if_small, clamp
+from ownerpulse.functions.columns import clamp
 from ownerpulse.functions.ranking import global_positions
 from ownerpulse.operators.features import primary_vehicle
 
@@ -129,7 +129,7 @@ def order_economics(purchases: DataFrame, offer_catalog: DataFrame) -> DataFrame
     Revenue is list price x (1 - discount) rounded half up to cents in decimal
     arithmetic (the discount is taken at its written decimal value).
     """
-    cat = broadcast_if_small(offer_catalog.select("product_id", "list_price", F.col("unit_cost").alias("cat_cost")))
+    cat = offer_catalog.select("product_id", "list_price", F.col("unit_cost").alias("cat_cost"))
     j = purchases.select("purchase_id", "product_id", "discount_rate", "gross_revenue", "unit_cost", "gross_margin").join(
         cat, "product_id", "left"
     )
@@ -149,7 +149,7 @@ def order_economics(purchases: DataFrame, offer_catalog: DataFrame) -> DataFrame
 
 def subscription_terms(purchases: DataFrame, offer_catalog: DataFrame, owners: DataFrame) -> DataFrame:
     """One active term per purchase (paid or refunded) of a product with a term length."""
-    cat = broadcast_if_small(
+    cat = (
         offer_catalog.where(F.col("subscription_months") > 0).select("product_id", "subscription_months")
     )
     start = F.to_date("purchase_ts")

@@ -181,19 +181,23 @@ def experiment_significance(
     se_pooled = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / nc + F.lit(1.0) / nt))
     se = F.sqrt(pc * (1 - pc) / nc + pt * (1 - pt) / nt)
     z = F.when(se_pooled == 0, F.lit(0.0)).otherwise(d / se_pooled)
+
+    def derived(c: F.Column, name: str) -> F.Column:
+        return F.when((nc > 0) & (nt > 0), c).alias(name)
+
     return counts.select(
         *by,
         "control_users",
         "treatment_users",
         "control_conversions",
         "treatment_conversions",
-        pc.alias("control_rate"),
-        pt.alias("treatment_rate"),
-        d.alias("absolute_lift"),
-        F.when(pc == 0, F.lit(0.0)).otherwise(d / pc).alias("relative_lift"),
-        (d - F.lit(Z_95) * se).alias("ci_low"),
-        (d + F.lit(Z_95) * se).alias("ci_high"),
-        two_sided_normal_p(z).alias("p_value"),
+        derived(pc, "control_rate"),
+        derived(pt, "treatment_rate"),
+        derived(d, "absolute_lift"),
+        derived(F.when(pc == 0, F.lit(0.0)).otherwise(d / pc), "relative_lift"),
+        derived(d - F.lit(Z_95) * se, "ci_low"),
+        derived(d + F.lit(Z_95) * se, "ci_high"),
+        derived(two_sided_normal_p(z), "p_value"),
     )
 
 

@@ -47,17 +47,18 @@ def event_days(app_events: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+MILESTONE_EVENTS = ["app_login", "feature_use", "purchase_intent"]
 EVENT_MILESTONES = ["d7_login", "d30_core_feature", "purchase_intent"]
 
 
 def event_milestones(owners: DataFrame, app_events: DataFrame) -> DataFrame:
-    """(owner_id, d7_login, d30_core_feature, purchase_intent) for owners with matching events.
+    """(owner_id, d7_login, d30_core_feature, purchase_intent) for owners with matching events."""
+    return milestones_of_days(owners, event_days(app_events, MILESTONE_EVENTS))
 
-    Flags only ever turn on as events arrive, so results over parts of the
-    event log combine with ``max``.
-    """
+
+def milestones_of_days(owners: DataFrame, days: DataFrame) -> DataFrame:
+    """``event_milestones`` from the days of ``event_days``; repeated days change nothing."""
     base = owners.select("owner_id", "register_date")
-    days = event_days(app_events, ["app_login", "feature_use", "purchase_intent"])
     offset = F.datediff("event_date", "register_date")
     name = F.col("event_name")
     return (

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ownerpulse.functions.columns import broadcast_if_small, count_where, exact_ratio, money_sum
+from ownerpulse.functions.columns import count_where, exact_ratio, money_sum
 
 
 def _month_index(d) -> F.Column:
     return F.year(d) * 12 + F.month(d)
 
 
-def cohort_revenue_curve(owners: DataFrame, purchases: DataFrame, horizon_months: int = 12) -> DataFrame:
+def cohort_revenue_curve(owners: DataFrame, purchases: DataFrame, horizon_months: int | None = None) -> DataFrame:
     """Paid revenue per monthly registration cohort by calendar months since registration.
 
-    One row per cohort and month offset 0..horizon that the purchase log has
-    reached (offsets past the last purchase month are left out).  Revenue is
+    One row per cohort and month offset from 0 to the last purchase month, or to
+    ``horizon_months`` where that is given and comes first.  Revenue is
     exact; ``revenue_per_owner`` is the cumulative revenue over all owners
     of the cohort, rounded half up to cents.
     """
@@ -30,13 +30,15 @@ def cohort_revenue_curve(owners: DataFrame, purchases: DataFrame, horizon_months
     )
     last = paid.agg(F.max("buy_month")).collect()[0][0]
     sizes = base.groupBy("cohort_month", "reg_month").agg(F.count(F.lit(1)).alias("cohort_users"))
-    reached = F.least(F.lit(horizon_months), F.lit(last if last is not None else -1) - F.col("reg_month"))
+    reached = F.lit(last if last is not None else -1) - F.col("reg_month")
+    if horizon_months is not None:
+        reached = F.least(F.lit(horizon_months), reached)
     offsets = F.when(reached >= 0, F.sequence(F.lit(0), reached)).otherwise(F.array().cast("array<int>"))
     grid = sizes.select("cohort_month", "cohort_users", F.explode(offsets).alias("month_offset"))
     monthly = (
         paid.join(base, "owner_id")
         .withColumn("month_offset", F.col("buy_month") - F.col("reg_month"))
-        .where(F.col("month_offset").between(0, horizon_months))
+        .where(F.col("month_offset") >= 0)
         .groupBy("cohort_month", "month_offset")
         .agg(F.count_distinct("owner_id").alias("buyers"), money_sum("gross_revenue").alias("paid_revenue"))
     )
@@ -71,7 +73,7 @@ def campaign_budget_pacing(touches: DataFrame, campaign_catalog: DataFrame) -> D
     )
     upto = Window.partitionBy("campaign_id").orderBy("touch_date").rowsBetween(Window.unboundedPreceding, 0)
     daily = daily.withColumn("cumulative_spend", F.sum("spend").over(upto).cast(T.DecimalType(20, 2)))
-    cat = broadcast_if_small(campaign_catalog.select("campaign_id", "budget", "start_date", "end_date"))
+    cat = campaign_catalog.select("campaign_id", "budget", "start_date", "end_date")
     j = daily.join(cat, "campaign_id", "left")
     return j.select(
         "campaign_id",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ownerpulse.functions.columns import (
-    broadcast_if_small,
     count_where,
     exact_ratio,
     money_sum,
@@ -15,7 +14,7 @@ from ownerpulse.functions.columns import (
 
 def paid_catalog_purchases(purchases: DataFrame, offer_catalog: DataFrame) -> DataFrame:
     """Paid purchases of catalogue products, with the product's category and name."""
-    catalog = broadcast_if_small(offer_catalog.select("product_id", "product_category", "product_name"))
+    catalog = offer_catalog.select("product_id", "product_category", "product_name")
     return purchases.where(F.col("purchase_status") == "paid").join(catalog, "product_id")
 
 

@@ -10,12 +10,12 @@ WITH b AS (
 s AS (SELECT cohort_month, reg_month, COUNT(*) AS n FROM b GROUP BY 1, 2),
 g AS (
   SELECT s.cohort_month, s.n, o.k AS month_offset
-  FROM s, lastm, range(0, 13) o(k) WHERE o.k <= lastm.m - s.reg_month
+  FROM s, lastm, range(0, 1200) o(k) WHERE o.k <= lastm.m - s.reg_month
 ), m AS (
   SELECT b.cohort_month, p.buy_month - b.reg_month AS month_offset,
          COUNT(DISTINCT p.owner_id) AS buyers, SUM(p.gross_revenue) AS rev
   FROM p JOIN b ON b.owner_id = p.owner_id
-  WHERE p.buy_month - b.reg_month BETWEEN 0 AND 12 GROUP BY 1, 2
+  WHERE p.buy_month - b.reg_month BETWEEN 0 AND 1199 GROUP BY 1, 2
 ), j AS (
   SELECT g.cohort_month, g.month_offset, g.n, COALESCE(m.buyers, 0) AS buyers, COALESCE(m.rev, 0) AS rev
   FROM g LEFT JOIN m ON m.cohort_month = g.cohort_month AND m.month_offset = g.month_offset

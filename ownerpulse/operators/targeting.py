@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ownerpulse.functions.columns import broadcast_if_small, stable_unit
+from ownerpulse.functions.columns import stable_unit
 
 # Cost of one touch, per channel.
 CHANNEL_COSTS = {
@@ -46,7 +46,7 @@ def campaign_targeting(profile: DataFrame, campaign_catalog: DataFrame) -> DataF
         .when(u_fb < 0.66, F.lit("CMP108"))
         .otherwise(F.lit("CMP106"))
     )
-    cat = broadcast_if_small(campaign_catalog.select("campaign_id", F.col("primary_product_id").alias("product_id")))
+    cat = campaign_catalog.select("campaign_id", F.col("primary_product_id").alias("product_id"))
     return profile.select("owner_id", campaign.alias("campaign_id")).join(cat, "campaign_id", "left").select(
         "owner_id", "campaign_id", "product_id"
     )
@@ -60,7 +60,7 @@ def channel_plan(targeting: DataFrame, arms: DataFrame, campaign_catalog: DataFr
     campaigns) a call, each by its own draw, skipping repeats of the primary
     and keeping at most three.
     """
-    cat = broadcast_if_small(campaign_catalog.select("campaign_id", "primary_channel"))
+    cat = campaign_catalog.select("campaign_id", "primary_channel")
     j = targeting.join(arms.select("owner_id", "variant"), "owner_id").join(cat, "campaign_id", "left")
     primary = F.col("primary_channel")
     extras = F.array(
@@ -90,7 +90,7 @@ def channel_plan(targeting: DataFrame, arms: DataFrame, campaign_catalog: DataFr
 
 def campaign_content(touches: DataFrame, campaign_catalog: DataFrame, default: str = DEFAULT_CONTENT) -> DataFrame:
     """Each distinct touch with its campaign's first creative, or the default."""
-    cat = broadcast_if_small(
+    cat = (
         campaign_catalog.select("campaign_id", F.try_element_at("content_ids", F.lit(1)).alias("first_content"))
     )
     t = touches.select("touch_id", "campaign_id").dropDuplicates(["touch_id"])

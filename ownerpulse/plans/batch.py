@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ownerpulse.operators import summary
 from ownerpulse.plans import commerce, experiments, growth, modeling, quality
 from ownerpulse.sources.loading import load_raw_tables, raw_copy_dir
-from ownerpulse.sources.sinks import output_path, write_json, write_parquet
+from ownerpulse.sources.sinks import as_values, output_path, write_json, write_parquet
 
 # The result tables of a growth analysis run, by the job that computes them.
 RESULT_TABLES = {
@@ -67,9 +67,11 @@ def run_growth_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns (result, rows) for what was written.
     """
     written = write_growth_results(spark, tables_dir)
-    return _manifest(spark, [(n, p) for n, p in written if n != "headline_kpis"]).unionByName(
-        spark.read.json(dict(written)["headline_kpis"]).agg(
-            F.lit("headline_kpis").alias("result"), F.count(F.lit(1)).cast("bigint").alias("rows")
+    return as_values(
+        _manifest(spark, [(n, p) for n, p in written if n != "headline_kpis"]).unionByName(
+            spark.read.json(dict(written)["headline_kpis"]).agg(
+                F.lit("headline_kpis").alias("result"), F.count(F.lit(1)).cast("bigint").alias("rows")
+            )
         )
     )
 

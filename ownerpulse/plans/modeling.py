@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerpulse.operators import evaluation, features, propensity
-from ownerpulse.sources.sinks import output_path, write_csv, write_json
+from ownerpulse.sources.sinks import as_values, output_path, write_csv, write_json
 from ownerpulse.sources.tables import Tables
 
 # The stand-in score used to evaluate ranking metrics without a fit.
@@ -108,7 +108,7 @@ def store_model_metrics(spark: SparkSession, mf: DataFrame) -> DataFrame:
         write_json(metrics, path)
     finally:
         split.unpersist()
-    return spark.read.schema(metrics.schema).json(path)
+    return as_values(spark.read.schema(metrics.schema).json(path))
 
 
 def store_audience(spark: SparkSession, mf: DataFrame, top_n: int = 500) -> DataFrame:
@@ -116,7 +116,7 @@ def store_audience(spark: SparkSession, mf: DataFrame, top_n: int = 500) -> Data
     top = propensity.audience(mf, top_n)
     path = output_path(spark, "high_value_audience")
     write_csv(top, path)
-    return spark.read.schema(top.schema).option("header", True).csv(path)
+    return as_values(spark.read.schema(top.schema).option("header", True).csv(path))
 
 
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:

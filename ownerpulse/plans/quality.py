@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ownerpulse.operators import operations, quality
 from ownerpulse.sources.schemas import RAW_TABLES
-from ownerpulse.sources.sinks import store_and_reload
+from ownerpulse.sources.sinks import store_report
 from ownerpulse.sources.tables import Tables
 
 
@@ -76,7 +76,7 @@ def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the seven checks and store them as the data-quality table, replacing the earlier one."""
-    return store_and_reload(spark, quality_checks(spark, tables_dir), "data_quality_checks")
+    return store_report(spark, quality_checks(spark, tables_dir), "data_quality_checks")
 
 
 def call_reach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ownerpulse.sources.schemas import RAW_TABLES
-from ownerpulse.sources.sinks import output_path, write_parquet
+from ownerpulse.sources.sinks import as_values, output_path, write_parquet
 from ownerpulse.sources.tables import table_path
 
 
@@ -105,4 +105,4 @@ def load_raw_tables(spark: SparkSession, tables_dir: str, target_dir: str | None
     manifest = reduce(DataFrame.unionByName, counts)
     manifest_path = f"{target.rstrip('/')}/_manifest"
     write_parquet(manifest.coalesce(1), manifest_path)
-    return spark.read.parquet(manifest_path)
+    return as_values(spark.read.parquet(manifest_path))

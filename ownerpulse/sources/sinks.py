@@ -41,11 +41,19 @@ def write_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def store_and_reload(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the table ``name`` under the output root and return the stored copy."""
+def as_values(df: DataFrame) -> DataFrame:
+    """A small report (counts, checks, metrics) as values of its own.
+
+    It stays readable when a later run replaces the files it was read from.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def store_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a small report as the table ``name`` under the output root and return its rows as values."""
     path = output_path(spark, name)
     write_parquet(df, path)
-    return spark.read.parquet(path)
+    return as_values(spark.read.parquet(path))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

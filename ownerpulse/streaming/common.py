@@ -16,6 +16,9 @@ from ownerpulse.sources.sinks import output_root
 from ownerpulse.sources.tables import table_path
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # folder name that Spark gives to null
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -28,16 +31,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(
-    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_bytes_per_trigger: str | None = None
 ) -> DataFrame:
     """Read a table as a stream of parquet files with its declared schema.
 
     A table stored as a folder streams the files arriving in it; a single
-    file is read through its parent folder with a name filter.
+    file is read through its parent folder with a name filter.  A micro-batch
+    takes all that has arrived, or about ``max_bytes_per_trigger`` of it.
     """
     path = table_path(tables_dir, name)
     fs, hpath = _fs_path(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     return reader.parquet(path)
@@ -54,8 +60,8 @@ def stream_home(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def batch_keys(batch: DataFrame, column: str) -> list:
-    """Distinct values of a low-cardinality column (dates) of one micro-batch."""
-    return [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]
+    """Distinct values of a low-cardinality column (dates) of one micro-batch, null included."""
+    return [r[0] for r in batch.select(column).distinct().collect()]
 
 
 def read_partitions(spark: SparkSession, path: str, partition: str, values: list) -> DataFrame | None:
@@ -68,7 +74,8 @@ def read_partitions(spark: SparkSession, path: str, partition: str, values: list
     if not fs.exists(hpath):
         return None
     present = {st.getPath().getName() for st in fs.listStatus(hpath)}
-    paths = [f"{path}/{partition}={v}" for v in values if f"{partition}={v}" in present]
+    folders = [f"{partition}={NULL_PARTITION if v is None else v}" for v in values]
+    paths = [f"{path}/{folder}" for folder in folders if folder in present]
     if not paths:
         return None
     return spark.read.option("basePath", path).parquet(*paths)
@@ -97,13 +104,13 @@ def merge_new_rows(
     old = read_partitions(spark, store_path, partition, parts)
     if old is not None:
         old = old.select(*rows.columns)
-        rows = rows.join(old.select(partition, key), [partition, key], "left_anti")
+        rows = rows.join(old.select(key), key, "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Range-partition on (day, id): a busy day spreads over several tasks
-        # while each task writes files for only a few days.
-        n = max(1, min(len(parts), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        rows.repartitionByRange(n, partition, key).write.mode("append").partitionBy(partition).parquet(store_path)
+        # while each task writes files for only a few days.  Without a given
+        # number, Spark sets the number of tasks by the size of the batch.
+        rows.repartitionByRange(partition, key).write.mode("append").partitionBy(partition).parquet(store_path)
         if recount is not None:
             # ``old`` was listed before the append, so the union holds each row once.
             recount(rows if old is None else old.unionByName(rows))

@@ -17,32 +17,30 @@ from pyspark.sql import functions as F
 
 from ownerpulse.operators import funnel
 from ownerpulse.sources.schemas import APP_EVENTS
-from ownerpulse.sources.sinks import ensure_checkpoint_dir
+from ownerpulse.sources.sinks import write_parquet
 from ownerpulse.sources.tables import Tables
 from ownerpulse.streaming.common import (
     merge_new_rows,
     overwrite_partitions,
     path_exists,
-    read_partitions,
     StreamJob,
     stream_home,
     table_stream,
 )
 
 EVENT_COLUMNS = [f.name for f in APP_EVENTS.fields]
-OWNER_BUCKETS = 64
 
 
 def _with_date(batch: DataFrame) -> DataFrame:
     return batch.withColumn("event_date", F.to_date("event_ts"))
 
 
-def ingest_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_events(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Stream app events into a table with one row per event id; return that table."""
-    return ingest_events_job(spark, tables_dir, max_files_per_trigger).catch_up()
+    return ingest_events_job(spark, tables_dir, max_bytes_per_trigger).catch_up()
 
 
-def ingest_events_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+def ingest_events_job(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> StreamJob:
     """The event ingest stream, to catch up or to run continuously."""
     home = stream_home(spark, "event_stream_ingest", tables_dir)
     store = f"{home}/events"
@@ -50,7 +48,7 @@ def ingest_events_job(spark: SparkSession, tables_dir: str, max_files_per_trigge
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_new_rows(_with_date(batch), store, "event_id", "event_date")
 
-    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_bytes_per_trigger)
     return StreamJob(
         stream.writeStream.foreachBatch(merge),
         f"{home}/checkpoint",
@@ -70,16 +68,16 @@ def _daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def daily_activity(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Daily distinct events and active owners per event name, maintained from the stream.
 
     Each batch stores its new events, then recounts only the dates it touched
     from the stored events and replaces those date partitions.
     """
-    return daily_activity_job(spark, tables_dir, max_files_per_trigger).catch_up()
+    return daily_activity_job(spark, tables_dir, max_bytes_per_trigger).catch_up()
 
 
-def daily_activity_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+def daily_activity_job(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> StreamJob:
     """The daily activity stream, to catch up or to run continuously."""
     home = stream_home(spark, "streaming_daily_activity", tables_dir)
     store, result = f"{home}/events", f"{home}/daily_activity"
@@ -91,7 +89,7 @@ def daily_activity_job(spark: SparkSession, tables_dir: str, max_files_per_trigg
             recount=lambda current: overwrite_partitions(_daily_activity(current), result, "event_date"),
         )
 
-    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_bytes_per_trigger)
     return StreamJob(
         stream.writeStream.foreachBatch(merge),
         f"{home}/checkpoint",
@@ -99,48 +97,35 @@ def daily_activity_job(spark: SparkSession, tables_dir: str, max_files_per_trigg
     )
 
 
-def incremental_milestones(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def incremental_milestones(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Owner milestone flags kept current from the event stream.
 
-    Event-based flags are merged with ``max`` into a stored table bucketed by
-    owner; only the buckets of changed owners are rewritten.  The touch,
-    purchase and term flags are read from those tables as they stand.
+    Each batch stores the distinct days on which owners did something that
+    counts, in a folder of its own that a replay writes again.  Flags are
+    computed when they are read, so an owner may be registered after their events,
+    and nothing stored is ever rewritten.
     """
-    return incremental_milestones_job(spark, tables_dir, max_files_per_trigger).catch_up()
+    return incremental_milestones_job(spark, tables_dir, max_bytes_per_trigger).catch_up()
 
 
-def incremental_milestones_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+def incremental_milestones_job(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> StreamJob:
     """The milestone stream, to catch up or to run continuously."""
     home = stream_home(spark, "incremental_owner_milestones", tables_dir)
-    store = f"{home}/event_flags"
+    store = f"{home}/event_days"
     tables = Tables(spark, tables_dir)
-    bucket = F.pmod(F.xxhash64("owner_id"), F.lit(OWNER_BUCKETS)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        flags = funnel.event_milestones(tables.owners, batch).withColumn("bucket", bucket)
-        flags = flags.checkpoint(eager=True)
-        buckets = [r[0] for r in flags.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        old = read_partitions(spark, store, "bucket", buckets)
-        if old is not None:
-            flags = old.select(*flags.columns).unionByName(flags)
-        merged = flags.groupBy("bucket", "owner_id").agg(*[F.max(m).alias(m) for m in funnel.EVENT_MILESTONES])
-        # The merge reads the partitions it replaces, so materialise it first.
-        merged = merged.checkpoint(eager=True)
-        overwrite_partitions(merged, store, "bucket")
-
-    ensure_checkpoint_dir(spark)
-    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_files_per_trigger)
+        write_parquet(funnel.event_days(batch, funnel.MILESTONE_EVENTS), f"{store}/batch={batch_id}")
+
+    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_bytes_per_trigger)
 
     def result() -> DataFrame:
         if path_exists(spark, store):
-            event_flags = spark.read.parquet(store).drop("bucket")
+            days = spark.read.parquet(store).drop("batch")
         else:
-            event_flags = spark.createDataFrame(
-                [], "owner_id bigint, d7_login int, d30_core_feature int, purchase_intent int"
-            )
-        parts = [event_flags, *funnel.account_milestones(tables.touches, tables.purchases, tables.service_terms)]
+            days = spark.createDataFrame([], "owner_id bigint, event_name string, event_date date")
+        flags = funnel.milestones_of_days(tables.owners, days)
+        parts = [flags, *funnel.account_milestones(tables.touches, tables.purchases, tables.service_terms)]
         return funnel.combine_milestones(tables.owners, parts)
 
     return StreamJob(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint", result)

@@ -19,12 +19,12 @@ def _daily_delivery(touches: DataFrame) -> DataFrame:
     )
 
 
-def touch_delivery(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def touch_delivery(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Per (touch date, channel): distinct touches, deliveries, owners and exact cost, kept from the stream."""
-    return touch_delivery_job(spark, tables_dir, max_files_per_trigger).catch_up()
+    return touch_delivery_job(spark, tables_dir, max_bytes_per_trigger).catch_up()
 
 
-def touch_delivery_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> StreamJob:
+def touch_delivery_job(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> StreamJob:
     """The touch delivery stream, to catch up or to run continuously."""
     home = stream_home(spark, "streaming_touch_delivery", tables_dir)
     store, result = f"{home}/touches", f"{home}/daily_delivery"
@@ -36,7 +36,7 @@ def touch_delivery_job(spark: SparkSession, tables_dir: str, max_files_per_trigg
             recount=lambda current: overwrite_partitions(_daily_delivery(current), result, "touch_date"),
         )
 
-    stream = table_stream(spark, tables_dir, "touches", TOUCHES, max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "touches", TOUCHES, max_bytes_per_trigger)
     return StreamJob(
         stream.writeStream.foreachBatch(merge),
         f"{home}/checkpoint",

@@ -79,3 +79,12 @@ def test_run_all_writes_everything(spark, data_root):
     out = {r.result: r.rows for r in batch.run_all(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert out["lifecycle"] == 8 and out["headline_kpis"] == 1 and out["data_quality_checks"] == 7
     assert out["propensity_model_metrics"] == 1 and 0 < out["high_value_audience"] <= 500
+
+
+def test_earlier_results_stay_readable_after_a_later_run(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    jobs = [batch.run_growth_analysis, loading.load_raw_tables, quality.data_quality_report]
+    earlier = [job(spark, tables) for job in jobs]
+    for job in jobs:
+        job(spark, tables)
+    assert all(df.count() > 0 for df in earlier)

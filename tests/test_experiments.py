@@ -77,3 +77,10 @@ def test_segment_lift_matches_per_segment_python(spark, sf01):
         z = 0.0 if se == 0 else (pt - pc) / se
         assert r.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=1e-12)
         assert r.absolute_lift == pytest.approx(pt - pc, abs=1e-15)
+
+
+def test_every_derived_figure_is_null_without_both_arms(spark):
+    for present, absent in (("control", "treatment"), ("treatment", "control")):
+        df = spark.createDataFrame([(present, 20, 1)], "variant string, assigned_users bigint, paid_order_30d_users bigint")
+        row = experiments.experiment_significance(df).collect()[0].asDict()
+        assert {c for c, v in row.items() if v is not None} == {f"{present}_users", f"{present}_conversions"}
