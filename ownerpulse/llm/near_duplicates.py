@@ -61,7 +61,12 @@ def most_differences(a: int, b: int, percent: int) -> int:
 
 
 def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of a set; sets that are similar but not equal share at least one."""
+    """PartEnum signatures of a set; sets that are similar but not equal share at least one.
+
+    Signatures of two empty pieces would be common to unlike sets.  They are left
+    out when the set has so many parts without them that one of those must still
+    hold at most one difference.
+    """
     n = len(hashes)
     if 100 * n < percent * (n + 1) and 100 * (n - 1) < percent * n:
         return np.zeros(0, _U)  # too small to be similar to any other set
@@ -72,12 +77,17 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     for tag in (band - 1, band):  # sets of a band and the next share the lower one's tag
         differences = most_differences(int(ratio ** (tag + 1)) + 1, int(ratio ** (tag + 2)) + 1, percent)
         parts = differences // 2 + 1
+        parts += int(parts * min(12 * np.exp(-2 * ratio ** (tag + 1) / (3 * parts)), 0.5))  # spare ones, as some are nearly empty
         edges = np.searchsorted(hashes, (np.arange(1, 3 * parts) * (2.0**64 / (3 * parts))).astype(_U))
         starts = np.concatenate([[0], edges, [n]])
         piece = (sums[starts[1:]] - sums[starts[:-1]]).reshape(parts, 3)
+        filled = np.diff(starts).reshape(parts, 3) > 0
+        two_filled = filled.sum(axis=1) > 1  # no two pieces of the part are both empty
+        spare = 2 * np.count_nonzero(two_filled) > differences
         place = _mix(np.arange(parts).astype(_U) * _ODD[2] + _U(tag + 2))
         for i, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-            out.append(_mix(piece[:, a] * _ODD[3] + _mix(piece[:, b] + place + _U(i))))
+            signature = _mix(piece[:, a] * _ODD[3] + _mix(piece[:, b] + place + _U(i)))
+            out.append(signature[filled[:, a] | filled[:, b]] if spare else signature)
     return np.concatenate(out)
 
 
@@ -122,20 +132,22 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_col: str = "
     def summary():
         def of_text(text: bytes | None) -> tuple:
             hashes = shingles(text or b"", width)
-            if not len(hashes):
-                return 0, None, []
-            return len(hashes), hashlib.md5(hashes.tobytes()).digest(), signatures(hashes, percent).view(np.int64)
+            return len(hashes), hashlib.md5(hashes.tobytes()).digest() if len(hashes) else None
 
         return of_text
 
-    sets = stable_copy(map_texts(docs, "text", summary, "n_shingles bigint, content binary, signatures array<bigint>"))
+    def signer():
+        return lambda text: (signatures(shingles(text or b"", width), percent).view(np.int64),)
+
+    sets = stable_copy(map_texts(docs, "text", summary, "n_shingles bigint, content binary"))
     distinct = stable_copy(
         sets.where("content is not null").groupBy("content").agg(F.min("doc").alias("first"), F.first("n_shingles").alias("n_shingles"))
     )
-    leading = sets.where("size(signatures) > 0").join(distinct.select(F.col("content").alias("_c"), F.col("first")), (F.col("content") == F.col("_c")) & (F.col("doc") == F.col("first")))
+    leading = docs.join(distinct.select("first").distinct(), F.col("doc") == F.col("first")).select("first", "text")
     by_signature = Window.partitionBy("signature").orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
     candidates = (
-        leading.select("first", F.explode("signatures").alias("signature"))
+        map_texts(leading, "text", signer, "signatures array<bigint>")
+        .select("first", F.explode("signatures").alias("signature"))
         .withColumn("leader", F.first("first").over(by_signature))
         .where("leader <> first")
         .select(F.col("first").alias("a"), F.col("leader").alias("b"))
