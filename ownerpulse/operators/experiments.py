@@ -5,7 +5,7 @@ Every arm figure is intention to treat: the denominator is assigned owners.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ownerpulse.functions.columns import (
@@ -269,3 +269,52 @@ def segment_significance(
     return experiment_significance(summary, control, treatment, by=["segment_value"]).select(
         F.lit(segment).alias("segment_column"), "*"
     )
+
+
+def holdout_incrementality(
+    user_metrics: DataFrame,
+    assignments: DataFrame,
+    touches: DataFrame,
+    experiment: str = DEFAULT_EXPERIMENT,
+    holdout: str = "holdout",
+    days: int = 30,
+) -> DataFrame:
+    """What each contacted arm adds over the holdout: conversions, orders, revenue, and return on contact cost.
+
+    Without holdout owners only the arm's size and cost are known.
+    """
+    contacts = touches.select("touch_id", "owner_id", "touch_ts", "touch_cost").dropDuplicates(["touch_id"])
+    cost = (
+        contacts.join(experiment_owners(assignments, experiment), "owner_id")
+        .where(F.datediff(F.to_date("touch_ts"), "assigned_at").between(0, days))
+        .groupBy("variant")
+        .agg(money_sum("touch_cost").alias("cost"))
+    )
+    arms = user_metrics.groupBy("variant").agg(
+        F.count(F.lit(1)).alias("assigned_users"),
+        F.avg("paid_order_30d").alias("p"),
+        (F.sum("revenue_30d").cast("double") / F.count(F.lit(1))).alias("revenue"),
+    )
+    all_arms = Window.partitionBy(F.lit(0))  # one row per arm
+    base = F.max(F.when(F.col("variant") == holdout, F.struct("assigned_users", "p", "revenue"))).over(all_arms)
+    n, p, h = F.col("assigned_users"), F.col("p"), F.col("base.p")
+    lift = p - h
+    half = F.lit(Z_95) * F.sqrt(p * (1 - p) / n + h * (1 - h) / F.col("base.assigned_users"))
+    paid = F.coalesce("cost", F.lit(0)).cast("decimal(20,2)")
+    added = (F.col("revenue") - F.col("base.revenue")) * n
+    return (
+        arms.withColumn("base", base)
+        .where(F.col("variant") != holdout)
+        .join(cost, "variant", "left")
+        .select(
+            "variant",
+            "assigned_users",
+            lift.alias("conversion_lift"),
+            (lift - half).alias("ci_low"),
+            (lift + half).alias("ci_high"),
+            (lift * n).alias("incremental_orders"),
+            added.alias("incremental_revenue"),
+            paid.alias("contact_cost"),
+            F.try_divide(added - paid.cast("double"), paid.cast("double")).alias("incremental_roi"),
+        )
+    )

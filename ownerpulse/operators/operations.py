@@ -52,11 +52,11 @@ def lead_sla_rate(dealer_leads: DataFrame, hours: float = 24.0) -> DataFrame:
     g = dealer_leads.groupBy("lead_type").agg(
         count_where(F.col("sla_hours") <= hours).alias("num"),
         F.count(F.lit(1)).alias("den"),
-        F.avg("sla_hours").alias("mean_hours"),
+        F.avg(F.col("sla_hours").cast("decimal(18,6)")).alias("mean_hours"),
     )
     return _card(
         g, "dealer_lead", f"within_{int(hours)}h_sla_rate", F.col("lead_type"), F.col("num"), F.col("den"),
-        exact_ratio("num", "den", 4), F.round("mean_hours", 2),
+        exact_ratio("num", "den", 4), F.round("mean_hours", 2).cast("double"),
     )
 
 

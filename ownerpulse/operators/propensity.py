@@ -193,22 +193,27 @@ AUDIENCE_PROFILE = [
 ]
 
 
-def audience(features: DataFrame, top_n: int = 500) -> DataFrame:
-    """Refit on all rows, score in sample, route, and keep the top ``top_n`` by score (ties by owner id).
+def routed(features: DataFrame) -> DataFrame:
+    """All rows of ``features`` with the score of a fit on all rows, and the product, channel and reason that follow.
 
-    ``orderBy().limit()`` runs as a distributed top-k; the score is rounded
-    only after routing.  ``features`` is read several times; callers should
-    persist it.
+    ``features`` is read several times; callers should persist it.
     """
     encoded = EncodedFeatures(features)
     scored = fit_and_score(encoded, features.select("owner_id"))
-    routed = features.join(scored.select("owner_id", SCORE), "owner_id").withColumn(
-        "recommended_product_id", recommend_product(features)
+    return (
+        features.join(scored.select("owner_id", SCORE), "owner_id")
+        .withColumn("recommended_product_id", recommend_product(features))
+        .withColumn("recommended_channel", recommend_channel(F.col("recommended_product_id"), F.col(SCORE)))
+        .withColumn("reason_code", reason_code())
     )
-    routed = routed.withColumn(
-        "recommended_channel", recommend_channel(F.col("recommended_product_id"), F.col(SCORE))
-    ).withColumn("reason_code", reason_code())
-    top = routed.orderBy(F.desc(SCORE), F.asc("owner_id")).limit(top_n)
+
+
+def audience(features: DataFrame, top_n: int = 500) -> DataFrame:
+    """The ``top_n`` routed rows by score (ties by owner id); the score is rounded only after routing.
+
+    ``orderBy().limit()`` runs as a distributed top-k.
+    """
+    top = routed(features).orderBy(F.desc(SCORE), F.asc("owner_id")).limit(top_n)
     return top.select(
         "owner_id",
         F.round(SCORE, 4).alias(SCORE),

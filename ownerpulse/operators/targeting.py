@@ -99,12 +99,16 @@ def campaign_content(touches: DataFrame, campaign_catalog: DataFrame, default: s
     )
 
 
-def contact_policy(touches: DataFrame, owners: DataFrame, costs: dict[str, str] | None = None) -> DataFrame:
-    """Planned cost by channel, high-pressure flag (call or SMS at rank 3+), and deliverability by consent."""
-    costs = costs or CHANNEL_COSTS
+def channel_cost(channel: F.Column, costs: dict[str, str] | None = None) -> F.Column:
+    """Cost of one contact by channel; null for a channel without a price."""
     pairs = []
-    for k, v in costs.items():
+    for k, v in (costs or CHANNEL_COSTS).items():
         pairs += [F.lit(k), F.lit(Decimal(v)).cast(T.DecimalType(18, 2))]
+    return F.try_element_at(F.create_map(*pairs), channel).cast(T.DecimalType(18, 2))
+
+
+def contact_policy(touches: DataFrame, owners: DataFrame, costs: dict[str, str] | None = None) -> DataFrame:
+    """Planned cost by channel, high-pressure flag (call or SMS at rank 3+), and deliverability by consent."""
     t = touches.select("touch_id", "owner_id", "channel", "touch_rank").dropDuplicates(["touch_id"])
     j = t.join(owners.select("owner_id", "marketing_consent"), "owner_id", "left")
     return j.select(
@@ -112,7 +116,7 @@ def contact_policy(touches: DataFrame, owners: DataFrame, costs: dict[str, str]
         "owner_id",
         "channel",
         "touch_rank",
-        F.try_element_at(F.create_map(*pairs), F.col("channel")).cast(T.DecimalType(18, 2)).alias("planned_cost"),
+        channel_cost(F.col("channel"), costs).alias("planned_cost"),
         (F.col("channel").isin(HIGH_PRESSURE_CHANNELS) & (F.col("touch_rank") >= HIGH_PRESSURE_RANK))
         .cast("int")
         .alias("is_high_pressure"),

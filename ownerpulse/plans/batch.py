@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ownerpulse.operators import summary
 from ownerpulse.plans import commerce, experiments, growth, modeling, quality
-from ownerpulse.sources.loading import load_raw_tables, raw_copy_dir
+from ownerpulse.sources.loading import current_copies, load_raw_tables
 from ownerpulse.sources.sinks import as_values, output_path, write_json, write_parquet
 
 # The result tables of a growth analysis run, by the job that computes them.
@@ -82,7 +82,7 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns (result, rows) for every stored output.
     """
     loaded = load_raw_tables(spark, tables_dir)
-    copies = raw_copy_dir(spark)
+    copies = current_copies(spark)
     checks = quality.data_quality_report(spark, copies)
     analysis = run_growth_analysis(spark, copies)
     mf = modeling.model_features(spark, copies).persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,17 +1,26 @@
 """Load the raw tables with declared schemas and store analytic copies.
 
-All twelve tables are validated against their declared columns and types
-before anything is written, so a missing table or column, or a type that
-cannot hold every declared value, fails the whole job with nothing stored.
+All twelve tables, and every part file of each, are validated against their
+declared columns and types before anything is written, so a missing table or
+column, or a type that cannot hold every declared value, fails the whole job.
 A file column may be a lossless widening of the declared type (for example
 ``int`` read where ``bigint`` is declared); it is cast on the way in.
+
+Copies are all or nothing.  Each run writes a folder of its own, and the folder
+becomes the current one when its manifest, the last thing written, is complete.
+A run that fails leaves the earlier copies current, and readers of earlier
+copies aren't disturbed.  Superseded folders stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,11 +56,24 @@ def fits(found: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern, sorted."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in files or [])
+
+
+def _misfits(found: T.StructType, declared: T.StructType) -> list[str]:
+    """What keeps a file from being read with the declared schema."""
+    types = {f.name: f.dataType for f in found.fields}
+    problems = []
+    for field in declared.fields:
+        if field.name not in types:
+            problems.append(f"{field.name}: missing column")
+        elif not fits(types[field.name], field.dataType):
+            problems.append(f"{field.name}: {types[field.name].simpleString()} does not fit {field.dataType.simpleString()}")
+    return problems
 
 
 def read_validated(spark: SparkSession, tables_dir: str, schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
@@ -59,50 +81,52 @@ def read_validated(spark: SparkSession, tables_dir: str, schemas: dict[str, T.St
     schemas = schemas or RAW_TABLES
     frames: dict[str, DataFrame] = {}
     problems: list[str] = []
-    for name, declared in schemas.items():
-        path = table_path(tables_dir, name)
-        if not _exists(spark, path):
-            problems.append(f"{name}: missing at {path}")
-            continue
-        df = spark.read.parquet(path)
-        found = {f.name: f.dataType for f in df.schema.fields}
-        cols = []
-        for field in declared.fields:
-            if field.name not in found:
-                problems.append(f"{name}.{field.name}: missing column")
-            elif not fits(found[field.name], field.dataType):
-                problems.append(
-                    f"{name}.{field.name}: {found[field.name].simpleString()} does not fit {field.dataType.simpleString()}"
-                )
-            else:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        frames[name] = df.select(*cols) if len(cols) == len(declared.fields) else df
+    with ThreadPoolExecutor(16) as pool:  # each file's footer is one short wait
+        for name, declared in schemas.items():
+            path = table_path(tables_dir, name)
+            if not found_paths(spark, path):
+                problems.append(f"{name}: missing at {path}")
+                continue
+            df = spark.read.parquet(path)
+            files = df.inputFiles()
+            found = pool.map(lambda file: spark.read.parquet(file).schema, files) if len(files) > 1 else [df.schema]
+            problems += sorted({f"{name}.{problem}" for schema in found for problem in _misfits(schema, declared)})
+            if not problems:
+                frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
     if problems:
         raise SchemaMismatch("; ".join(problems))
     return frames
 
 
-def raw_copy_dir(spark: SparkSession) -> str:
-    """Folder of the stored analytic copies; readable with ``Tables`` like the source folder."""
-    return output_path(spark, "raw")
+def current_copies(spark: SparkSession, target_dir: str | None = None) -> str:
+    """Folder of the latest complete copies; readable with ``Tables`` like the source folder."""
+    complete = found_paths(spark, f"{(target_dir or output_path(spark, 'raw')).rstrip('/')}/*/_manifest/_SUCCESS")
+    if not complete:
+        raise FileNotFoundError("no complete copies of the raw tables are stored")
+    return complete[-1].removesuffix("/_manifest/_SUCCESS")
 
 
-def load_raw_tables(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Validate all tables, overwrite their analytic copies and return (table_name, row_count).
+def store_copies(spark: SparkSession, frames: dict[str, DataFrame], target: str, figures: dict[str, Column | Callable[[T.StructType], Column]]) -> DataFrame:
+    """Write all tables to a new folder under ``target`` and make it current; one row of ``figures`` per table.
 
-    Rows are stored unchanged, repeats included.  The manifest is written next
-    to the copies.  Rerunning after a stop rewrites the same copies.
+    ``figures`` are aggregates over a stored table; a figure may be a function of the table's schema.
     """
-    frames = read_validated(spark, tables_dir)
-    target = target_dir or raw_copy_dir(spark)
+    folder = f"{target.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     counts = []
     for name, df in frames.items():
-        path = table_path(target, name)
-        write_parquet(df, path)
-        counts.append(
-            spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        )
-    manifest = reduce(DataFrame.unionByName, counts)
-    manifest_path = f"{target.rstrip('/')}/_manifest"
-    write_parquet(manifest.coalesce(1), manifest_path)
-    return as_values(spark.read.parquet(manifest_path))
+        write_parquet(df, table_path(folder, name))
+        stored = spark.read.schema(df.schema).parquet(table_path(folder, name))
+        row = [(f if isinstance(f, Column) else f(df.schema)).cast("bigint").alias(c) for c, f in figures.items()]
+        counts.append(stored.agg(F.lit(name).alias("table_name"), *row))
+    manifest = as_values(reduce(DataFrame.unionByName, counts))
+    write_parquet(manifest.coalesce(1), f"{folder}/_manifest")
+    return manifest
+
+
+def load_raw_tables(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Validate all tables, replace their analytic copies and return (table_name, row_count).
+
+    Rows are stored unchanged, repeats included.
+    """
+    frames = read_validated(spark, tables_dir)
+    return store_copies(spark, frames, target_dir or output_path(spark, "raw"), {"row_count": F.count(F.lit(1))})

@@ -31,7 +31,7 @@ def test_load_counts_and_rerun(spark, data_root, scratch_dir):
     assert first == raw
     again = {r.table_name: r.row_count for r in loading.load_raw_tables(spark, src, target).collect()}
     assert again == first
-    stored = Tables(spark, target).app_events
+    stored = Tables(spark, loading.current_copies(spark, target)).app_events
     assert stored.schema == RAW_TABLES["app_events"]
     assert stored.exceptAll(Tables(spark, src).app_events).count() == 0
 
@@ -50,6 +50,19 @@ def test_bad_input_fails_before_writing(spark, data_root, scratch_dir, case):
     assert not os.path.exists(target)
 
 
+def test_bad_part_file_leaves_the_earlier_copies(spark, data_root, scratch_dir):
+    src, target = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "copies")
+    loading.load_raw_tables(spark, src, target)
+    before = loading.current_copies(spark, target)
+    bad = os.path.join(scratch_dir, "bad")
+    _copy_tables(spark, src, bad)
+    Tables(spark, src).purchases.drop("unit_cost").write.mode("append").parquet(table_path(bad, "purchases"))
+    with pytest.raises(loading.SchemaMismatch, match="purchases.unit_cost"):
+        loading.load_raw_tables(spark, bad, target)
+    assert loading.current_copies(spark, target) == before
+    assert Tables(spark, before).purchases.count() == Tables(spark, src).purchases.count()
+
+
 def test_widening_is_accepted():
     from pyspark.sql import types as T
 
