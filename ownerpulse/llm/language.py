@@ -121,11 +121,12 @@ def fit(labelled: DataFrame, key: str, text_col: str = "text", lang_col: str = "
         grams.select("language", F.explode(F.arrays_zip("window", "n")).alias("w"))
         .groupBy("language", F.col("w.window").alias("window"))
         .agg(F.sum("w.n").alias("n"))
-        .toPandas()
+        .toArrow()
     )
-    if counts.empty:
+    if not counts.num_rows:
         return None
-    return build_model(languages, counts["language"].to_numpy(np.int64), counts["window"].to_numpy(np.uint32), counts["n"].to_numpy(np.float64))
+    language, window, n = (counts[c].to_numpy() for c in ("language", "window", "n"))
+    return build_model(languages, language.astype(np.int64), window.astype(np.uint32), n.astype(np.float64))
 
 
 def has_letter(text: Column) -> Column:
