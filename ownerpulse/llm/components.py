@@ -11,34 +11,29 @@ from ownerpulse.functions.ranking import stable_copy
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is connected to, for every id in ``links`` (``a``, ``b``).
 
-    In each round every node points to its smallest neighbour, pointers are
-    followed to their end in steps that double, and links are carried over to
-    the nodes found there.  Links within one node vanish, so at most half of the nodes
-    that have links are left after a round.  Ids without links to others don't appear.
+    Each link leads from a larger id down to a smaller one.  In each round a
+    link's lower end moves on to the smallest neighbour of that end, and then all lower
+    ends of an id are hung on its smallest one.  This keeps the components, and
+    ends when each of them is a star around its smallest id.  Ids without
+    links to others don't appear.
     """
     edges = stable_copy(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    names = None
-    while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
-        parent = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to")).select("id", F.least("id", "to").alias("to"))
-        parent = _ends(stable_copy(parent))
-        names = parent.toDF("id", "component") if names is None else _renamed(names, parent, "component")
-        names = stable_copy(names)
-        moved = _renamed(_renamed(edges, parent, "a"), parent, "b")
-        edges = stable_copy(moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    return names if names is not None else edges.toDF("id", "component")
-
-
-def _renamed(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    to = parent.toDF("_id", "_to")
-    return rows.join(to, F.col(column) == F.col("_id"), "left").withColumn(column, F.coalesce("_to", column)).drop("_id", "_to")
-
-
-def _ends(parent: DataFrame) -> DataFrame:
-    """Follow pointers (``id``, ``to``) until they end at nodes that point to themselves."""
     while True:
-        further = parent.toDF("_id", "further")
-        doubled = stable_copy(parent.join(further, F.col("to") == F.col("_id")).select("id", "to", "further"))
-        parent = doubled.select("id", F.col("further").alias("to"))
-        if doubled.where("to <> further").isEmpty():
-            return parent
+        nearest = edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("_id")).agg(F.min("b").alias("_least"))
+        down = edges.join(nearest, F.col("b") == F.col("_id")).select(
+            "a", F.least("b", "_least").alias("b"), (F.col("_least") < F.col("b")).alias("moved")
+        )
+        lowest = down.groupBy(F.col("a").alias("_id")).agg(F.min("b").alias("_least"))
+        hung = down.join(lowest, F.col("a") == F.col("_id")).select(
+            F.inline(
+                F.array(
+                    F.struct("a", F.col("_least").alias("b"), "moved"),
+                    F.struct(F.col("b").alias("a"), F.col("_least").alias("b"), F.lit(True).alias("moved")),
+                )
+            )
+        )
+        edges = stable_copy(hung.where("a <> b").groupBy("a", "b").agg(F.max("moved").alias("moved")))
+        moved = edges.agg(F.max("moved")).first()[0]
+        edges = edges.select("a", "b")
+        if not moved:
+            return edges.union(edges.select("b", "b").distinct()).toDF("id", "component")
