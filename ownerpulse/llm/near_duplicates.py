@@ -7,16 +7,20 @@ holds at most one of the differences; each part is cut in three, and a signature
 made of every two of the three pieces.  Whatever the differences are, similar
 sets therefore share a signature.
 
-Equal sets are joined first and go on as one.  Sets that share a signature are linked
-to the smallest document that has it, never to each other, and the clusters
-that arise are searched for pairs that are really similar: bit vectors whose
-distance never exceeds that of the sets leave few pairs to compare in full, and
-pairs that are already connected aren't compared.  No similar pair is lost.
+Equal sets are joined first and go on as one.  Sets that share a signature meet
+in the group of the smallest document that has it; they are never listed in pairs.
+Unlike sets share signatures too, such as those of a frequent passage.  In each group
+sets of similar size are therefore compared by sketches: bit vectors whose
+distance never exceeds that of the sets.  Only clusters connected by near sketches
+are searched for pairs that are really similar; pairs that are already connected
+aren't compared.  No similar pair is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ _U = np.uint64
 _ODD = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _CHUNK_SETS = 2048  # sets of a cluster that are compared in one task, and
 _CHUNK_SHINGLES = 2_000_000  # their shingles; a larger cluster is dealt out in chunks, of which every two meet
+_CHUNK_SKETCHES = 8192  # sketches are small, so that more of them fit
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -96,25 +101,37 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def spanning_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all that are connected, one less than their number at most.
+def sketch(hashes: np.ndarray, size: int | None = None) -> bytes:
+    """For each of some bits, whether an odd number of shingles fall on it.
+
+    There are two to four bits for each of ``size`` shingles (the set's own number by default), 4 KB at most.
+    """
+    bits = 1 << int(np.clip(np.ceil(np.log2(2 * (size or len(hashes)) + 1)), 7, 15))
+    return np.packbits(np.bincount((hashes % _U(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def same_length(sketches: list[bytes]) -> np.ndarray:
+    """The sketches as rows of a matrix, folded to the length of the shortest."""
+    shortest = min(map(len, sketches))
+    rows = [np.bitwise_xor.reduce(np.frombuffer(x, _U).reshape(-1, shortest // 8), axis=0) for x in sketches]
+    return np.array(rows)
+
+
+def spanning_links(
+    sketches: np.ndarray, sizes: np.ndarray, side: np.ndarray, percent: int, check: Callable[[int, int], bool] | None = None
+) -> list[tuple[int, int]]:
+    """Pairs of near sketches that pass ``check`` and connect all that such pairs connect, one less than the sets at most.
 
     ``side`` is 0 or 1 for two chunks, which are then only compared with each other, and 2 for one chunk.
     """
-    sizes = np.array([len(s) for s in sets])
-    words = 1 << int(np.clip(np.ceil(np.log2(sizes.max() / 12 + 1)), 2, 9))
-    bits = np.zeros((len(sets), 64 * words), np.uint8)
-    for i, s in enumerate(sets):
-        bits[i] = np.bincount((s % _U(64 * words)).astype(np.int64), minlength=64 * words) & 1
-    packed = np.packbits(bits, axis=1).view(_U)
-    root = np.arange(len(sets))
+    root = np.arange(len(sizes))
     links = []
-    for i in range(len(sets) - 1):
-        distance = np.bitwise_count(packed[i + 1 :] ^ packed[i]).sum(axis=1, dtype=np.int64)
-        near = distance * (100 + percent) <= (100 - percent) * (sizes[i] + sizes[i + 1 :])
-        near &= (root[i + 1 :] != root[i]) & ((side[i + 1 :] != side[i]) | (side[i] == 2))
-        for j in (np.flatnonzero(near) + i + 1).tolist():
-            if root[i] != root[j] and similar(sets[i], sets[j], percent):
+    for i in range(len(sizes) - 1):
+        others = np.flatnonzero((root[i + 1 :] != root[i]) & ((side[i + 1 :] != side[i]) | (side[i] == 2))) + i + 1
+        distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = distance * (100 + percent) <= (100 - percent) * (sizes[i] + sizes[others])
+        for j in others[near].tolist():
+            if root[i] != root[j] and (check is None or check(i, j)):
                 root[root == root[j]] = root[i]
                 links.append((i, j))
     return links
@@ -132,14 +149,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_col: str = "
     def summary():
         def of_text(text: bytes | None) -> tuple:
             hashes = shingles(text or b"", width)
-            return len(hashes), hashlib.md5(hashes.tobytes()).digest() if len(hashes) else None
+            return (len(hashes), hashlib.md5(hashes.tobytes()).digest(), sketch(hashes)) if len(hashes) else (0, None, None)
 
         return of_text
 
     def signer():
         return lambda text: (signatures(shingles(text or b"", width), percent).view(np.int64),)
 
-    sets = stable_copy(map_texts(docs, "text", summary, "n_shingles bigint, content binary"))
+    sets = stable_copy(map_texts(docs, "text", summary, "n_shingles bigint, content binary, sketch binary"))
     distinct = stable_copy(
         sets.where("content is not null").groupBy("content").agg(F.min("doc").alias("first"), F.first("n_shingles").alias("n_shingles"))
     )
@@ -150,9 +167,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_col: str = "
         .select("first", F.explode("signatures").alias("signature"))
         .withColumn("leader", F.first("first").over(by_signature))
         .where("leader <> first")
-        .select(F.col("first").alias("a"), F.col("leader").alias("b"))
+        .select(F.col("first").alias("id"), F.col("leader").alias("component"))
     )
-    clusters = components(candidates)
+    followers = stable_copy(candidates.distinct())
+    groups = followers.union(followers.select("component", "component").distinct())
+    clusters = components(_near_sketches(sets, groups, percent))
     links = _compare(docs, clusters.join(distinct, F.col("id") == F.col("first")).select("id", "component", "n_shingles"), width, percent)
     joined = components(links).toDF("_id", "_joined")
     classes = distinct.join(joined, F.col("first") == F.col("_id"), "left").select(F.col("content").alias("_c"), F.coalesce("_joined", "first").alias("_class"))
@@ -163,25 +182,68 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_col: str = "
     )
 
 
+def _deal(members: DataFrame, most_sets: int) -> DataFrame:
+    """Deal groups (``component``) out in chunks; ``low`` and ``high`` name the two chunks that meet, ``chunk`` the set's own."""
+    chunks = F.greatest(F.ceil(F.count("*") / most_sets), F.ceil(F.sum("n_shingles") / _CHUNK_SHINGLES * _CHUNK_SETS / most_sets))
+    sizes = members.groupBy("component").agg(chunks.cast("int").alias("chunks"), F.count("*").alias("_sets")).where("_sets > 1")
+    return (
+        members.join(sizes, "component")
+        .withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("low", F.least("chunk", "_other"))
+        .withColumn("high", F.greatest("chunk", "_other"))
+        .drop("chunks", "_sets", "_other")
+    )
+
+
+def _links(key: tuple, table: pa.Table, connect: Callable[[list[int], np.ndarray], list[tuple[int, int]]]) -> pa.Table:
+    """Links between the rows of two chunks that meet; ``connect`` gets the rows in the order of ids, and their sides."""
+    _, low, high = (k.as_py() for k in key)
+    ids = table["id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    side = np.full(len(order), 2) if low == high else (table["chunk"].to_numpy()[order] == high).astype(int)
+    links = connect(order.tolist(), side) if len(order) > 1 else []
+    a, b = np.array([(ids[order[i]], ids[order[j]]) for i, j in links], np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _near_sketches(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the sets of each group whose sketches are near, similar sets among them.
+
+    Sets of a size band meet those of the same band and the next.
+    """
+    band = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
+    members = (
+        sets.join(groups, F.col("doc") == F.col("id"))
+        .where("n_shingles > 0")
+        .select("id", "component", "n_shingles", "sketch", F.explode(F.array(band - 1, band)).alias("_band"))
+        .withColumn("component", F.xxhash64("component", "_band"))
+        .drop("_band")
+    )
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        def connect(order: list[int], side: np.ndarray) -> list[tuple[int, int]]:
+            sketches = table["sketch"].to_pylist()
+            return spanning_links(same_length([sketches[i] for i in order]), table["n_shingles"].to_numpy()[order], side, percent)
+
+        return _links(key, table, connect)
+
+    return _deal(members, _CHUNK_SKETCHES).groupBy("component", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _compare(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the similar sets of each cluster."""
-    sizes = clusters.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / _CHUNK_SETS), F.ceil(F.sum("n_shingles") / _CHUNK_SHINGLES)).cast("int").alias("chunks")
-    )
-    dealt = clusters.join(sizes, "component").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
-    meetings = dealt.select(
-        "id", "component", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
-    ).select("id", "component", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+    meetings = _deal(clusters, _CHUNK_SETS).drop("n_shingles")
     texts = docs.join(stable_copy(meetings), F.col("doc") == F.col("id")).select("component", "low", "high", "chunk", "id", "text")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        _, low, high = (k.as_py() for k in key)
-        ids = table["id"].to_numpy()
-        sets = [shingles((t.as_py() or "").encode(), width) for t in table["text"]]
-        order = [i for i in np.argsort(ids, kind="stable").tolist() if len(sets[i])]
-        side = np.full(len(order), 2) if low == high else (table["chunk"].to_numpy()[order] == high).astype(int)
-        links = spanning_links([sets[i] for i in order], side, percent) if len(order) > 1 else []
-        a, b = np.array([(ids[order[i]], ids[order[j]]) for i, j in links], np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        def connect(order: list[int], side: np.ndarray) -> list[tuple[int, int]]:
+            found = [shingles((t.as_py() or "").encode(), width) for t in table["text"]]
+            sets = [found[i] for i in order]
+            sizes = np.array([len(x) for x in sets])
+            sketches = same_length([sketch(x, sizes.max()) for x in sets])
+            return spanning_links(sketches, sizes, side, percent, lambda i, j: similar(sets[i], sets[j], percent))
+
+        return _links(key, table, connect)
 
     return texts.groupBy("component", "low", "high").applyInArrow(compare, "a bigint, b bigint")

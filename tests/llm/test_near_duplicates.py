@@ -37,6 +37,7 @@ def test_equals_comparing_every_pair(spark, monkeypatch, width, percent):
             texts[len(texts)] = " ".join(copy)
     texts |= {900: None, 901: "", 902: " \t", 903: "One", 904: "one", 905: "ONE two", 906: "one two"}
     monkeypatch.setattr(nd, "_CHUNK_SETS", 16)  # so that clusters are dealt out in chunks
+    monkeypatch.setattr(nd, "_CHUNK_SKETCHES", 16)
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, n_shingles string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(docs, width=width, percent=percent).collect()}
     assert found == _classes(texts, width, percent)
@@ -56,6 +57,15 @@ def test_similar_sets_share_a_signature():
                         assert set(nd.signatures(base, percent)) & set(nd.signatures(other, percent))
 
 
+def test_sketches_are_never_further_apart_than_their_sets():
+    rng = np.random.default_rng(2)
+    for n, m in ((1, 3), (60, 70), (300, 360), (9000, 20000)):
+        a = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        b = np.unique(np.concatenate([a[n // 5 :], rng.integers(0, 2**64, m, np.uint64)]))
+        x, y = nd.same_length([nd.sketch(a), nd.sketch(b)])
+        assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(7, "a b c d e f", 1), (7, "a b c d e f", 1), (3, "A b c d e f", 1)], "doc_id long, text string, x int")
     assert sorted(map(tuple, nd.near_duplicates(docs).collect())) == [(3, 2, 3), (7, 2, 3), (7, 2, 3)]
