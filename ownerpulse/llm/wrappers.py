@@ -4,9 +4,11 @@ Pages of one host come from a few templates.  Each page is reduced to an outline
 its elements with slots for text.  The outlines of a host are aligned one after
 the other: elements that repeat become a repeated group, elements that
 some pages lack an optional one, and what is left is a regular expression
-without alternatives that all pages of the host match: the wrapper.  Slots of
-the wrapper are then told apart as a whole, for the host: those in
-articles, those elsewhere, and those in menus, notices and the like.
+without alternatives that all pages of the host match: the wrapper.  Text that
+stands in the same slot on nearly all pages belongs to the template and is
+dropped; only text that varies is extracted.  Slots of the wrapper are told apart
+as a whole, for the host: those in articles, those elsewhere, and those in
+menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -14,10 +16,13 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ from ownerpulse.llm.batches import map_texts
 from ownerpulse.llm.url_filter import host
 
 SLOT = "#"
+#: Text belongs to the template when it is on this many different pages of a host, and on this share of those with its slot.
+_TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.9
 _MERGE_TASKS = 32  # first alignments of a host's outlines, so that a host with many doesn't load one task
 
 #: Elements whose content is never text of the page.
@@ -72,7 +79,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if not tag:
             continue
         named = "" if token["end"] else _label(token["attributes"])
-        aside = bool(named) and tag in _INLINE and not _ASIDE_NAMES.isdisjoint(named.split("."))
+        aside = bool(named) and tag in _INLINE and bool(_aside_names(named))
         inline_end = token["end"] and tag in _INLINE and any(t == tag and n != tag for t, n in regions[-1:])
         if tag in _INLINE and not aside and not inline_end:
             continue
@@ -93,10 +100,18 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def _label(attributes: str) -> str:
-    """Words of the class, id and role, without numbers, which differ from page to page."""
+    """Names in the class, id and role, without numbers, which differ from page to page; words of a name are joined by hyphens."""
     if not attributes or "=" not in attributes:
         return ""
-    return ".".join(w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(m[1] or m[2] or m[3] or ""))
+    names = (_WORDS.findall(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+    return ".".join("-".join(words).lower() for words in names if words)
+
+
+@lru_cache(maxsize=10_000)
+def _aside_names(label: str) -> frozenset[str]:
+    """Words by which a label names a menu, notice or the like."""
+    names = [frozenset(name.split("-")) for name in label.split(".")]
+    return frozenset().union(*(words & _ASIDE_NAMES for words in names))
 
 
 # A node of an outline or wrapper is [name, mark, children]; the mark is "" for once, "+" for repeated, "?" for
@@ -105,8 +120,12 @@ def _label(attributes: str) -> str:
 
 def outline(page: str) -> list:
     """The page's elements that hold text, with neighbours of one name folded into a repeated group."""
+    return _outline(path for path, _ in blocks(page))
+
+
+def _outline(paths: Iterable[tuple[str, ...]]) -> list:
     root: list = ["", "", []]
-    for path, _ in blocks(page):
+    for path in paths:
         node = root
         for depth, name in enumerate(path):
             last = node[2][-1] if node[2] else None
@@ -150,22 +169,26 @@ def expression(wrapper: list) -> str:
     return f"(<{name}>{inside}</{name.partition('.')[0]}>){mark}" if name else inside
 
 
+def _text_id(path: str, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{path} {text}") - (1 << 63)
+
+
 def slots(wrapper: list) -> dict[str, bool]:
     """Paths of the slots that may hold main text, each with whether it lies in an article."""
     found: dict[str, bool] = {}
 
     def has_article(node: list) -> bool:
-        tag, *names = node[0].split(".")
-        return tag in _ARTICLES and _REMARKS.isdisjoint(names) or any(map(has_article, node[2]))
+        tag, _, label = node[0].partition(".")
+        return tag in _ARTICLES and _REMARKS.isdisjoint(_aside_names(label)) or any(map(has_article, node[2]))
 
     def walk(node: list, path: tuple[str, ...], in_article: bool) -> None:
-        tag, *names = node[0].split(".")
+        tag, _, label = node[0].partition(".")
+        names = _aside_names(label)
+        path = (*path, node[0]) if node[0] else path
         article = tag in _ARTICLES and _REMARKS.isdisjoint(names)
-        aside = tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names)
-        title = in_article and (tag == "header" or "header" in names) and _ASIDE_NAMES.isdisjoint({*names} - {"header"})
-        if aside and not title and tag != "body" and not has_article(node):
+        title = in_article and (tag == "header" or "header" in names) and names <= {"header"}
+        if (tag in _ASIDE_TAGS or names) and not title and tag != "body" and not has_article(node):
             return
-        path = (*path, node[0]) if node[0] else path
         if not node[2]:
             found["/".join(path)] = found.get("/".join(path), False) or in_article or article
         for child in node[2]:
@@ -175,15 +198,45 @@ def slots(wrapper: list) -> dict[str, bool]:
     return found
 
 
+def _template_texts(pages: DataFrame) -> DataFrame:
+    """Per ``host`` and ``path``, the ids of ``template`` texts, from the ``texts`` of different pages."""
+    counts = (
+        pages.select("host", F.inline("texts"))
+        .groupBy("host", "path", "text")
+        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+    )
+    whole = counts.where("text is null").select("host", "path", F.col("pages").alias("_all"), F.col("chars").alias("_chars"))
+    template = (
+        counts.where((F.col("text").isNotNull()) & (F.col("pages") >= _TEMPLATE_PAGES))
+        .join(whole, ["host", "path"])
+        .where(F.col("pages") >= _TEMPLATE_SHARE * F.col("_all"))
+        .groupBy("host", "path")
+        .agg(F.collect_list("text").alias("template"))
+    )
+    return whole.join(template, ["host", "path"], "left").select("host", "path", "template")
+
+
 def infer_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``host``, ``wrapper`` (an expression) and ``slots`` (path to whether in an article) from ``host`` and html.
+    """Wrappers of ``host`` and html: ``host``, ``wrapper`` (an expression), ``slots`` (path to whether in an article) and ``template``.
 
-    Equal outlines are merged before any alignment; a host's outlines are
-    aligned in up to 32 tasks first and their results in one.
+    ``template`` has the ids of texts that belong to the template.  Copies of a
+    page count once.  Equal outlines are merged before any alignment; a host's
+    outlines are aligned in up to 32 tasks first and their results in one.
     """
 
-    def outliner():
-        return lambda page: (json.dumps(outline((page or b"").decode()), ensure_ascii=False, separators=(",", ":")),)
+    def reader():
+        def of_page(page: bytes | None) -> tuple:
+            found = [(path, "/".join(path), text) for path, text in blocks((page or b"").decode())]
+            texts = {(path, _text_id(path, text)): len(text) for _, path, text in found}
+            in_slot: Counter[str] = Counter()
+            for (path, _), chars in texts.items():
+                in_slot[path] += chars
+            rows = [{"path": p, "text": t, "chars": n} for (p, t), n in texts.items()]
+            rows += [{"path": p, "text": None, "chars": n} for p, n in in_slot.items()]
+            shape = json.dumps(_outline(path for path, _, _ in found), ensure_ascii=False, separators=(",", ":"))
+            return shape, _text_id("", " ".join(text for _, _, text in found)), rows
+
+        return of_page
 
     def aligned(table: pa.Table) -> list:
         outlines = [json.loads(x) for x in sorted(table["outline"].to_pylist())]
@@ -195,22 +248,35 @@ def infer_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def partly(key: tuple, table: pa.Table) -> pa.Table:
         return pa.table({"host": [key[0].as_py()], "outline": [json.dumps(aligned(table), ensure_ascii=False, separators=(",", ":"))]})
 
-    def finally_(key: tuple, table: pa.Table) -> pa.Table:
+    def finally_(key: tuple, table: pa.Table, texts: pa.Table) -> pa.Table:
         wrapper = aligned(table)
         found = pa.array([list(slots(wrapper).items())], pa.map_(pa.string(), pa.bool_()))
-        return pa.table({"host": pa.array([key[0].as_py()]), "wrapper": pa.array([expression(wrapper)]), "slots": found})
+        template = pa.array([sorted(t for of_path in texts["template"].to_pylist() for t in of_path or [])], pa.list_(pa.int64()))
+        return pa.table({"host": pa.array([key[0].as_py()]), "wrapper": pa.array([expression(wrapper)]), "slots": found, "template": template})
 
-    outlines = map_texts(pages.select("host", html_col), html_col, outliner, "outline string").distinct()
+    fields = "outline string, page bigint, texts array<struct<path:string,text:bigint,chars:bigint>>"
+    read = stable_copy(map_texts(pages.select("host", html_col), html_col, reader, fields))
     part = F.pmod(F.xxhash64("outline"), F.lit(_MERGE_TASKS)).alias("part")
-    partial = outlines.withColumn("part", part).groupBy("host", "part").applyInArrow(partly, "host string, outline string")
-    return partial.groupBy("host").applyInArrow(finally_, "host string, wrapper string, slots map<string,boolean>")
+    outlines = read.select("host", "outline").distinct().withColumn("part", part)
+    partial = outlines.groupBy("host", "part").applyInArrow(partly, "host string, outline string")
+    texts = _template_texts(read.dropDuplicates(["host", "page"]))
+    result = "host string, wrapper string, slots map<string,boolean>, template array<bigint>"
+    return partial.groupBy("host").cogroup(texts.groupBy("host")).applyInArrow(finally_, result)
+
 
+def main_text(page: str, slots_of_host: dict[str, bool], template: frozenset[int] = frozenset()) -> str:
+    """Text in article slots, or in the other kept slots on pages without any; blocks are joined by one space.
 
-def main_text(page: str, slots_of_host: dict[str, bool]) -> str:
-    """Text in article slots, or in the other kept slots on pages without any; blocks are joined by one space."""
-    kept = [(slots_of_host.get("/".join(path)), text) for path, text in blocks(page)]
-    article = any(inside for inside, _ in kept)
-    return " ".join(text for inside, text in kept if inside or inside is False and not article)
+    Template text is left out, but for an article that has no other text.
+    """
+    kept = []
+    for names, text in blocks(page):
+        path = "/".join(names)
+        if path in slots_of_host:
+            kept.append((slots_of_host[path], _text_id(path, text) not in template, text))
+    article = any(inside for inside, _, _ in kept)
+    own = any(varies for inside, varies, _ in kept if inside) or not article
+    return " ".join(text for inside, varies, text in kept if inside == article and (varies or not own))
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -221,20 +287,22 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     """
     named = pages.drop("text", "_slots").withColumn("_host", host(F.col(url_col)))
     wrappers = stable_copy(infer_wrappers(named.select(F.col("_host").alias("host"), html_col), html_col))
-    joined = named.join(wrappers.select(F.col("host").alias("_host"), F.to_json("slots").alias("_slots")), "_host").drop("_host")
+    joined = named.join(wrappers.select(F.col("host").alias("_host"), F.to_json(F.struct("slots", "template")).alias("_slots")), "_host").drop("_host")
     out = [c for c in joined.columns if c not in (html_col, "_slots")]
     schema = joined.select(*out).schema.add("text", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict[str, bool]] = {}
+        known: dict[str, tuple[dict[str, bool], frozenset[int]]] = {}
         for batch in batches:
             column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
             texts = []
             for page, of_host in zip(column[html_col], column["_slots"]):
                 key = of_host.as_py()
                 if key not in known:
-                    known = {**known, key: json.loads(key)} if len(known) < 1000 else {key: json.loads(key)}
-                texts.append(main_text(page.as_py() or "", known[key]))
+                    wrapper = json.loads(key)
+                    known = known if len(known) < 1000 else {}
+                    known[key] = wrapper["slots"], frozenset(wrapper["template"])
+                texts.append(main_text(page.as_py() or "", *known[key]))
             yield pa.RecordBatch.from_arrays([*(column[c] for c in out), pa.array(texts, pa.string())], names=[*out, "text"])
 
     return joined.mapInArrow(run, schema)

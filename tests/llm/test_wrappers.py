@@ -25,3 +25,16 @@ def test_main_text_of_pages(spark):
     found = {r.page_id: r.text for r in wrappers.extract(table).collect()}
     assert found == {i: t for i, (_, _, t) in enumerate(pages)}
     assert wrappers.extract(table.where("page_id > 99")).count() == 0
+
+
+def _texts(spark, pages):
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    return [r.text for r in wrappers.extract(table).orderBy("page_id").collect()]
+
+
+def test_text_on_all_pages_of_a_host_is_dropped(spark):
+    page = "<div class=topbar>Great Site</div><div><p>Story %d is told here.</p><p>Call us today!</p></div>"
+    pages = [("http://a.example/", page % i) for i in range(4)] + [("http://b.example/", page % 0)] * 4
+    found = _texts(spark, pages)
+    assert found[:4] == [f"Story {i} is told here." for i in range(4)]
+    assert found[4:] == ["Great Site Story 0 is told here. Call us today!"] * 4  # copies of one page show no template
