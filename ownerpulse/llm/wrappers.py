@@ -8,7 +8,8 @@ without alternatives that all pages of the host match: the wrapper.  Text that
 stands in the same slot on nearly all pages belongs to the template and is
 dropped; only text that varies is extracted.  Slots of the wrapper are told apart
 as a whole, for the host: those in articles, those elsewhere, and those in
-menus, notices and the like.
+menus, notices and the like.  An element counts as one of the latter by its name,
+unless it holds most of the text that varies.
 """
 
 from __future__ import annotations
@@ -59,6 +60,10 @@ _ASIDE_NAMES = frozenset(
     toolbar widget""".split()
 )
 _REMARKS = frozenset("ad ads advert adverts comment comments promo reply replies sponsored".split())
+#: Words that may stand beside those names; with any other word ("share-prices", "with-sidebar") a name means something else.
+_NEUTRAL = frozenset(
+    "area bar block bottom box container form global inner item items left link links list main page panel post posts primary right secondary section site slot top wrap wrapper".split()
+)
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -111,7 +116,7 @@ def _label(attributes: str) -> str:
 def _aside_names(label: str) -> frozenset[str]:
     """Words by which a label names a menu, notice or the like."""
     names = [frozenset(name.split("-")) for name in label.split(".")]
-    return frozenset().union(*(words & _ASIDE_NAMES for words in names))
+    return frozenset().union(*(words & _ASIDE_NAMES for words in names if words <= _ASIDE_NAMES | _NEUTRAL))
 
 
 # A node of an outline or wrapper is [name, mark, children]; the mark is "" for once, "+" for repeated, "?" for
@@ -173,9 +178,18 @@ def _text_id(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path} {text}") - (1 << 63)
 
 
-def slots(wrapper: list) -> dict[str, bool]:
-    """Paths of the slots that may hold main text, each with whether it lies in an article."""
+def slots(wrapper: list, varying: dict[str, int]) -> dict[str, bool]:
+    """Paths of the slots that may hold main text, each with whether it lies in an article.
+
+    ``varying`` has the number of characters outside the template by path.
+    """
     found: dict[str, bool] = {}
+    inside: Counter[str] = Counter()
+    for path, chars in varying.items():
+        names = path.split("/")
+        for depth in range(1, len(names) + 1):
+            inside["/".join(names[:depth])] += chars
+    total = sum(varying.values())
 
     def has_article(node: list) -> bool:
         tag, _, label = node[0].partition(".")
@@ -187,7 +201,8 @@ def slots(wrapper: list) -> dict[str, bool]:
         path = (*path, node[0]) if node[0] else path
         article = tag in _ARTICLES and _REMARKS.isdisjoint(names)
         title = in_article and (tag == "header" or "header" in names) and names <= {"header"}
-        if (tag in _ASIDE_TAGS or names) and not title and tag != "body" and not has_article(node):
+        most = _REMARKS.isdisjoint(names) and 2 * inside["/".join(path)] > total
+        if (tag in _ASIDE_TAGS or names) and not title and not most and tag != "body" and not has_article(node):
             return
         if not node[2]:
             found["/".join(path)] = found.get("/".join(path), False) or in_article or article
@@ -199,7 +214,7 @@ def slots(wrapper: list) -> dict[str, bool]:
 
 
 def _template_texts(pages: DataFrame) -> DataFrame:
-    """Per ``host`` and ``path``, the ids of ``template`` texts, from the ``texts`` of different pages."""
+    """Per ``host`` and ``path``, ``varying`` characters and the ids of ``template`` texts, from the ``texts`` of different pages."""
     counts = (
         pages.select("host", F.inline("texts"))
         .groupBy("host", "path", "text")
@@ -211,9 +226,10 @@ def _template_texts(pages: DataFrame) -> DataFrame:
         .join(whole, ["host", "path"])
         .where(F.col("pages") >= _TEMPLATE_SHARE * F.col("_all"))
         .groupBy("host", "path")
-        .agg(F.collect_list("text").alias("template"))
+        .agg(F.collect_list("text").alias("template"), F.sum("chars").alias("_constant"))
     )
-    return whole.join(template, ["host", "path"], "left").select("host", "path", "template")
+    varying = (F.col("_chars") - F.coalesce("_constant", F.lit(0))).alias("varying")
+    return whole.join(template, ["host", "path"], "left").select("host", "path", varying, "template")
 
 
 def infer_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -250,7 +266,8 @@ def infer_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def finally_(key: tuple, table: pa.Table, texts: pa.Table) -> pa.Table:
         wrapper = aligned(table)
-        found = pa.array([list(slots(wrapper).items())], pa.map_(pa.string(), pa.bool_()))
+        varying = dict(zip(texts["path"].to_pylist(), texts["varying"].to_pylist()))
+        found = pa.array([list(slots(wrapper, varying).items())], pa.map_(pa.string(), pa.bool_()))
         template = pa.array([sorted(t for of_path in texts["template"].to_pylist() for t in of_path or [])], pa.list_(pa.int64()))
         return pa.table({"host": pa.array([key[0].as_py()]), "wrapper": pa.array([expression(wrapper)]), "slots": found, "template": template})
 

@@ -38,3 +38,15 @@ def test_text_on_all_pages_of_a_host_is_dropped(spark):
     found = _texts(spark, pages)
     assert found[:4] == [f"Story {i} is told here." for i in range(4)]
     assert found[4:] == ["Great Site Story 0 is told here. Call us today!"] * 4  # copies of one page show no template
+
+
+def test_names_and_forms_do_not_discard_main_text(spark):
+    kinds = {
+        "a": "<nav>Menu</nav><div class='content with-sidebar'><p>Story %d is told here.</div><div class=sidebar>Side %d</div>",
+        "b": "<form><div class=menu>Menu</div><div><p>Story %d is told here.</div><div class=sidebar>Side %d</div></form>",
+        "c": "<article><section id='search-algorithms'>Story %d is told here.</section><section id='comments'>Side %d</section></article>",
+        "d": "<div class=widget><p>Story %d is told here.</div><div class=sidebar>Side %d</div>",
+    }
+    for pages in (1, 4):
+        found = _texts(spark, [(f"http://{k}.example/", html % (i, i)) for k, html in kinds.items() for i in range(pages)])
+        assert found == [f"Story {i} is told here." for _ in kinds for i in range(pages)]
