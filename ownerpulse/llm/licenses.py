@@ -1,13 +1,17 @@
-"""Recognise licence files by the digest of their canonical text.
+"""Recognise licences by the digest of their canonical text.
 
 Copies of a licence differ in case, punctuation, line breaks, copyright holders
 and a few spellings.  Both the known licences and the texts are brought to one
-canonical form, and whole texts are matched by its digest in a hash join.
+canonical form.  A text's own digest and those of its paragraphs and lines are
+looked up among the digests of the known licences.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Spellings that count as the same word, each with the form it is brought to.
@@ -33,19 +37,47 @@ EQUIVALENT = {
 }
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words of a text, joined by one space, without copyright lines; empty for null."""
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\p{L}\n(©]*(?:copyright\b(?! (?:holder|owner|notice))|\(c\)|©)[^\n]*$", " ")
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+#: How licence terms start; on one line with a copyright notice, the notice ends there.
+_TERMS = (
+    r"permission (?:is|to)\b|redistribution and\b|licensed under\b|released under\b|everyone is\b|all rights reserved"
+    r"|(?:this|the) (?:program|library|software|work|file|document|source)\b|\S+ comes with\b"
+    r"|(?:the )?(?:apache|mit|isc|mozilla public|gnu (?:lesser |library )?general public) license\b"
+)
+_YEAR = r"[\[<{]?(?:(?:19|20)\d\d|yyyy|year)\b"
+#: A copyright mark with a sign, a year or, at the start of a line, a name; up to the terms or the end of a short line.
+#: The Free Software Foundation's notices go on with its address.
+_NOTICE = (
+    rf"(?im)(?:\bcopyright\s*(?:\(c\)|©)|(?:\bcopyright|\(c\)|©)[\s:,]*{_YEAR}|©"
+    r"|^[^\p{L}\n]*(?-i:Copyright:? (?:by )?(?!Licen|Holder|Owner|Notice|Law|Act\b|Statement|Interest)\p{Lu}))"
+    rf"(?:[^\n]*?(?:\n[ \t]*\d+ (?:franklin|temple)\b[^\n]*?)?(?=\s*(?:{_TERMS}))|[^\n]{{0,200}}$|)|\ball rights reserved\b"
+)
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words of a text without copyright notices, with its line breaks; empty for null."""
+    return F.regexp_replace(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _NOTICE, " ")), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _spelled(words: Column) -> Column:
+    """The words joined by one space, in the spelling that stands for all."""
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(words, r"[ \n]+", " ")), F.lit(" "))
     for spelling, form in EQUIVALENT.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {form} "))
     return F.trim(words)
 
 
+def canonical(text: Column) -> Column:
+    """Lower-case words of a text, joined by one space, without copyright notices; empty for null."""
+    return _spelled(_words(text))
+
+
+def _hashed(words: Column) -> Column:
+    return F.when(words != "", F.sha2(words.cast("binary"), 256))
+
+
 def digest(text: Column) -> Column:
     """Digest of the canonical text; null when nothing of the text remains."""
-    words = canonical(text)
-    return F.when(words != "", F.sha2(words.cast("binary"), 256))
+    return _hashed(canonical(text))
 
 
 def match_licenses(documents: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:

@@ -1,6 +1,8 @@
 """Fingerprints, licence digests and URL lists, which are all column expressions."""
 
+import textwrap
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -34,6 +36,22 @@ def test_licences_match_in_any_spelling(spark):
     assert found == {0: ["a", "b"], 1: None, 2: ["c"], 3: None, 4: None, 5: None}
 
 
+def test_notices_go_and_terms_stay_whatever_the_line_breaks(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    rows = []
+    for name in ("Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0", "GPL-2.0"):
+        text = "Copyright (c) 2020 Some Body\n\n" + (folder / f"{name}.txt").read_text()
+        words = text.split()
+        lines = [text, " ".join(words), text.replace("(c) You must", "\n(c) You must").replace("copyright license to", "\ncopyright license to")]
+        rows += [(name, x.replace("[yyyy] [name of copyright owner]", "2021 Any One")) for x in lines]
+        notice, _, terms = text.partition("\n\n")
+        rows.append((name, notice + "\n" + "\n".join(textwrap.wrap(terms, 50)) if name in ("MIT", "BSD-3-Clause") else text))
+    found = spark.createDataFrame(rows, "name string, text string").select("name", licenses.digest(F.col("text")).alias("d"), licenses.canonical(F.col("text")).alias("c")).collect()
+    assert {r.name: len({x.d for x in found if x.name == r.name}) for r in found} == dict.fromkeys(dict(rows), 1)
+    apache = found[0].c
+    assert "c you must retain in the source form" in apache and "copyright license to reproduce" in apache
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: date(2025, 1, d)
     entries = [("Bad.example", "spam", day(5), True), ("bad.example", "spam", day(7), True), ("bad.example", "spam", day(10), False), ("bad.example", "spam", day(20), True)]
