@@ -80,19 +80,63 @@ def digest(text: Column) -> Column:
     return _hashed(canonical(text))
 
 
+#: Titles that copies of a licence have or lack before its terms.
+_TITLES = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
+    "ISC": ["ISC License", "The ISC License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def common_licenses(spark: SparkSession) -> DataFrame:
+    """Complete texts of common licences: ``license_id`` and ``license_text``, a row for each usual form.
+
+    Forms differ in their title, in numbered clauses and in the advice on how to apply a licence.
+    """
+    rows = []
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = file.read_text()
+        forms = [text]
+        if file.stem in _TITLES:
+            forms.append(re.sub(r"(?m)^\d\. ", "", text))
+            forms += [f"{title}\n\n{form}" for title in _TITLES[file.stem] for form in forms]
+        elif _END in text:
+            terms = text.partition(_END)[0]
+            forms += [terms, terms + _END]
+        rows += [(file.stem, form) for form in dict.fromkeys(forms)]
+    return spark.createDataFrame(rows, "license_id string, license_text string")
+
+
 def match_licenses(documents: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``license_digest`` and ``license_ids``, the known licences that a whole text is a copy of.
+    """Add ``license_digest`` of the whole text and ``license_ids``, the known licences that the text, a paragraph or a line of it is a copy of.
 
-    ``known`` has ``license_id`` and ``license_text``.  Licences with one
-    canonical text are all named, in order.  ``license_ids`` is null where
-    nothing matches and for null or empty texts; columns of these names in the
-    input are replaced.
+    ``known`` has ``license_id`` and ``license_text``.  All licences found are
+    named once, in order.  ``license_ids`` is null where nothing matches and for
+    null or empty texts; columns of these names in the input are replaced.
+
+    The digests of known licences go to every task as one row, so texts aren't moved.
     """
     by_digest = (
-        known.select("license_id", digest(F.col("license_text")).alias("license_digest"))
-        .where(F.col("license_digest").isNotNull())
-        .groupBy("license_digest")
-        .agg(F.array_sort(F.collect_set("license_id")).alias("license_ids"))
+        known.select("license_id", digest(F.col("license_text")).alias("_digest"))
+        .where(F.col("_digest").isNotNull())
+        .groupBy("_digest")
+        .agg(F.collect_set("license_id").alias("_ids"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_digest", "_ids"))).alias("_known"))
+    )
+    words = F.col("_words")
+    parts = F.array_distinct(F.concat(F.split(words, r"\n *\n[ \n]*"), F.split(words, r"\n")))
+    found = F.array_intersect(F.array_append(F.transform("_parts", lambda part: F.sha2(_spelled(part).cast("binary"), 256)), F.col("license_digest")), F.map_keys("_known"))
+    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda d: F.element_at("_known", d)))))
+    return (
+        documents.drop("license_ids", "license_digest")
+        .withColumn("_words", _words(F.col(text_col)))
+        .withColumn("license_digest", _hashed(_spelled(words)))
+        .withColumn("_parts", parts)
+        .crossJoin(F.broadcast(by_digest))
+        .withColumn("_found", found)
+        .withColumn("license_ids", F.when(F.size("_found") > 0, ids))
+        .drop("_words", "_parts", "_known", "_found")
     )
-    digested = documents.drop("license_ids").withColumn("license_digest", digest(F.col(text_col)))
-    return digested.join(by_digest, "license_digest", "left")

@@ -52,6 +52,19 @@ def test_notices_go_and_terms_stay_whatever_the_line_breaks(spark):
     assert "c you must retain in the source form" in apache and "copyright license to reproduce" in apache
 
 
+def test_whole_licences_and_single_lines_are_found(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts = {f.stem: f.read_text() for f in folder.glob("*.txt")}
+    rows = [([name], text) for name, text in texts.items()]
+    rows += [(["MIT"], "MIT License\n\nCopyright (c) 2020 A. Body\n\n" + texts["MIT"]), (["line"], "Some text.\nUse it  under the X Licence!\nMore text."), (None, "Use it")]
+    rows += [(["line", "par"], "Intro.\n\nDo what\nyou like.\n\nUse it under the X license"), (None, None)]
+    known = licenses.common_licenses(spark).union(spark.createDataFrame([("line", "Use it under the X license."), ("par", "Do what you like."), ("none", "")], "a string, b string"))
+    found = licenses.match_licenses(spark.createDataFrame(rows, "want array<string>, text string"), known).collect()
+    assert len(found) == len(rows) and [r.license_ids for r in found] == [r.want for r in found]
+    nothing = licenses.match_licenses(spark.createDataFrame(rows, "want array<string>, text string"), known.where("license_id = 'x'"))
+    assert nothing.where("license_ids is null").count() == len(rows)
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: date(2025, 1, d)
     entries = [("Bad.example", "spam", day(5), True), ("bad.example", "spam", day(7), True), ("bad.example", "spam", day(10), False), ("bad.example", "spam", day(20), True)]
