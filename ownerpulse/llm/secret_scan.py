@@ -28,12 +28,11 @@ _ASSIGN_NAMES = (b"passw", b"secret", b"token", b"api")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(rb"[0-9a-f]{32,}")
 _RANDOM = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
-#: Public by nature: digests in hexadecimal, UUIDs, plain numbers, and names joined from words.
+#: Public by nature: digests in hexadecimal, UUIDs and plain numbers.
 _KNOWN = re.compile(
     rb"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})"
     rb"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     rb"|[0-9+/_=-]+"
-    rb"|(?:[A-Za-z]?[a-z]*|[A-Z]*)[0-9]*(?:[/_=+-]++(?:[A-Za-z]?[a-z]*|[A-Z]*)[0-9]*)*"
 )
 
 _RUN = 16  # no span but an assignment is shorter

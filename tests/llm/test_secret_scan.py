@@ -48,3 +48,10 @@ def test_pattern_spans_equal_a_plain_search():
     data = text.encode()
     found = secret_scan.find_spans(data, secret_scan._vocabulary(bpe.read_ranks()), 1.9)
     assert {s for s in secret_scan.in_code_points(data, found) if s[0] != "random"} == want
+
+
+def test_random_letters_of_one_case_are_found(spark):
+    keys = ["qzxvkwpjtrgbmhcnfydlqxzv", "XKQZVJWPGTRBMHDNCFYLQZXV", "zqkxvjwpgtrb_mhdncfylqzx77"]
+    names = ["internationalization", "some_long_identifier_name", "MAXIMUM_NUMBER_OF_CONNECTIONS", "path/to/the/document2"]
+    found = [[(s.kind, s.start) for s in r.secrets] for r in _scan(spark, *(f"see {x} here" for x in keys + names))]
+    assert found == [[("random", 4)]] * len(keys) + [[]] * len(names)
