@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerpulse.llm import bpe, language, mixing, secret_scan
@@ -31,11 +31,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates, and one row of it."""
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1").select(docs.columns)
+    """Keep one row of each group of near duplicates, that of the smallest id.
+
+    Rows are told apart by a stored number, as ids may be missing or repeated.
+    """
+    path = output_path(spark, f"corpus/{uuid.uuid4().hex}/numbered")
+    write_parquet(docs.withColumn("_row", F.monotonically_increasing_id()), path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates(numbered, key="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +56,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target weights: a document appears as often as the mix takes it."""
-    times = mixing.mix(docs).groupBy("doc_id").agg(F.max("times").cast("int").alias("_times")).where("_times > 0")
-    return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    """Bring sources to their target weights: a document appears as often as the mix takes it.
+
+    A row is known by a hash of its id, source and text, so missing or repeated ids lose none.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    times = mixing.mix(keyed, key="_row").groupBy("_row").agg(F.max("times").cast("int").alias("_times")).where("_times > 0")
+    return keyed.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

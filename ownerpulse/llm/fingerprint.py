@@ -68,7 +68,8 @@ def with_following(documents: DataFrame, key: str = "doc_id", text_col: str = "t
     The next document is the one with the next greater key, after the last the
     first.  ``next_start`` has half as many characters as the document at most.
     Of rows that repeat a key, the one with the smallest text hash stands for
-    the key as a next document.  Null texts count as empty.
+    the key as a next document.  Rows without a key share one, which comes first.
+    Null texts count as empty.
 
     Texts are dealt out by key once, for both their roles; only the start and the
     fingerprint of a next document move on to the document before it.
@@ -77,11 +78,11 @@ def with_following(documents: DataFrame, key: str = "doc_id", text_col: str = "t
     content = F.xxhash64("text")
     placed = global_positions(docs.groupBy("_key").agg(F.max(F.length("text")).alias("_chars"), F.min(content).alias("_content")), ["_key"])
     before = placed.select(F.col("_key").alias("_to"), (F.col("_chars") / 2).cast("int").alias("_half"), (F.col("position") % F.lit(placed.count()) + 1).alias("position"))
-    pairs = placed.join(before, "position").select("_key", "_content", "_to", "_half")
-    following = add_fingerprint(docs.join(pairs, "_key").where(content.bitwiseXOR(F.col("_content")) == 0), "text", "_print")
+    pairs = placed.join(before, "position").select(F.col("_key").alias("_of"), "_content", "_to", "_half")
+    following = add_fingerprint(docs.join(pairs, F.col("_key").eqNullSafe(F.col("_of"))).where(content.bitwiseXOR(F.col("_content")) == 0), "text", "_print")
     moved = (
-        following.select(F.col("_to").alias("_key"), F.left("text", F.col("_half")).alias("_start"), "_print")
-        .groupBy("_key")
+        following.select("_to", F.left("text", F.col("_half")).alias("_start"), "_print")
+        .groupBy("_to")
         .agg(F.first("_start").alias("next_start"), F.first("_print").alias("next_fingerprint"))
     )
-    return docs.join(moved, "_key").withColumnRenamed("_key", key)
+    return docs.join(moved, F.col("_key").eqNullSafe(F.col("_to"))).drop("_to").withColumnRenamed("_key", key)

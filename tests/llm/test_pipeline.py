@@ -23,6 +23,17 @@ def test_stages_keep_columns_and_act(spark):
     assert "hunter2" not in "".join(kept.values())
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[2])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    want = sorted([("None", texts[0]), ("None", texts[1]), ("7", texts[2]), ("7", texts[3])])
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == want
+    mixed = corpus_pipeline.mixed_sources(spark, kept, "")
+    assert {(str(r.doc_id), r.text) for r in mixed.collect()} == set(want)
+
+
 def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, _docs(spark, ["a"]).where("doc_id > 5"), "").count() == 0

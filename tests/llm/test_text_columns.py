@@ -28,6 +28,13 @@ def test_next_documents_follow_the_key_around(spark):
     assert fingerprint.with_following(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_documents_without_a_key_stay(spark):
+    rows = [(None, "ab"), (None, "cdef"), (1, "xyz")]
+    found = fingerprint.with_following(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.next_start) for r in found if r.doc_id is None) == [("ab", "xy"), ("cdef", "xy")]
+    assert [r.next_start in ("a", "c") for r in found if r.doc_id == 1] == [True]
+
+
 def test_licences_match_in_any_spelling(spark):
     known = spark.createDataFrame([("a", "Use this Licence, as-is."), ("b", "use this license as is"), ("c", "Other terms"), ("d", None)], "license_id string, license_text string")
     texts = ["Copyright (c) 2020 Somebody\n\nUSE this license\n  (as is)!", "use this license as is, please", "© X\nother   TERMS", None, "", "Copyright 2020 A"]
