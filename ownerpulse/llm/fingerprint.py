@@ -1,13 +1,14 @@
 """Fingerprints of documents as Merkle trees.
 
 A text is cut, without losing a character, into paragraphs (lines) and those
-into sentences.  Paragraphs form sections that end where a paragraph's own
-digest says so, so an inserted paragraph changes one section and not all after
-it.  The root hashes the sections, which hash their paragraphs, which hash
-their sentences: equal roots mean equal texts, and branches that differ show
-where two versions part.
-
-A fingerprint reads ``root=section[paragraph.sentence.sentence ...] section[...]``
+into sentences.  Long sentences, and texts without sentence ends, are cut into
+pieces where their bytes say so, in any script.  Paragraphs form sections that end
+where a paragraph's own digest says so, so an inserted paragraph changes one
+section and not all after it.  The root hashes the sections, which hash their
+paragraphs, which hash their pieces: equal roots mean equal texts, and branches
+that differ show where two versions part.
+
+A fingerprint reads ``root=section[paragraph.piece.piece ...] section[...]``
 with 64 hexadecimal digits for the root and twelve for every other node.
 """
 
@@ -21,18 +22,25 @@ from ownerpulse.functions.ranking import global_positions
 _DIGITS = 12
 _SECTION_ENDS = ["0", "1", "2", "3"]  # last digits of a paragraph's digest that end a section: one in four
 
+#: A piece of a sentence in hexadecimal digits: 26 bytes or more up to two bytes with certain last digits, 200 at most.
+_PIECE = r"(?:..){24,198}?.[0-3].[7-9]|(?:..){1,200}|^$"
+
 
 def _node(x: Column) -> Column:
     return F.substring(F.md5(x.cast("binary")), 1, _DIGITS)
 
 
+def _pieces(sentence: Column) -> Column:
+    return F.regexp_extract_all(F.hex(sentence.cast("binary")), F.lit(_PIECE), F.lit(0))
+
+
 def add_fingerprint(df: DataFrame, text_col: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of a text; null counts as empty.
 
     Each level is a column of its own, so that it is computed once.
     """
     paragraphs = F.split(F.coalesce(text_col, F.lit("")), r"(?<=\n)")
-    sentences = F.transform(paragraphs, lambda p: F.array_join(F.transform(F.split(p, r"(?<=[.!?]\s)"), _node), "."))
+    sentences = F.transform(paragraphs, lambda p: F.array_join(F.transform(F.flatten(F.transform(F.split(p, r"(?<=[.!?]\s)"), _pieces)), _node), "."))
     named = F.transform(F.col("_sentences"), lambda s: F.concat_ws(".", _node(s), s))
     ended = F.transform(F.col("_paragraphs"), lambda p: F.concat(p, F.when(F.substring(p, _DIGITS, 1).isin(_SECTION_ENDS), "|").otherwise(" ")))
     sections = F.transform(F.split(F.rtrim(F.array_join(ended, ""), F.lit("| ")), r"\|"), lambda s: F.concat(_node(s), F.lit("["), s, F.lit("]")))
@@ -47,16 +55,16 @@ def add_fingerprint(df: DataFrame, text_col: str = "text", name: str = "fingerpr
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of sentences that two fingerprints have in common, 0 to 1; 1 for equal roots.
+    """Share of pieces that two fingerprints have in common, 0 to 1; 1 for equal roots.
 
-    Common sentences over the sentences of the longer one, each counted once.
+    Common pieces over the pieces of the longer one, each counted once.
     """
 
-    def sentences(fingerprint: Column) -> Column:
+    def pieces(fingerprint: Column) -> Column:
         return F.array_distinct(F.regexp_extract_all(fingerprint, F.lit(r"\.([0-9a-f]+)"), 1))
 
     sizes = F.transform(
-        F.array(F.struct(sentences(a).alias("x"), sentences(b).alias("y"))),
+        F.array(F.struct(pieces(a).alias("x"), pieces(b).alias("y"))),
         lambda s: F.size(F.array_intersect(s["x"], s["y"])) / F.greatest(F.size(s["x"]), F.size(s["y"])),
     )
     return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), 1.0).otherwise(sizes[0]).cast("double")

@@ -1,5 +1,6 @@
 """Fingerprints, licence digests and URL lists, which are all column expressions."""
 
+import hashlib
 import textwrap
 from datetime import date
 from pathlib import Path
@@ -20,6 +21,17 @@ def test_fingerprints_tell_equal_and_edited_texts(spark):
     assert near[1] == 1 and 0.9 < near[3] < 1 and near[4] == 0
 
 
+def test_half_of_a_text_without_sentence_ends_is_recognised(spark):
+    words = lambda seed: " ".join(hashlib.md5(f"{seed}{i}".encode()).hexdigest()[: 3 + i % 7] for i in range(200))
+    chinese = lambda seed: "".join(chr(0x4E00 + int(hashlib.md5(f"{seed}{i}".encode()).hexdigest(), 16) % 5000) for i in range(600))
+    rows = [(f(1) + f(2), f(1) + f(3), f(2) + f(1), f(4)) for f in (words, chinese)]
+    table = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    for name in "abcd":
+        table = fingerprint.add_fingerprint(table, name, f"_{name}")
+    near = table.select(*(fingerprint.likeness(F.col("_a"), F.col(f"_{x}")).alias(x) for x in "bcd")).collect()
+    assert all(0.4 < r.b < 0.6 and r.c > 0.8 and r.d == 0 for r in near)
+
+
 def test_next_documents_follow_the_key_around(spark):
     rows = [(30, "abcdef"), (10, "0123456789"), (20, None), (40, "x"), (40, "x")]
     found = fingerprint.with_following(spark.createDataFrame(rows, "doc_id long, text string"))
