@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerpulse.llm import bpe, fingerprint, language, mixing, near_duplicates, neighbours, secret_scan, wrappers
+from ownerpulse.llm import bpe, fingerprint, language, mixing, near_duplicates, neighbours, secret_scan, simhash, wrappers
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,6 +85,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), width=3, percent=90)
 
 
+def near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits at most."""
+    return simhash.near_fingerprints(_table(spark, tables_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = wrappers.extract(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
