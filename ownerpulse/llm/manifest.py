@@ -76,28 +76,34 @@ def places(rows: DataFrame, group: list[str], ids: list[str]) -> DataFrame:
     return single.union(within.withColumn("place", F.col("place") + F.col(start)).select(single.columns))
 
 
-def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _levels(nodes: DataFrame, sizes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Runs of every level, and the one node left of each tree with its ``_depth``.
 
-    ``nodes``: ``_tree``, ``place``, ``_nodes`` (in the tree), ``_digest``, ``_data``.
+    ``nodes``: ``_tree``, ``place``, ``_digest``, ``_data``; ``sizes``: ``_tree`` and its number of ``_nodes``.
+    Sizes are joined to the first runs, of which a large tree has far fewer than nodes.
     """
+    slot = F.struct(F.col("place").bitwiseAND(F.lit((1 << _RUN_BITS) - 1)).alias("slot"), F.col("_digest").alias("digest"), F.col("_data").alias("data"))
+
+    def runs(level: DataFrame, *carried: str) -> DataFrame:
+        grouped = level.groupBy("_tree", F.shiftright("place", _RUN_BITS).alias("place"), *carried).agg(F.collect_list(slot).alias("_slots"))
+        return grouped.withColumn("_slots", F.array_sort("_slots", lambda a, b: (a["slot"] - b["slot"]).cast("int")))
+
+    first = stable_copy(runs(nodes).join(sizes, "_tree"))
+    lone = first.where("_nodes = 1")
+    tops = lone.select("_tree", "place", F.col("_slots")[0]["digest"].alias("_digest"), F.col("_slots")[0]["data"].alias("_data"), F.lit(0).alias("_depth"))
     levels = []
-    tops = nodes.where("_nodes = 1").withColumn("_depth", F.lit(0))
-    most = nodes.agg(F.max("_nodes")).first()[0] or 0
-    while most > 1:
-        slot = F.struct(F.col("place").bitwiseAND(F.lit((1 << _RUN_BITS) - 1)).alias("slot"), F.col("_digest").alias("digest"), F.col("_data").alias("data"))
-        runs = nodes.where("_nodes > 1").groupBy("_tree", F.shiftright("place", _RUN_BITS).alias("place"), "_nodes").agg(F.collect_list(slot).alias("_slots"))
-        runs = stable_copy(runs.withColumn("_slots", F.array_sort("_slots", lambda a, b: (a["slot"] - b["slot"]).cast("int"))))
-        levels.append(runs)
-        nodes = runs.select(
+    left = sizes.agg(F.max("_nodes")).first()[0] or 0
+    while left > 1:
+        levels.append(first.where("_nodes > 1") if not levels else stable_copy(runs(above.where("_nodes > 1"), "_nodes")))
+        above = levels[-1].select(
             "_tree",
             "place",
             F.ceil(F.col("_nodes") / (1 << _RUN_BITS)).alias("_nodes"),
             digest(F.array_join("_slots.digest", "")).alias("_digest"),
             F.lit(None).cast(nodes.schema["_data"].dataType).alias("_data"),
         )
-        tops = tops.unionByName(nodes.where("_nodes = 1").withColumn("_depth", F.lit(len(levels))))
-        most = -(-most >> _RUN_BITS)
+        tops = tops.union(above.where("_nodes = 1").select("_tree", "place", "_digest", "_data", F.lit(len(levels))))
+        left = -(-left >> _RUN_BITS)
     return levels, tops
 
 
@@ -145,14 +151,12 @@ def manifest(rows: DataFrame, fields: list[str], key: str = "doc_id", group_col:
         )
     ).withColumn("_order", F.conv(F.substring("_digest", 1, 15), 16, 10).cast("bigint"))
     sizes = leaves.groupBy("_tree").agg(F.count("*").alias("_nodes"), F.first("_group").alias("_group"))
-    nodes = places(leaves.drop("_group"), ["_tree"], ["_id", "_order", "_row"]).join(sizes.select("_tree", "_nodes"), "_tree")
-    levels, subroots = _levels(nodes.select("_tree", "place", "_nodes", "_digest", "_data"))
+    levels, subroots = _levels(places(leaves.drop("_group"), ["_tree"], ["_id", "_order", "_row"]), sizes.select("_tree", "_nodes"))
 
     ordered = global_positions(subroots.join(sizes.select("_tree", "_group"), "_tree"), [F.col("_group").asc_nulls_first()], position_col="_at")
     trees = stable_copy(ordered.select("_tree", "_depth", "_digest", "_data", (F.col("_at") - 1).alias("place")))
-    above, root = _levels(
-        trees.select(F.lit("").alias("_tree"), "place", F.lit(trees.count()).alias("_nodes"), "_digest", F.col("_tree").alias("_data"))
-    )
+    subtrees = trees.select(F.lit("").alias("_tree"), "place", "_digest", F.col("_tree").alias("_data"))
+    above, root = _levels(subtrees, subtrees.groupBy("_tree").agg(F.count("*").alias("_nodes")))
     no_proof = F.array().cast("array<struct<before:string,after:string>>")
     proved = _with_proofs(above, root.withColumns({"_proof": no_proof, "_kept": F.col("_digest")}))
     tops = proved.select(F.col("_data").alias("_tree"), "_proof", F.struct(F.col("_digest").alias("subroot"), F.col("_kept").alias("root")).alias("_kept"))
