@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownerpulse.functions.ranking import global_positions
+from ownerpulse.functions.order_statistics import at_ranks
 from ownerpulse.operators.features import CATEGORICAL, NUMERIC, numeric_long
 
 BASELINE_BEFORE = "2025-12-01"
@@ -14,11 +14,9 @@ _SMALLEST_SHARE = 0.0001
 
 def decile_edges(features: DataFrame) -> dict[str, list[float]]:
     """Distinct values of each numeric feature that close a tenth of its non-null values, at most nine."""
-    values = numeric_long(features)
-    sizes = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
     tenths = F.transform(F.sequence(F.lit(1), F.lit(9)), lambda k: F.floor((k * F.col("n") + 9) / 10))
-    at_edges = global_positions(values, ["value", "owner_id"], groups=["feature"]).join(sizes, "feature").where(F.array_contains(tenths, F.col("position")))
-    return {r.feature: sorted(r.edges) for r in at_edges.groupBy("feature").agg(F.collect_set("value").alias("edges")).collect()}
+    found = at_ranks(numeric_long(features).select(F.col("feature").alias("name"), "value"), [k / 10 for k in range(1, 10)], tenths)
+    return {r.name: sorted(r.edges) for r in found.groupBy("name").agg(F.collect_set("value").alias("edges")).collect()}
 
 
 def model_feature_drift(features: DataFrame, owners: DataFrame, baseline_before: str = BASELINE_BEFORE) -> DataFrame:
@@ -26,7 +24,7 @@ def model_feature_drift(features: DataFrame, owners: DataFrame, baseline_before:
 
     Numeric features are binned at the baseline's tenths; nulls form a bin of
     their own.  The index is null when either group has no owner.  ``features``
-    is read twice; callers should persist it.
+    is read several times; callers should persist it.
     """
     early = owners.select("owner_id", (F.col("register_date") < F.lit(baseline_before).cast("date")).alias("baseline"))
     rows = features.join(early, "owner_id")

@@ -1,18 +1,21 @@
 """Owner modelling table: touch features, conversion label, imputation, encoding, split, scaling.
 
-All steps are per-owner DataFrame operations.  Only small fitted figures
-(medians, category levels, feature means and deviations) reach the driver.
+Only small fitted figures (medians, category levels, cut-offs of the split, feature means
+and deviations) reach the driver; everything that follows from them is an
+expression over an owner's own row, so encoding and splitting need no join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ownerpulse.functions.columns import count_where, stable_unit
-from ownerpulse.functions.ranking import global_positions
+from ownerpulse.functions.order_statistics import at_ranks
 from ownerpulse.operators.experiments import DEFAULT_EXPERIMENT, experiment_owners
 
 LABEL = "converted_next_30d"
@@ -40,6 +43,8 @@ OWNER_PROFILE = [
 TOUCH_COUNTS = ["touchpoints_14d", "delivered_calls", "dealer_lead_touches", "high_pressure_contacts"]
 NUMERIC = ["has_advanced_driver_assist", *OWNER_PROFILE, *TOUCH_COUNTS]
 UNKNOWN = "unknown"
+IS_TEST = "is_test"
+MOST_LEVELS = 5_000  # levels of all categorical columns together; each becomes a column
 
 
 def touch_features(touches: DataFrame) -> DataFrame:
@@ -130,89 +135,110 @@ def numeric_long(features: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def exact_medians(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(feature, non_null, median): exact median of each column's non-null values.
-
-    The two middle values are located by global position within each feature,
-    so no task holds a whole column and no value map is built.
-    """
-    values = numeric_long(features, columns)
-    pos = global_positions(values, ["value", "owner_id"], groups=["feature"])
-    n = values.groupBy("feature").agg(F.count(F.lit(1)).alias("non_null"))
-    mids = pos.join(F.broadcast(n), "feature").where(
-        (F.col("position") == F.floor((F.col("non_null") + 1) / 2))
-        | (F.col("position") == F.floor(F.col("non_null") / 2) + 1)
-    )
-    return mids.groupBy("feature", "non_null").agg(F.avg("value").alias("median"))
+    """(feature, non_null, median): exact median of each column's non-null values."""
+    middle = F.array(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)
+    cells = numeric_long(features, columns).select(F.col("feature").alias("name"), "value")
+    found = at_ranks(cells, [0.5], middle)
+    return found.groupBy(F.col("name").alias("feature"), F.col("n").alias("non_null")).agg(F.avg("value").alias("median"))
 
 
 def fitted_medians(features: DataFrame, columns: list[str] | None = None) -> dict[str, float]:
     return {r.feature: r.median for r in exact_medians(features, columns).collect()}
 
 
+def imputed_columns(medians: dict[str, float]) -> dict[str, Column]:
+    """Each categorical and numeric column without nulls: 'unknown' or the median stands in."""
+    filled = {c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in CATEGORICAL}
+    return filled | {c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in NUMERIC}
+
+
 def impute_features(features: DataFrame, medians: dict[str, float] | None = None) -> DataFrame:
     """Numeric nulls become the column median (as doubles); categorical nulls become 'unknown'.
 
     A column with no values at all stays null.
     """
     medians = fitted_medians(features) if medians is None else medians
-    num = [
-        F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")).alias(c) for c in NUMERIC
-    ]
-    cat = [F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in CATEGORICAL]
-    return features.select("owner_id", LABEL, *cat, *num)
+    return features.select("owner_id", LABEL, *[value.alias(c) for c, value in imputed_columns(medians).items()])
+
 
+def category_levels(features: DataFrame) -> dict[str, list[str]]:
+    """Observed levels of each categorical column, sorted; a null counts as 'unknown'.
 
-def category_levels(imputed: DataFrame) -> dict[str, list[str]]:
-    """Observed levels of each categorical column, sorted (a small, bounded set)."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in CATEGORICAL])
-    rows = imputed.select(F.inline(cells)).distinct().collect()
+    Each level becomes a column of the model, so more than ``MOST_LEVELS`` are refused.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(UNKNOWN)).alias("level")) for c in CATEGORICAL])
+    rows = features.select(F.inline(cells)).distinct().limit(MOST_LEVELS + 1).collect()
+    if len(rows) > MOST_LEVELS:
+        raise ValueError(f"more than {MOST_LEVELS} category levels: group rare ones first")
     levels: dict[str, list[str]] = {c: [] for c in CATEGORICAL}
     for r in rows:
         levels[r.column].append(r.level)
     return {c: sorted(v) for c, v in levels.items()}
 
 
-def encoded_columns(levels: dict[str, list[str]]) -> list[tuple[str, F.Column]]:
-    """(feature name, expression) for every numeric column and level indicator."""
-    out = [(c, F.col(c).cast("double")) for c in NUMERIC]
-    for c in CATEGORICAL:
-        for level in levels[c]:
-            out.append((f"{c}={level}", (F.col(c) == F.lit(level)).cast("double")))
-    return out
+def encoded_columns(features: DataFrame, medians: dict[str, float] | None = None) -> dict[str, Column]:
+    """Every numeric column and an indicator per observed level, none dropped, as expressions over ``features``."""
+    filled = imputed_columns(fitted_medians(features) if medians is None else medians)
+    levels = category_levels(features)
+    indicators = {f"{c}={level}": (filled[c] == F.lit(level)).cast("double") for c in CATEGORICAL for level in levels[c]}
+    return {c: filled[c] for c in NUMERIC} | indicators
 
 
-def one_hot_features(imputed: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """(owner_id, feature, value): numeric values and one indicator per observed level, none dropped."""
-    levels = levels or category_levels(imputed)
-    cells = F.array(
-        *[F.struct(F.lit(name).alias("feature"), expr.alias("value")) for name, expr in encoded_columns(levels)]
-    )
-    return imputed.select("owner_id", F.inline(cells))
+def standardized_columns(features: DataFrame, in_training: Column) -> dict[str, Column]:
+    """Every encoded column less its mean, over its population deviation, both taken where ``in_training`` holds.
 
+    A zero deviation becomes 1.
+    """
+    columns = encoded_columns(features)
+    means, variances, rows = [0.0] * len(columns), [0.0] * len(columns), 0
+    training = features.where(in_training)
+    if not training.isEmpty():
+        figures = Summarizer.metrics("mean", "variance", "count").summary(encoded_vector(columns))
+        means, variances, rows = training.select(figures.alias("f")).select("f.mean", "f.variance", "f.count").first()
+    deviations = [math.sqrt(v * (rows - 1) / rows) if v else 1.0 for v in variances]
+    return {name: (value - F.lit(float(m))) / F.lit(s) for (name, value), m, s in zip(columns.items(), means, deviations)}
 
-def stratified_split(features: DataFrame, test_fraction_tenths: int = 3, salt: str = "stratified_split") -> DataFrame:
-    """Within each label class of n rows, the round-half-up(0.3 n) rows with the smallest u are test.
 
-    u is a stable hash of the owner id, so the split does not depend on partitioning.
-    """
-    rows = features.select("owner_id", LABEL, stable_unit(salt, "owner_id").alias("u"))
-    pos = global_positions(rows, ["u", "owner_id"], groups=[LABEL])
-    sizes = rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("class_rows"))
-    cut = F.floor((F.col("class_rows") * test_fraction_tenths + 5) / 10)
-    return pos.join(F.broadcast(sizes), LABEL).select(
-        "owner_id", LABEL, (F.col("position") <= cut).cast("int").alias("is_test")
-    )
+def encoded_vector(columns: dict[str, Column]) -> Column:
+    """The columns as one vector; a column without any value counts as 0."""
+    return array_to_vector(F.array(*[F.coalesce(value, F.lit(0.0)) for value in columns.values()]))
+
 
+def cells_of(features: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """(owner_id, feature, value): one row per owner and column."""
+    return features.select("owner_id", F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in columns.items()])))
 
-def standardize_features(one_hot: DataFrame, split: DataFrame) -> DataFrame:
-    """(x - train mean) / train population deviation, per feature; a zero deviation becomes 1."""
-    train = one_hot.join(split.where(F.col("is_test") == 0).select("owner_id"), "owner_id")
-    stats = train.groupBy("feature").agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("s"))
-    j = one_hot.join(stats, "feature", "left")
-    m = F.coalesce(F.col("m"), F.lit(0.0))
-    s = F.when(F.col("s").isNull() | (F.col("s") == 0), F.lit(1.0)).otherwise(F.col("s"))
-    return j.select("owner_id", "feature", ((F.col("value") - m) / s).alias("value"))
 
+def one_hot_features(features: DataFrame) -> DataFrame:
+    """(owner_id, feature, value): numeric values and one indicator per observed level."""
+    return cells_of(features, encoded_columns(features))
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+
+def with_split(features: DataFrame, test_fraction_tenths: int = 3, salt: str = "stratified_split") -> DataFrame:
+    """Add ``is_test``: in each label class of n rows, 1 for the round-half-up(0.3 n) rows with the smallest u.
+
+    u is a stable hash of the owner id (ties go by owner id), so the split does not depend
+    on partitioning.  The cut-off of each class is found first; a row then
+    tells by itself on which side it lies.
+    """
+    u = stable_unit(salt, "owner_id")
+    wanted = F.floor((F.col("n") * test_fraction_tenths + 5) / 10)
+    cuts = at_ranks(features.select(F.col(LABEL).alias("name"), u.alias("value")), [test_fraction_tenths / 10], F.array(wanted))
+    tied = features.select(F.col(LABEL).alias("name"), "owner_id", u.alias("value")).join(F.broadcast(cuts), ["name", "value"])
+    place = F.row_number().over(Window.partitionBy("name").orderBy("owner_id"))
+    last = tied.withColumn("_place", place).where(F.col("_place") == F.col("rank") - F.col("before"))
+    is_test = F.lit(False)
+    for c in last.collect():
+        before = (u < c.value) | ((u == c.value) & (F.col("owner_id") <= c.owner_id))
+        is_test = is_test | ((F.col(LABEL) == c.name) & before)
+    return features.withColumn(IS_TEST, is_test.cast("int"))
+
+
+def stratified_split(features: DataFrame) -> DataFrame:
+    """(owner_id, label, is_test) of every row."""
+    return with_split(features).select("owner_id", LABEL, IS_TEST)
+
+
+def standardize_features(split: DataFrame) -> DataFrame:
+    """(owner_id, feature, value) of all encoded features, standardised by the training rows of ``split`` (see ``with_split``)."""
+    return cells_of(split, standardized_columns(split, F.col(IS_TEST) == 0))

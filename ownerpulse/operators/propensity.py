@@ -4,26 +4,21 @@ The fit is MLlib's LogisticRegression on pre-standardised features.  With
 class weights n / (2 n_class) the weights sum to n, so ``regParam = 1 / n``
 gives the objective 0.5 |w|^2 + C * sum(weight * logloss) with C = 1 (the
 intercept is not penalised).  Only fitted figures reach the driver.
+
+Encoded features are expressions over an owner's row, and rows for training are
+marked, not set apart: fitting and scoring read one table and join nothing.
 """
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerpulse.operators import evaluation
-from ownerpulse.operators.features import (
-    LABEL,
-    category_levels,
-    encoded_columns,
-    fitted_medians,
-    impute_features,
-)
+from ownerpulse.operators.features import IS_TEST, LABEL, NUMERIC, category_levels, encoded_vector, standardized_columns
 
 MODEL_NAME = "owner_purchase_propensity_logistic_regression"
 SCORE = "predicted_conversion_score"
@@ -36,109 +31,64 @@ SMART_DRIVE = "K107"
 BENEFIT_BUNDLE = "K108"
 
 
-class EncodedFeatures:
-    """Imputed, one-hot encoded and standardised features, with the fitted figures."""
-
-    def __init__(self, features: DataFrame, fit_rows: DataFrame | None = None):
-        fit_rows = features if fit_rows is None else fit_rows
-        self.medians = fitted_medians(features)
-        imputed = impute_features(features, self.medians)
-        self.levels = category_levels(imputed)
-        self.columns = encoded_columns(self.levels)
-        wide = imputed.select(
-            "owner_id", LABEL, *[expr.alias(f"x{i}") for i, (_, expr) in enumerate(self.columns)]
-        )
-        self.names = [name for name, _ in self.columns]
-        train_ids = fit_rows.select("owner_id")
-        train = wide.join(train_ids, "owner_id")
-        aggs = []
-        for i in range(len(self.columns)):
-            aggs += [F.avg(f"x{i}").alias(f"m{i}"), F.stddev_pop(f"x{i}").alias(f"s{i}")]
-        stats = train.agg(*aggs).collect()[0]
-        self.means = [stats[f"m{i}"] if stats[f"m{i}"] is not None else 0.0 for i in range(len(self.columns))]
-        self.devs = [
-            stats[f"s{i}"] if stats[f"s{i}"] not in (None, 0.0) else 1.0 for i in range(len(self.columns))
-        ]
-        scaled = [
-            ((F.col(f"x{i}") - F.lit(self.means[i])) / F.lit(self.devs[i])).alias(f"z{i}")
-            for i in range(len(self.columns))
-        ]
-        self.table = wide.select("owner_id", LABEL, *scaled)
-
-    def vectors(self) -> DataFrame:
-        assembler = VectorAssembler(
-            inputCols=[f"z{i}" for i in range(len(self.columns))], outputCol="features", handleInvalid="keep"
-        )
-        return assembler.transform(self.table).select("owner_id", LABEL, "features")
-
-
-def fit_and_score(encoded: EncodedFeatures, train_ids: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Fit on ``train_ids`` rows and return (owner_id, label, score) for every row.
-
-    The training vectors are persisted once for the iterative fit.
+def scored(features: DataFrame, in_training: Column | None = None, max_iter: int = 1000) -> DataFrame:
+    """``features`` with the score of a model fitted where ``in_training`` holds (everywhere by default).
+
+    ``features`` is read several times; callers should persist it.
     """
-    vectors = encoded.vectors()
-    train = vectors.join(train_ids.select("owner_id"), "owner_id")
-    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    in_training = F.lit(True) if in_training is None else in_training
+    columns = standardized_columns(features, in_training)
+    encoded = features.withColumn("_encoded", encoded_vector(columns))
+    training = encoded.where(in_training)
+    counts = {r[LABEL]: r["count"] for r in training.groupBy(LABEL).count().collect()}
     n = sum(counts.values())
     weight = F.lit(0.0)
     for cls, n_cls in counts.items():
         weight = F.when(F.col(LABEL) == cls, F.lit(n / (2.0 * n_cls))).otherwise(weight)
-    train = train.withColumn("w", weight).withColumn("y", F.col(LABEL).cast("double")).select("features", "y", "w")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lr = LogisticRegression(
-            featuresCol="features",
-            labelCol="y",
-            weightCol="w",
-            regParam=1.0 / max(n, 1),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=1e-9,
-        )
-        model = lr.fit(train)
-    finally:
-        train.unpersist()
-    scored = model.transform(vectors)
-    return scored.select("owner_id", LABEL, vector_to_array("probability")[1].alias(SCORE))
-
-
-def propensity_scores(features: DataFrame, split: DataFrame) -> DataFrame:
-    """(owner_id, is_test, score): fitted on the training rows, scored on all rows."""
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    train_ids = split.where(F.col("is_test") == 0).select("owner_id")
-    encoded = EncodedFeatures(features, features.join(train_ids, "owner_id"))
-    scored = fit_and_score(encoded, train_ids)
-    return scored.join(split.select("owner_id", "is_test"), "owner_id").select("owner_id", "is_test", SCORE)
-
-
-def train_metrics(features: DataFrame, split: DataFrame) -> DataFrame:
+    model = LogisticRegression(
+        featuresCol="_encoded",
+        labelCol="_label",
+        weightCol="_weight",
+        probabilityCol="_probability",
+        rawPredictionCol="",
+        predictionCol="",
+        regParam=1.0 / max(n, 1),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=1e-9,
+    ).fit(training.select("_encoded", F.col(LABEL).cast("double").alias("_label"), weight.alias("_weight")))
+    return model.transform(encoded).select(*features.columns, vector_to_array("_probability")[1].alias(SCORE))
+
+
+def propensity_scores(split: DataFrame) -> DataFrame:
+    """(owner_id, is_test, score): fitted on the training rows of ``split``, for all rows."""
+    return scored(split, F.col(IS_TEST) == 0).select("owner_id", IS_TEST, SCORE)
+
+
+def train_metrics(split: DataFrame) -> DataFrame:
     """One row of model figures: sizes, target rate, and test AUC and decile lift.
 
-    ``features`` and ``split`` are read several times; callers should persist them.
+    ``split`` (features with ``is_test``) is read several times; callers should persist it.
     """
-    train_ids = split.where(F.col("is_test") == 0).select("owner_id")
-    encoded = EncodedFeatures(features, features.join(train_ids, "owner_id"))
-    scored = fit_and_score(encoded, train_ids).join(split.select("owner_id", "is_test"), "owner_id")
-    test = scored.where(F.col("is_test") == 1)
-    auc = evaluation.roc_auc(test, SCORE, LABEL, "owner_id").select("roc_auc")
-    lift = evaluation.decile_lift(test, SCORE, LABEL, "owner_id")
-    sizes = split.agg(
+    in_training = F.col(IS_TEST) == 0
+    test = scored(split, in_training).where(~in_training).select("owner_id", LABEL, SCORE).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        a = evaluation.roc_auc(test, SCORE, LABEL, "owner_id").first()
+        lf = evaluation.decile_lift(test, SCORE, LABEL, "owner_id").first()
+    finally:
+        test.unpersist()
+    s = split.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("is_test") == 0, 1)).alias("train_rows"),
-        F.count(F.when(F.col("is_test") == 1, 1)).alias("test_rows"),
+        F.count_if(in_training).alias("train_rows"),
+        F.count_if(~in_training).alias("test_rows"),
         F.avg(F.col(LABEL).cast("double")).alias("target_rate"),
-    )
-    a = auc.collect()[0]
-    lf = lift.collect()[0]
-    s = sizes.collect()[0]
-    spark = features.sparkSession
-    row = spark.createDataFrame(
+    ).first()
+    row = split.sparkSession.createDataFrame(
         [
             (
-                MODEL_NAME, s.rows, len(encoded.names), s.train_rows, s.test_rows, s.target_rate, a.roc_auc,
+                MODEL_NAME, s.rows, len(NUMERIC) + sum(map(len, category_levels(split).values())), s.train_rows, s.test_rows, s.target_rate, a.roc_auc,
                 lf.overall_test_conversion_rate, lf.top_decile_conversion_rate,
                 lf.bottom_decile_conversion_rate, lf.top_decile_lift,
             )
@@ -198,10 +148,8 @@ def routed(features: DataFrame) -> DataFrame:
 
     ``features`` is read several times; callers should persist it.
     """
-    encoded = EncodedFeatures(features)
-    scored = fit_and_score(encoded, features.select("owner_id"))
     return (
-        features.join(scored.select("owner_id", SCORE), "owner_id")
+        scored(features)
         .withColumn("recommended_product_id", recommend_product(features))
         .withColumn("recommended_channel", recommend_channel(F.col("recommended_product_id"), F.col(SCORE)))
         .withColumn("reason_code", reason_code())

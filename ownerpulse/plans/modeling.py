@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,33 +32,36 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _persisted_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The modelling table, persisted once because fitting reads it several times."""
-    return model_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def with_features(spark: SparkSession, tables_dir: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``use`` of the modelling table, which stays in memory while figures are fitted on it.
+
+    The result is lazy; what it reads of the table after that is computed anew.
+    """
+    table = model_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return use(table)
+    finally:
+        table.unpersist()
 
 
 def impute_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.impute_features(_persisted_features(spark, tables_dir))
+    return with_features(spark, tables_dir, features.impute_features)
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    imputed = impute_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return features.one_hot_features(imputed)
+    return with_features(spark, tables_dir, features.one_hot_features)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.stratified_split(model_features(spark, tables_dir))
+    return with_features(spark, tables_dir, features.stratified_split)
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mf = _persisted_features(spark, tables_dir)
-    one_hot = features.one_hot_features(features.impute_features(mf).persist(StorageLevel.MEMORY_AND_DISK))
-    return features.standardize_features(one_hot, features.stratified_split(mf))
+    return with_features(spark, tables_dir, lambda table: features.standardize_features(features.with_split(table)))
 
 
 def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mf = _persisted_features(spark, tables_dir)
-    return propensity.propensity_scores(mf, features.stratified_split(mf))
+    return with_features(spark, tables_dir, lambda table: propensity.propensity_scores(features.with_split(table)))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +106,9 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str, accuracy: int =
 
 def store_model_metrics(spark: SparkSession, mf: DataFrame) -> DataFrame:
     """Fit on the stratified 70% split of ``mf`` and write the metrics as one JSON object."""
-    split = features.stratified_split(mf).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        metrics = propensity.train_metrics(mf, split)
-        path = output_path(spark, "propensity_model_metrics")
-        write_json(metrics, path)
-    finally:
-        split.unpersist()
+    metrics = propensity.train_metrics(features.with_split(mf))
+    path = output_path(spark, "propensity_model_metrics")
+    write_json(metrics, path)
     return as_values(spark.read.schema(metrics.schema).json(path))
 
 
@@ -121,17 +122,9 @@ def store_audience(spark: SparkSession, mf: DataFrame, top_n: int = 500) -> Data
 
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the stratified 70% split, write the metrics as one JSON object, return them."""
-    mf = _persisted_features(spark, tables_dir)
-    try:
-        return store_model_metrics(spark, mf)
-    finally:
-        mf.unpersist()
+    return with_features(spark, tables_dir, lambda table: store_model_metrics(spark, table))
 
 
 def export_audience(spark: SparkSession, tables_dir: str, top_n: int = 500) -> DataFrame:
     """Refit on all owners, route them and write the top ``top_n`` as a headed CSV file."""
-    mf = _persisted_features(spark, tables_dir)
-    try:
-        return store_audience(spark, mf, top_n)
-    finally:
-        mf.unpersist()
+    return with_features(spark, tables_dir, lambda table: store_audience(spark, table, top_n))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerpulse.operators import activity, drift, experiments, outreach, propensity
 from ownerpulse.plans.experiments import experiment_user_metrics
-from ownerpulse.plans.modeling import model_features
+from ownerpulse.plans.modeling import with_features
 from ownerpulse.sources.tables import Tables
 
 
@@ -17,12 +16,9 @@ def contact_suppression_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outreach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = model_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        suppressed = contact_suppression_list(spark, tables_dir)
-        return outreach.outreach_plan(propensity.routed(features), suppressed, Tables(spark, tables_dir).offer_catalog)
-    finally:
-        features.unpersist()
+    suppressed = contact_suppression_list(spark, tables_dir)
+    catalog = Tables(spark, tables_dir).offer_catalog
+    return with_features(spark, tables_dir, lambda table: outreach.outreach_plan(propensity.routed(table), suppressed, catalog))
 
 
 def app_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,4 +40,5 @@ def holdout_incrementality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drift.model_feature_drift(model_features(spark, tables_dir), Tables(spark, tables_dir).owners)
+    owners = Tables(spark, tables_dir).owners
+    return with_features(spark, tables_dir, lambda table: drift.model_feature_drift(table, owners))

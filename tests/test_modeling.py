@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ownerpulse.functions import order_statistics
 from ownerpulse.operators import evaluation, features, propensity
 from ownerpulse.plans import modeling
 
@@ -30,24 +31,31 @@ def _newton_logistic(x: np.ndarray, y: np.ndarray, s: np.ndarray, iters: int = 5
 
 
 def test_scores_match_the_penalised_optimum(spark, sf01):
-    mf = modeling.model_features(spark, sf01)
-    split = features.stratified_split(mf)
-    train_ids = split.where(F.col("is_test") == 0).select("owner_id")
-    encoded = propensity.EncodedFeatures(mf, mf.join(train_ids, "owner_id"))
-    table = encoded.table.join(split.select("owner_id", "is_test"), "owner_id").orderBy("owner_id").toPandas()
-    z = table[[f"z{i}" for i in range(len(encoded.names))]].to_numpy()
-    y = table[features.LABEL].to_numpy().astype(float)
-    train = table["is_test"].to_numpy() == 0
+    table = modeling.standardize_features(spark, sf01).toPandas().pivot(index="owner_id", columns="feature", values="value").sort_index()
+    split = modeling.stratified_split(spark, sf01).toPandas().set_index("owner_id").sort_index()
+    z = table.to_numpy()
+    y = split[features.LABEL].to_numpy().astype(float)
+    train = split["is_test"].to_numpy() == 0
     n = train.sum()
     n1 = y[train].sum()
     s = np.where(y[train] == 1, n / (2 * n1), n / (2 * (n - n1)))
     w = _newton_logistic(z[train], y[train], s)
     expected = 1.0 / (1.0 + np.exp(-(np.hstack([z, np.ones((len(z), 1))]) @ w)))
-    got = propensity.fit_and_score(encoded, train_ids).orderBy("owner_id").toPandas()
-    assert list(got["owner_id"]) == list(table["owner_id"])
+    got = modeling.propensity_scores(spark, sf01).orderBy("owner_id").toPandas()
+    assert list(got["owner_id"]) == list(table.index) and list(got["is_test"]) == list(split["is_test"])
     assert np.max(np.abs(got[propensity.SCORE].to_numpy() - expected)) < 1e-4
 
 
+def test_encoding_and_scoring_join_nothing(spark, sf01, scratch_dir):
+    """Split, encoded and scored rows are narrow expressions over the modelling table."""
+    modeling.model_features(spark, sf01).write.parquet(f"{scratch_dir}/features")
+    stored = spark.read.parquet(f"{scratch_dir}/features")
+    split = features.with_split(stored)
+    for result in (features.standardize_features(split), propensity.propensity_scores(split), propensity.routed(stored)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_train_metrics_meet_floors(spark, sf01):
     row = modeling.train_propensity_model(spark, sf01).collect()[0]
     assert row.model_name == propensity.MODEL_NAME
@@ -93,6 +101,30 @@ def test_approx_medians_within_rank_tolerance(spark, sf01):
         assert lo - 0.01 * n <= target + 0.5 and hi + 0.01 * n >= target - 0.5
 
 
+@pytest.mark.parametrize("exact_below", [10_000, 100])
+def test_values_at_ranks_equal_sorting(spark, monkeypatch, exact_below):
+    monkeypatch.setattr(order_statistics, "_ACCURACY", exact_below)  # small, so that ranks are looked for in brackets
+    rng = np.random.default_rng(2)
+    columns = {"ties": rng.integers(0, 4, 5000), "spread": rng.normal(size=5000), "few": np.array([3.0, 1.0]), "one": np.array([7.0])}
+    cells = spark.createDataFrame([(c, float(x)) for c, v in columns.items() for x in v] + [("ties", None)], "name string, value double")
+    tenths = F.transform(F.sequence(F.lit(1), F.lit(9)), lambda k: F.floor((k * F.col("n") + 9) / 10))
+    found = {(r.name, r.rank): (r.n, r.value, r.before) for r in order_statistics.at_ranks(cells, [k / 10 for k in range(1, 10)], tenths).collect()}
+    for name, values in columns.items():
+        ordered, n = np.sort(values), len(values)
+        for rank in {(k * n + 9) // 10 for k in range(1, 10)}:
+            value = float(ordered[rank - 1])
+            assert found.pop((name, rank)) == (n, value, int((ordered < value).sum()))
+    assert not found
+
+
+def test_split_breaks_ties_of_the_hash_by_owner(spark, monkeypatch):
+    monkeypatch.setattr(features, "stable_unit", lambda salt, key: (F.col(key) % 3).cast("double"))
+    rows = spark.createDataFrame([(i, int(i > 40)) for i in range(60)], f"owner_id long, {features.LABEL} int")
+    found = {r.owner_id for r in features.stratified_split(rows).where("is_test = 1").collect()}
+    want = {o for label in (range(41), range(41, 60)) for o in sorted(label, key=lambda o: (o % 3, o))[: (3 * len(label) + 5) // 10]}
+    assert found == want
+
+
 def test_exact_median_even_count(spark):
     df = spark.createDataFrame(
         [(i, float(v)) for i, v in enumerate([1, 2, 3, 10])] + [(9, None)], "owner_id long, x double"
