@@ -126,15 +126,15 @@ def rule_propensity(profile: DataFrame) -> DataFrame:
 def order_economics(purchases: DataFrame, offer_catalog: DataFrame) -> DataFrame:
     """Expected revenue, cost and margin from the catalogue, and whether the stored figures agree.
 
-    Revenue is list price x (1 - discount) rounded half up to cents in decimal
-    arithmetic (the discount is taken at its written decimal value).
+    Revenue is list price x (1 - discount) in decimal arithmetic (the discount is taken
+    at its written decimal value), rounded half to even to cents as the shop does.
     """
     cat = offer_catalog.select("product_id", "list_price", F.col("unit_cost").alias("cat_cost"))
     j = purchases.select("purchase_id", "product_id", "discount_rate", "gross_revenue", "unit_cost", "gross_margin").join(
         cat, "product_id", "left"
     )
     discount = F.col("discount_rate").cast("string").cast(T.DecimalType(20, 10))
-    revenue = F.round(F.col("list_price") * (F.lit(Decimal(1)) - discount), 2).cast(T.DecimalType(18, 2))
+    revenue = F.bround(F.col("list_price") * (F.lit(Decimal(1)) - discount), 2).cast(T.DecimalType(18, 2))
     cost = F.col("cat_cost").cast(T.DecimalType(18, 2))
     margin = (revenue - cost).cast(T.DecimalType(18, 2))
     same = (revenue == F.col("gross_revenue")) & (cost == F.col("unit_cost")) & (margin == F.col("gross_margin"))

@@ -121,30 +121,36 @@ def dq_event_after_registration(app_events: DataFrame, owners: DataFrame) -> Dat
     )
 
 
-def _purchase_touch(purchases: DataFrame, touches: DataFrame) -> DataFrame:
-    t = (
-        touches.select(F.col("touch_id").alias("attributed_touch_id"), F.to_date("touch_ts").alias("touch_date"))
-        .dropDuplicates(["attributed_touch_id"])
-        .withColumn("found", F.lit(1))
-    )
-    return purchases.select("purchase_id", "attributed_touch_id", "purchase_ts").join(
-        t, "attributed_touch_id", "left"
+def purchase_touch_checks(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """Two checks: the attributed touch exists (a null one doesn't), and the purchase isn't dated before it.
+
+    Purchases are counted by touch and day before the join, so those without a
+    touch arrive as one row a day.
+    """
+    days = purchases.groupBy("attributed_touch_id", F.to_date("purchase_ts").alias("purchase_date")).agg(F.count(F.lit(1)).alias("n"))
+    known = touches.groupBy(F.col("touch_id").alias("attributed_touch_id")).agg(F.min(F.to_date("touch_ts")).alias("touch_date"), F.lit(True).alias("found"))
+    joined = days.join(known, "attributed_touch_id", "left")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    counts = joined.agg(
+        total(F.lit(True)).alias("checked_rows"),
+        total(F.col("found").isNull()).alias("orders_have_valid_touchpoint"),
+        total(F.col("purchase_date") < F.col("touch_date")).alias("order_time_after_touchpoint"),
     )
+    checks = [F.struct(F.lit(c).alias("check_name"), "checked_rows", F.col(c).alias("failed_rows")) for c in counts.columns[1:]]
+    return check_rows(counts.select(F.inline(F.array(*checks))))
 
 
 def dq_order_touchpoint(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Purchases whose attributed touch is null or cannot be found."""
-    j = _purchase_touch(purchases, touches)
-    return _one(
-        "orders_have_valid_touchpoint", j, F.count(F.lit(1)), count_where(F.col("found").isNull())
-    )
+    return purchase_touch_checks(purchases, touches).where("check_name = 'orders_have_valid_touchpoint'")
 
 
 def dq_order_sequence(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Purchases dated before the touch they are attributed to."""
-    j = _purchase_touch(purchases, touches)
-    before = F.col("found").isNotNull() & (F.to_date("purchase_ts") < F.col("touch_date"))
-    return _one("order_time_after_touchpoint", j, F.count(F.lit(1)), count_where(before))
+    return purchase_touch_checks(purchases, touches).where("check_name = 'order_time_after_touchpoint'")
 
 
 def dq_non_negative_money(purchases: DataFrame) -> DataFrame:
@@ -360,8 +366,7 @@ def data_quality_report(
     parts = [
         dq_users_have_vehicle(owners, owner_vehicles),
         dq_event_after_registration(app_events, owners),
-        dq_order_touchpoint(purchases, touches),
-        dq_order_sequence(purchases, touches),
+        purchase_touch_checks(purchases, touches),
         dq_non_negative_money(purchases),
         dq_variant_balance(assignments),
         dq_contact_pressure_guardrail(touches),

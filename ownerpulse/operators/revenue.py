@@ -47,13 +47,16 @@ def product_revenue(purchases: DataFrame, offer_catalog: DataFrame) -> DataFrame
 
 
 def category_revenue(purchases: DataFrame, offer_catalog: DataFrame) -> DataFrame:
-    """Paid revenue per product category with a gap-free rank (ties by category name).
+    """Paid revenue per product category with a gap-free rank (ties by category name)."""
+    return ranked_categories(paid_catalog_purchases(purchases, offer_catalog))
+
+
+def ranked_categories(revenue: DataFrame) -> DataFrame:
+    """Revenue and rank of each category, from purchases or from ``product_revenue``.
 
     The window runs over one row per category, a set bounded by the catalogue.
     """
-    g = paid_catalog_purchases(purchases, offer_catalog).groupBy("product_category").agg(
-        money_sum("gross_revenue").alias("gross_revenue")
-    )
+    g = revenue.groupBy("product_category").agg(money_sum("gross_revenue").alias("gross_revenue"))
     rank = Window.orderBy(F.desc("gross_revenue"), F.asc("product_category"))
     return g.select(
         "product_category",

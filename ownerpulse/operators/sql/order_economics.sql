@@ -1,6 +1,6 @@
 WITH j AS (
   SELECT p.purchase_id, p.gross_revenue, p.unit_cost, p.gross_margin,
-    CAST(ROUND(c.list_price * (1 - CAST(CAST(p.discount_rate AS VARCHAR) AS DECIMAL(20, 10))), 2) AS DECIMAL(18, 2)) AS rev,
+    CAST(ROUND_EVEN(c.list_price * (1 - CAST(CAST(p.discount_rate AS VARCHAR) AS DECIMAL(20, 10))), 2) AS DECIMAL(18, 2)) AS rev,
     CAST(c.unit_cost AS DECIMAL(18, 2)) AS cost
   FROM purchases p LEFT JOIN offer_catalog c ON c.product_id = p.product_id
 )

@@ -40,39 +40,26 @@ def _part(df: DataFrame, **cols) -> DataFrame:
 
 
 def headline_kpis(
-    north_star: DataFrame,
-    funnel: DataFrame,
-    categories: DataFrame,
-    channels: DataFrame,
-    significance: DataFrame,
-    checks: DataFrame,
+    north_star: DataFrame | None = None,
+    funnel: DataFrame | None = None,
+    categories: DataFrame | None = None,
+    channels: DataFrame | None = None,
+    significance: DataFrame | None = None,
+    checks: DataFrame | None = None,
 ) -> DataFrame:
-    parts = [
-        _part(north_star, north_star_rate=F.col("north_star_rate")),
-        _part(funnel.where(F.col("stage") == "07_paid_order"), paid_order_share=F.col("rate_of_registered")),
-        _part(
-            categories.where(F.col("revenue_rank") == 1),
-            top_category=F.col("product_category"),
-            top_category_revenue=F.col("gross_revenue"),
-        ),
-        _part(
-            channels.agg(
-                F.min_by(
-                    F.struct("channel", "roi"), F.struct((-F.col("gross_revenue")).alias("r"), F.col("channel"))
-                ).alias("top")
-            ),
-            top_channel=F.col("top.channel"),
-            top_channel_roi=F.col("top.roi"),
-        ),
-        _part(
-            significance,
-            control_rate=F.col("control_rate"),
-            treatment_rate=F.col("treatment_rate"),
-            absolute_lift=F.col("absolute_lift"),
-            relative_lift=F.col("relative_lift"),
-            p_value=F.col("p_value"),
-        ),
-        _part(checks.agg(F.count_if(F.col("check_status") != "pass").alias("n")), checks_not_passing=F.col("n")),
-    ]
-    stacked = reduce(DataFrame.unionByName, parts)
+    """One row of headline figures; the columns of an input that is None or has no rows are null."""
+    top_channel = F.min_by(F.struct("channel", "roi"), F.struct((-F.col("gross_revenue")).alias("r"), F.col("channel")))
+    not_passing = F.when(F.count(F.lit(1)) > 0, F.count_if(F.col("check_status") != "pass"))
+    parts = {
+        "north_star": (north_star, {"north_star_rate": "north_star_rate"}),
+        "funnel": (funnel and funnel.where("stage = '07_paid_order'"), {"paid_order_share": "rate_of_registered"}),
+        "categories": (categories and categories.where("revenue_rank = 1"), {"top_category": "product_category", "top_category_revenue": "gross_revenue"}),
+        "channels": (channels and channels.agg(top_channel.alias("top")), {"top_channel": "top.channel", "top_channel_roi": "top.roi"}),
+        "significance": (significance, {c: c for c in ("control_rate", "treatment_rate", "absolute_lift", "relative_lift", "p_value")}),
+        "checks": (checks and checks.agg(not_passing.alias("n")), {"checks_not_passing": "n"}),
+    }
+    known = [_part(df, **{name: F.col(c) for name, c in columns.items()}) for df, columns in parts.values() if df is not None]
+    if not known:
+        raise ValueError("no input at all")
+    stacked = reduce(DataFrame.unionByName, known)
     return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name, _ in HEADLINE_COLUMNS])

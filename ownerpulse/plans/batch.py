@@ -6,13 +6,17 @@ Results are written under the session's output root (see
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerpulse.operators import summary
+from ownerpulse.operators.experiments import experiment_significance
+from ownerpulse.operators.revenue import ranked_categories
 from ownerpulse.plans import commerce, experiments, growth, modeling, quality
 from ownerpulse.sources.loading import current_copies, load_raw_tables
 from ownerpulse.sources.sinks import as_values, output_path, write_json, write_parquet
@@ -29,16 +33,30 @@ RESULT_TABLES = {
 }
 
 
+def _known(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """The job's result, or None when a table that it reads isn't there."""
+    try:
+        return job(spark, tables_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row summary of north star, funnel, revenue, channel, experiment and data quality."""
-    return summary.headline_kpis(
-        growth.north_star_rate(spark, tables_dir),
-        growth.lifecycle_funnel(spark, tables_dir),
-        commerce.category_revenue(spark, tables_dir),
-        commerce.channel_funnel(spark, tables_dir),
-        experiments.experiment_significance(spark, tables_dir),
-        quality.quality_checks(spark, tables_dir),
-    )
+    """One-row summary of north star, funnel, revenue, channel, experiment and data quality.
+
+    Figures whose tables are missing are null.
+    """
+    jobs = [
+        growth.north_star_rate,
+        growth.lifecycle_funnel,
+        commerce.category_revenue,
+        commerce.channel_funnel,
+        experiments.experiment_significance,
+        quality.quality_checks,
+    ]
+    return summary.headline_kpis(*[_known(job, spark, tables_dir) for job in jobs])
 
 
 def _manifest(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
@@ -49,24 +67,33 @@ def _manifest(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_growth_results(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
-    written = []
-    for name, job in RESULT_TABLES.items():
-        path = output_path(spark, f"results/{name}")
-        write_parquet(job(spark, tables_dir), path)
-        written.append((name, path))
+def write_growth_results(spark: SparkSession, tables_dir: str, checks: DataFrame) -> list[tuple[str, str]]:
+    """Compute each result once; the headline figures are taken from what was stored."""
+    jobs = RESULT_TABLES | {"operations": partial(quality.operations_scorecard, checks=checks)}
+    paths = {name: output_path(spark, f"results/{name}") for name in jobs}
+    for name, job in jobs.items():
+        write_parquet(job(spark, tables_dir), paths[name])
+    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    headline = summary.headline_kpis(
+        growth.north_star_rate(spark, tables_dir),
+        stored["lifecycle"],
+        ranked_categories(stored["product_revenue"]),
+        stored["channel_funnel"],
+        experiment_significance(stored["experiment"]),
+        checks,
+    )
     path = output_path(spark, "results/headline_kpis")
-    write_json(headline_kpis(spark, tables_dir), path)
-    written.append(("headline_kpis", path))
-    return written
+    write_json(headline, path)
+    return [*paths.items(), ("headline_kpis", path)]
 
 
-def run_growth_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_growth_analysis(spark: SparkSession, tables_dir: str, checks: DataFrame | None = None) -> DataFrame:
     """Run every analysis over ``tables_dir``, write the seven result tables and the headline figures.
 
-    Returns (result, rows) for what was written.
+    Returns (result, rows) for what was written.  ``checks`` may hold the quality checks when they are known already.
     """
-    written = write_growth_results(spark, tables_dir)
+    checks = as_values(quality.quality_checks(spark, tables_dir)) if checks is None else checks
+    written = write_growth_results(spark, tables_dir, checks)
     return as_values(
         _manifest(spark, [(n, p) for n, p in written if n != "headline_kpis"]).unionByName(
             spark.read.json(dict(written)["headline_kpis"]).agg(
@@ -84,7 +111,7 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = load_raw_tables(spark, tables_dir)
     copies = current_copies(spark)
     checks = quality.data_quality_report(spark, copies)
-    analysis = run_growth_analysis(spark, copies)
+    analysis = run_growth_analysis(spark, copies, checks)
     mf = modeling.model_features(spark, copies).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = modeling.store_model_metrics(spark, mf)

@@ -95,12 +95,14 @@ def contact_pressure_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.contact_pressure_share(Tables(spark, tables_dir).touches)
 
 
-def operations_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def operations_scorecard(spark: SparkSession, tables_dir: str, checks: DataFrame | None = None) -> DataFrame:
+    """All operations rates; ``checks`` may hold the quality checks when they are known already."""
     t = Tables(spark, tables_dir)
+    checks = quality_checks(spark, tables_dir) if checks is None else checks
     return operations.operations_scorecard(
         operations.call_reach_rate(t.call_contacts),
         operations.lead_sla_rate(t.dealer_leads),
-        operations.quality_pass_rate(quality_checks(spark, tables_dir)),
+        operations.quality_pass_rate(checks),
         operations.contact_pressure_share(t.touches),
     )
 

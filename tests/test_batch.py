@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ownerpulse.plans import batch, commerce, experiments, growth, quality
 from ownerpulse.sources import loading
 from ownerpulse.sources.schemas import RAW_TABLES
+from ownerpulse.sources.sinks import output_path
 from ownerpulse.sources.tables import Tables, table_path
 
 
@@ -88,6 +89,23 @@ def test_headline_matches_parts(spark, sf01):
     assert h.checks_not_passing == sum(1 for r in checks if r.check_status != "pass")
 
 
+def test_headline_without_some_tables(spark, data_root, scratch_dir):
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("owners", "app_events", "touches", "purchases"):
+        os.symlink(table_path(src, name), table_path(scratch_dir, name))
+    partial, whole = batch.headline_kpis(spark, scratch_dir).first(), batch.headline_kpis(spark, src).first()
+    assert (partial.north_star_rate, partial.top_channel_roi) == (whole.north_star_rate, whole.top_channel_roi)
+    assert partial.paid_order_share is partial.top_category is partial.p_value is partial.checks_not_passing is None
+    assert None not in whole
+
+
+def test_headline_of_a_run_equals_the_job(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    batch.run_growth_analysis(spark, tables)
+    stored = spark.read.json(output_path(spark, "results/headline_kpis")).first().asDict()
+    assert stored == {k: v if isinstance(v, (str, int, float)) else float(v) for k, v in batch.headline_kpis(spark, tables).first().asDict().items()}
+
+
 def test_run_all_writes_everything(spark, data_root):
     out = {r.result: r.rows for r in batch.run_all(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert out["lifecycle"] == 8 and out["headline_kpis"] == 1 and out["data_quality_checks"] == 7
