@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files in a folder; none if it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_bytes_per_trigger: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,8 @@ older date partition to be refreshed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ownerpulse.sources.schemas import APP_EVENTS
 from ownerpulse.sources.sinks import write_parquet
 from ownerpulse.sources.tables import Tables
 from ownerpulse.streaming.common import (
+    child_names,
     merge_new_rows,
     overwrite_partitions,
     path_exists,
@@ -28,6 +31,7 @@ from ownerpulse.streaming.common import (
     table_stream,
 )
 
+FULL_EVERY = 16  # versions of the milestone table from one that holds all owners to the next
 EVENT_COLUMNS = [f.name for f in APP_EVENTS.fields]
 
 
@@ -98,34 +102,68 @@ def daily_activity_job(spark: SparkSession, tables_dir: str, max_bytes_per_trigg
 
 
 def incremental_milestones(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
-    """Owner milestone flags kept current from the event stream.
-
-    Each batch stores the distinct days on which owners did something that
-    counts, in a folder of its own that a replay writes again.  Flags are
-    computed when they are read, so an owner may be registered after their events,
-    and nothing stored is ever rewritten.
-    """
+    """Owner milestone flags kept current from the event stream (see ``incremental_milestones_job``)."""
     return incremental_milestones_job(spark, tables_dir, max_bytes_per_trigger).catch_up()
 
 
 def incremental_milestones_job(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | None = None) -> StreamJob:
-    """The milestone stream, to catch up or to run continuously."""
+    """The milestone stream, to catch up or to run continuously.
+
+    Milestones are stored in versions, one per batch.  A version holds the flags of
+    owners that the batch changed; every ``FULL_EVERY``-th holds those of all owners, so
+    a read needs the last full version and the few after it.  Days of owners who
+    aren't registered yet wait in the version until they are.  A version counts
+    once its waiting days are written, which is last; a batch that was stopped
+    midway is merged again from the version before it.  Superseded versions stay
+    until someone deletes them.
+
+    Flags from touches, purchases and terms are those of the tables at the time of reading.
+    """
     home = stream_home(spark, "incremental_owner_milestones", tables_dir)
-    store = f"{home}/event_days"
+    store = f"{home}/milestones"
     tables = Tables(spark, tables_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(funnel.event_days(batch, funnel.MILESTONE_EVENTS), f"{store}/batch={batch_id}")
-
-    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_bytes_per_trigger)
+        days = funnel.event_days(batch, funnel.MILESTONE_EVENTS)
+        if batch_id > 0:
+            days = days.unionByName(spark.read.parquet(_version(store, batch_id - 1, "waiting"))).distinct()
+        owners = tables.owners
+        flags = funnel.milestones_of_days(owners, days)
+        if batch_id % FULL_EVERY == 0 and batch_id > 0:
+            flags = _merged_flags([*_stored_flags(spark, store, batch_id - 1), flags])
+        write_parquet(flags, _version(store, batch_id, "flags"))
+        write_parquet(days.join(owners.select("owner_id"), "owner_id", "left_anti"), _version(store, batch_id, "waiting"))
 
     def result() -> DataFrame:
-        if path_exists(spark, store):
-            days = spark.read.parquet(store).drop("batch")
+        latest = _latest_version(spark, store)
+        if latest is None:
+            stored, waiting = [], funnel.event_days(spark.createDataFrame([], APP_EVENTS), funnel.MILESTONE_EVENTS)
         else:
-            days = spark.createDataFrame([], "owner_id bigint, event_name string, event_date date")
-        flags = funnel.milestones_of_days(tables.owners, days)
-        parts = [flags, *funnel.account_milestones(tables.touches, tables.purchases, tables.service_terms)]
-        return funnel.combine_milestones(tables.owners, parts)
+            stored, waiting = _stored_flags(spark, store, latest), spark.read.parquet(_version(store, latest, "waiting"))
+        flags = _merged_flags([*stored, funnel.milestones_of_days(tables.owners, waiting)])
+        return funnel.combine_milestones(tables.owners, [flags, *funnel.account_milestones(tables.touches, tables.purchases, tables.service_terms)])
 
+    stream = table_stream(spark, tables_dir, "app_events", APP_EVENTS, max_bytes_per_trigger)
     return StreamJob(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint", result)
+
+
+def _version(store: str, number: int, part: str) -> str:
+    return f"{store}/{number:09d}/{part}"
+
+
+def _latest_version(spark: SparkSession, store: str) -> int | None:
+    """The last version whose waiting days are complete."""
+    numbers = sorted((int(name) for name in child_names(spark, store)), reverse=True)
+    return next((n for n in numbers if path_exists(spark, f"{_version(store, n, 'waiting')}/_SUCCESS")), None)
+
+
+def _stored_flags(spark: SparkSession, store: str, latest: int) -> list[DataFrame]:
+    """Flags of the last full version up to ``latest`` and of those after it."""
+    first = latest - latest % FULL_EVERY
+    return [spark.read.parquet(*[_version(store, n, "flags") for n in range(first, latest + 1)])]
+
+
+def _merged_flags(parts: list[DataFrame]) -> DataFrame:
+    """One row per owner; a flag once set stays set."""
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("owner_id").agg(*[F.max(c).alias(c) for c in rows.columns if c != "owner_id"])

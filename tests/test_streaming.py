@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ownerpulse.operators.sql import check_sql
-from ownerpulse.plans import streams
+from ownerpulse.plans import growth, streams
 from ownerpulse.sources.schemas import RAW_TABLES
+from ownerpulse.streaming import events
 from tests.oracle import assert_frames_match, duckdb_result
 
 
@@ -65,6 +66,38 @@ def test_restart_with_more_files_equals_batch(spark, sf01, growing_tables, name)
     assert_frames_match(final, expected, key=key)
 
 
+@pytest.mark.parametrize("full_every", [2, 16])
+def test_milestones_with_late_owners_and_a_stop_in_mid_merge(spark, data_root, scratch_dir, monkeypatch, full_every):
+    """Half of the owners are registered only after their events; one batch stops after its flags were written."""
+    source = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(events, "FULL_EVERY", full_every)
+    for name in RAW_TABLES:
+        if name not in ("app_events", "owners"):
+            os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    owners, path = pq.read_table(os.path.join(source, "owners.parquet")), os.path.join(scratch_dir, "owners.parquet")
+    pq.write_table(owners.slice(0, owners.num_rows // 2), path)
+    write = events.write_parquet
+
+    def stop_once(df, target):
+        if target.endswith("000000002/waiting"):
+            monkeypatch.setattr(events, "write_parquet", write)
+            raise OSError("stopped in mid-merge")
+        write(df, target)
+
+    monkeypatch.setattr(events, "write_parquet", stop_once)
+    for number, staged in enumerate(_split_table(source, scratch_dir, "app_events", 5)):
+        if number == 4:
+            pq.write_table(owners, path)
+        _publish([staged], scratch_dir, "app_events")
+        if number == 2:
+            with pytest.raises(Exception, match="mid-merge"):
+                streams.incremental_owner_milestones(spark, scratch_dir)
+        found = streams.incremental_owner_milestones(spark, scratch_dir)
+    expected = growth.owner_milestones(spark, source)
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+    assert found.inputFiles() and sum("/flags/" in f for f in set(found.inputFiles())) <= 8 * full_every
+
+
 def test_rerun_without_new_files_changes_nothing(spark, sf01, growing_tables):
     folder, staged = growing_tables
     _publish(staged["app_events"], folder, "app_events")
