@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownerpulse.functions.ranking import global_positions
-
 _DIGITS = 12
 _SECTION_ENDS = ["0", "1", "2", "3"]  # last digits of a paragraph's digest that end a section: one in four
 
@@ -70,27 +68,37 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), 1.0).otherwise(sizes[0]).cast("double")
 
 
-def with_following(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``key``, ``text``, and of the next one ``next_start`` and ``next_fingerprint``.
+def _paragraphs_of(fingerprint: Column) -> Column:
+    """Paragraphs in order, each with the digest of its section and with its own digest before those of its pieces."""
+    sections = F.regexp_extract_all(fingerprint, F.lit(r"[0-9a-f]+\[[^\]]*\]"), 0)
+
+    def members(section: Column) -> Column:
+        inside = F.substring_index(F.substring_index(section, "[", -1), "]", 1)
+        return F.transform(F.split(inside, " "), lambda p: F.struct(F.substring(section, 1, _DIGITS).alias("section"), F.split(p, r"\.").alias("nodes")))
+
+    return F.flatten(F.transform(sections, members))
 
-    The next document is the one with the next greater key, after the last the
-    first.  ``next_start`` has half as many characters as the document at most.
-    Of rows that repeat a key, the one with the smallest text hash stands for
-    the key as a next document.  Rows without a key share one, which comes first.
-    Null texts count as empty.
 
-    Texts are dealt out by key once, for both their roles; only the start and the
-    fingerprint of a next document move on to the document before it.
+def differences(old: Column, new: Column) -> Column:
+    """Where a text was edited: the ``paragraph`` and ``piece`` (from 0) of each piece of ``new`` that ``old`` lacks.
+
+    Both trees are walked from the root: a section, then a paragraph, whose digest
+    the other tree has too isn't entered.  Equal texts give an empty array, and so
+    does a text from which something was only removed or in which parts only changed places.
     """
-    docs = documents.select(F.col(key).alias("_key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    content = F.xxhash64("text")
-    placed = global_positions(docs.groupBy("_key").agg(F.max(F.length("text")).alias("_chars"), F.min(content).alias("_content")), ["_key"])
-    before = placed.select(F.col("_key").alias("_to"), (F.col("_chars") / 2).cast("int").alias("_half"), (F.col("position") % F.lit(placed.count()) + 1).alias("position"))
-    pairs = placed.join(before, "position").select(F.col("_key").alias("_of"), "_content", "_to", "_half")
-    following = add_fingerprint(docs.join(pairs, F.col("_key").eqNullSafe(F.col("_of"))).where(content.bitwiseXOR(F.col("_content")) == 0), "text", "_print")
-    moved = (
-        following.select("_to", F.left("text", F.col("_half")).alias("_start"), "_print")
-        .groupBy("_to")
-        .agg(F.first("_start").alias("next_start"), F.first("_print").alias("next_fingerprint"))
-    )
-    return docs.join(moved, F.col("_key").eqNullSafe(F.col("_to"))).drop("_to").withColumnRenamed("_key", key)
+
+    def walked(trees: Column) -> Column:
+        before = trees["old"]
+        sections, paragraphs = F.transform(before, lambda p: p["section"]), F.transform(before, lambda p: p["nodes"][0])
+        pieces = F.flatten(F.transform(before, lambda p: F.slice(p["nodes"], 2, 2**31 - 2)))
+        numbered = F.transform(trees["new"], lambda p, i: F.struct(i.alias("at"), p.alias("p")))
+        changed = F.filter(numbered, lambda n: ~F.array_contains(sections, n["p"]["section"]) & ~F.array_contains(paragraphs, n["p"]["nodes"][0]))
+        places = F.transform(
+            changed,
+            lambda n: F.transform(n["p"]["nodes"], lambda x, i: F.when((i > 0) & ~F.array_contains(pieces, x), F.struct(n["at"].alias("paragraph"), (i - 1).alias("piece")))),
+        )
+        return F.filter(F.flatten(places), lambda x: x.isNotNull())
+
+    nothing = F.array().cast("array<struct<paragraph:int,piece:int>>")
+    trees = F.array(F.struct(_paragraphs_of(old).alias("old"), _paragraphs_of(new).alias("new")))
+    return F.when(F.substring(old, 1, 64) == F.substring(new, 1, 64), nothing).otherwise(F.transform(trees, walked)[0])

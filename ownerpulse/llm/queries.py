@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerpulse.llm import bpe, fingerprint, language, mixing, near_duplicates, neighbours, secret_scan, simhash, wrappers
+from ownerpulse.llm import bpe, language, mixing, near_duplicates, neighbours, secret_scan, simhash, wrappers
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,30 +50,6 @@ def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *of_kind, F.sha2(base.cast("binary"), 256).alias("base_sha256"), secret_scan.spans_text(spans).alias("spans"))
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint of every document next to that of a version whose second half is the next document's start."""
-    docs = fingerprint.with_following(_table(spark, tables_dir, "documents"))
-    chars = F.length("text")
-    half = (chars / 2).cast("int")
-    edited = docs.select(
-        "doc_id",
-        chars.cast("bigint").alias("n_chars"),
-        "text",
-        "next_fingerprint",
-        F.concat(F.left("text", chars - half), F.left("next_start", half)).alias("edited"),
-    )
-    both = fingerprint.add_fingerprint(fingerprint.add_fingerprint(edited), "edited", "edited_fingerprint")
-    return both.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        fingerprint.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprint.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")

@@ -32,19 +32,17 @@ def test_half_of_a_text_without_sentence_ends_is_recognised(spark):
     assert all(0.4 < r.b < 0.6 and r.c > 0.8 and r.d == 0 for r in near)
 
 
-def test_next_documents_follow_the_key_around(spark):
-    rows = [(30, "abcdef"), (10, "0123456789"), (20, None), (40, "x"), (40, "x")]
-    found = fingerprint.with_following(spark.createDataFrame(rows, "doc_id long, text string"))
-    got = sorted((r.doc_id, r.text, r.next_start) for r in found.collect())
-    assert got == [(10, "0123456789", ""), (20, "", ""), (30, "abcdef", "x"), (40, "x", ""), (40, "x", "")]
-    assert fingerprint.with_following(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
-def test_documents_without_a_key_stay(spark):
-    rows = [(None, "ab"), (None, "cdef"), (1, "xyz")]
-    found = fingerprint.with_following(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.text, r.next_start) for r in found if r.doc_id is None) == [("ab", "xy"), ("cdef", "xy")]
-    assert [r.next_start in ("a", "c") for r in found if r.doc_id == 1] == [True]
+def test_edits_are_located(spark):
+    """Against plain Python: paragraphs end with a line feed, and pieces here with a sentence."""
+    lines = [[f"Line {i} has part {j}. " for j in range(i % 4 + 1)] for i in range(120)]
+    join = lambda parts: "".join("".join(line) + "\n" for line in parts)
+    edits = {0: lines, 1: [*lines[:50], ["Quite new. ", "Also new. "], *lines[50:]], 2: lines[:30] + lines[31:], 3: [*lines[:77], [lines[77][0], "Changed. "], *lines[78:]], 4: [["x"]]}
+    table = spark.createDataFrame([(k, join(lines), join(parts)) for k, parts in edits.items()], "k int, old string, new string")
+    both = fingerprint.add_fingerprint(fingerprint.add_fingerprint(table, "old", "a"), "new", "b")
+    found = {r.k: sorted(map(tuple, r.d)) for r in both.select("k", fingerprint.differences(F.col("a"), F.col("b")).alias("d")).collect()}
+    known = {part for line in lines for part in line}
+    want = {k: [(i, j) for i, line in enumerate(parts) for j, part in enumerate(line) if part not in known] for k, parts in edits.items()}
+    assert want[1] == [(50, 0), (50, 1)] and want[3] == [(77, 1)] and found == want
 
 
 def test_licences_match_in_any_spelling(spark):
