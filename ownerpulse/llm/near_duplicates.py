@@ -37,6 +37,7 @@ _ODD = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779
 _CHUNK_SETS = 2048  # sets of a cluster that are compared in one task, and
 _CHUNK_SHINGLES = 2_000_000  # their shingles; a larger cluster is dealt out in chunks, of which every two meet
 _CHUNK_SKETCHES = 8192  # sketches are small, so that more of them fit
+_MOST_SENT = 1_000_000  # short rows that may be sent to every task
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -142,44 +143,60 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_col: str = "
 
     Two documents are similar when their common shingles are at least
     ``percent`` per cent of all shingles of both.  A document without words is
-    similar to none.  Rows that repeat a key count as one document.
+    similar to none.  Rows that repeat a key count as one document.  Keys may
+    have any type that can be ordered, and are not null.  ``documents`` is read several times.
+
+    Equal sets have the same name, 64 bits of a digest, so that their texts needn't be
+    moved to tell them apart.
     """
-    docs = documents.select(F.col(key).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    docs = documents.select(F.col(key).alias("_key"), F.col(text_col).alias("text"))
 
     def summary():
         def of_text(text: bytes | None) -> tuple:
             hashes = shingles(text or b"", width)
-            return (len(hashes), hashlib.md5(hashes.tobytes()).digest(), sketch(hashes)) if len(hashes) else (0, None, None)
+            return (len(hashes), _name(hashes), sketch(hashes)) if len(hashes) else (0, None, None)
 
         return of_text
 
     def signer():
-        return lambda text: (signatures(shingles(text or b"", width), percent).view(np.int64),)
+        def of_text(text: bytes | None) -> tuple:
+            hashes = shingles(text or b"", width)
+            return (_name(hashes), signatures(hashes, percent).view(np.int64)) if len(hashes) else (None, None)
 
-    sets = stable_copy(map_texts(docs, "text", summary, "n_shingles bigint, content binary, sketch binary"))
+        return of_text
+
+    sets = stable_copy(map_texts(docs, "text", summary, "n_shingles bigint, id bigint, sketch binary"))
     distinct = stable_copy(
-        sets.where("content is not null").groupBy("content").agg(F.min("doc").alias("first"), F.first("n_shingles").alias("n_shingles"))
+        sets.where("id is not null")
+        .groupBy("id")
+        .agg(F.min("_key").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     )
-    leading = docs.join(distinct.select("first").distinct(), F.col("doc") == F.col("first")).select("first", "text")
-    by_signature = Window.partitionBy("signature").orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    copies = stable_copy(sets.join(distinct.select("id", "first"), "id").where("_key <> first").select("_key").distinct())
+    by_signature = Window.partitionBy("signature").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     candidates = (
-        map_texts(leading, "text", signer, "signatures array<bigint>")
-        .select("first", F.explode("signatures").alias("signature"))
-        .withColumn("leader", F.first("first").over(by_signature))
-        .where("leader <> first")
-        .select(F.col("first").alias("id"), F.col("leader").alias("component"))
+        map_texts(docs.join(sized_side(copies), "_key", "left_anti"), "text", signer, "id bigint, signatures array<bigint>")
+        .select("id", F.explode("signatures").alias("signature"))
+        .withColumn("component", F.first("id").over(by_signature))
+        .where("component <> id")
+        .select("id", "component")
     )
     followers = stable_copy(candidates.distinct())
     groups = followers.union(followers.select("component", "component").distinct())
-    clusters = components(_near_sketches(sets, groups, percent))
-    links = _compare(docs, clusters.join(distinct, F.col("id") == F.col("first")).select("id", "component", "n_shingles"), width, percent)
-    joined = components(links).toDF("_id", "_joined")
-    classes = distinct.join(joined, F.col("first") == F.col("_id"), "left").select(F.col("content").alias("_c"), F.coalesce("_joined", "first").alias("_class"))
-    return (
-        sets.select("doc", "n_shingles", "content")
-        .join(stable_copy(classes), F.col("content") == F.col("_c"), "left")
-        .select(F.col("doc").alias(key), "n_shingles", F.coalesce("_class", "doc").alias("component_id"))
-    )
+    clusters = components(_near_sketches(distinct, groups, percent))
+    links = _compare(docs, clusters.join(distinct.select("id", "first", "n_shingles"), "id"), width, percent)
+    joined = components(links).toDF("id", "_joined")
+    classes = stable_copy(distinct.select("id", "first").join(joined, "id", "left").select("id", "first", F.coalesce("_joined", "id").alias("_class")))
+    named = classes.join(classes.groupBy("_class").agg(F.min("first").alias("component_id")), "_class").select("id", "component_id")
+    return sets.select("_key", "n_shingles", "id").join(named, "id", "left").select(F.col("_key").alias(key), "n_shingles", F.coalesce("component_id", "_key").alias("component_id"))
+
+
+def _name(hashes: np.ndarray) -> int:
+    return int.from_bytes(hashlib.md5(hashes.tobytes()).digest()[:8], "little", signed=True)
+
+
+def sized_side(rows: DataFrame) -> DataFrame:
+    """A stored side of a join; it goes to every task when it has a million rows at most, so that the other side stays where it is."""
+    return F.broadcast(rows) if rows.limit(_MOST_SENT + 1).count() <= _MOST_SENT else rows
 
 
 def _deal(members: DataFrame, most_sets: int) -> DataFrame:
@@ -214,8 +231,7 @@ def _near_sketches(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
     """
     band = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
     members = (
-        sets.join(groups, F.col("doc") == F.col("id"))
-        .where("n_shingles > 0")
+        sets.join(groups, "id")
         .select("id", "component", "n_shingles", "sketch", F.explode(F.array(band - 1, band)).alias("_band"))
         .withColumn("component", F.xxhash64("component", "_band"))
         .drop("_band")
@@ -234,7 +250,8 @@ def _near_sketches(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
 def _compare(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the similar sets of each cluster."""
     meetings = _deal(clusters, _CHUNK_SETS).drop("n_shingles")
-    texts = docs.join(stable_copy(meetings), F.col("doc") == F.col("id")).select("component", "low", "high", "chunk", "id", "text")
+    meetings = sized_side(stable_copy(meetings.withColumnRenamed("first", "_key")))
+    texts = docs.join(meetings, "_key").select("component", "low", "high", "chunk", "id", "text")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         def connect(order: list[int], side: np.ndarray) -> list[tuple[int, int]]:
