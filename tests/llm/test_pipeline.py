@@ -34,6 +34,14 @@ def test_missing_and_repeated_ids_lose_no_text(spark):
     assert {(str(r.doc_id), r.text) for r in mixed.collect()} == set(want)
 
 
+def test_extra_columns_keep_their_values(spark):
+    names = ["score", "lang_pred", "bits_per_byte", "secrets", "clean_text", "component_id"]
+    docs = _docs(spark, ["the cat sat on the mat", "my password: hunter2hunter2 is here"]).selectExpr("*", *[f"'{n}' AS {n}" for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        assert all(r[n] == n for r in docs.collect() for n in names)
+
+
 def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, _docs(spark, ["a"]).where("doc_id > 5"), "").count() == 0
