@@ -7,14 +7,26 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ownerpulse.functions.ranking import stable_copy
 from ownerpulse.llm import bpe, language, mixing, secret_scan
-from ownerpulse.llm.near_duplicates import near_duplicates
+from ownerpulse.llm.near_duplicates import near_duplicates, sized_side
 from ownerpulse.sources.sinks import output_path, write_parquet
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The columns under names that no operator adds, and ``_text`` with the text."""
+    return docs.select(*[F.col(f"`{c}`").alias(f"in_{c}") for c in docs.columns], F.col("text").alias("_text"))
+
+
+def _back(changed: dict[str, Column], docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` from a result of ``_apart``; those in ``changed`` are replaced."""
+    return [changed.get(c, F.col(f"`in_{c}`")).alias(c) for c in docs.columns]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a learned language and fill in missing languages.
 
@@ -25,34 +37,41 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.fit(docs, key="doc_id")
     if model is None:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.identify(docs.withColumn("_text", F.col("text")), model, "_text")
+    found = language.identify(_apart(docs), model, "_text")
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") < 8))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return kept.select(_back({"lang": F.coalesce("in_lang", "lang_pred")}, docs))
 
 
-def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that of the smallest id.
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, the file and position of a stored row; rows that aren't stored in Parquet files are written first.
 
-    Rows are told apart by a stored number, as ids may be missing or repeated.
+    Ids may be missing or repeated, and a row's place in a file is the same whenever it is read.
     """
-    path = output_path(spark, f"corpus/{uuid.uuid4().hex}/numbered")
-    write_parquet(docs.withColumn("_row", F.monotonically_increasing_id()), path)
-    numbered = spark.read.parquet(path)
+    try:
+        return docs.withColumn("_row", F.concat_ws("-", F.md5("_metadata.file_path"), "_metadata.row_index"))
+    except AnalysisException:
+        path = output_path(spark, f"corpus/{uuid.uuid4().hex}/numbered")
+        write_parquet(docs, path)
+        return _numbered(spark, spark.read.parquet(path))
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of near duplicates, that of the smallest id."""
+    numbered = _numbered(spark, docs)
     groups = near_duplicates(numbered, key="_row").select("_row", "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
-    first = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    rows = stable_copy(numbered.select("_row", "doc_id").join(groups, "_row").select("_row", "component_id", order.alias("order")))
+    first = rows.groupBy("component_id").agg(F.min("order").alias("first"))
+    others = rows.join(first.select("component_id", F.col("first._row").alias("_first")), "component_id").where("_row <> _first").select("_row")
+    return numbered.join(sized_side(stable_copy(others)), "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
-    scanned = secret_scan.scan(docs.withColumn("_text", F.col("text")), bpe.read_ranks(), "_text")
+    scanned = secret_scan.scan(_apart(docs), bpe.read_ranks(), "_text")
     changed = F.col("clean_text").isNotNull()
-    return (
-        scanned.withColumn("n_chars", F.when(changed, F.length("clean_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-        .withColumn("text", F.coalesce("clean_text", "text"))
-        .select(docs.columns)
-    )
+    n_chars = F.when(changed, F.length("clean_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("in_n_chars"))
+    return scanned.select(_back({"n_chars": n_chars, "text": F.coalesce("clean_text", "in_text")}, docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
