@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,8 +27,9 @@ from ownerpulse.llm.batches import map_texts
 
 #: Splits a text into words that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTES = "surrogateescape"  # invalid bytes stay what they are
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_WORDS_KEPT = 250_000  # encoded words that a worker remembers before it starts afresh
+_WORDS_KEPT = 400_000  # new words that a worker remembers before it forgets those not seen since the last time
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -40,6 +42,25 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
+class _Words(dict):
+    """Token ids by word, four bytes each; a missing word is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.encode(word.encode("utf-8", _BYTES))
+        if len(word) <= 64:
+            if len(self) >= _WORDS_KEPT:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class BytePairCodec:
     """Encode texts to token ids and back by a table of ranks.
 
@@ -47,8 +68,9 @@ class BytePairCodec:
     """
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([token for token, _ in sorted(ranks.items(), key=lambda x: x[1])], pa.large_binary())
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.ids = {token: np.int32(rank).tobytes() for token, rank in self.ranks.items()}
         self.split = regex.compile(split).findall
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
@@ -56,40 +78,39 @@ class BytePairCodec:
         self.automaton.make_automaton()
         self.reach = max(map(len, ranks))
         self.apart = lru_cache(maxsize=1 << 18)(self._apart)
-        self.words: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        words = self.words
-        for word in self.split(text):
-            found = words.get(word)
-            if found is None:
-                found = self.encode_word(word.encode())
-                if len(word) <= 64:
-                    if len(words) >= _WORDS_KEPT:
-                        words.clear()
-                    words[word] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-    def encode_word(self, word: bytes) -> list[int]:
+        self.words = _Words(self.encode_word)
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
+        return np.frombuffer(b"".join(map(self.words.__getitem__, self.split(text))), np.int32)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of token ids stands for; a null list stands for none."""
+        ends = ids.offsets.to_numpy()
+        tokens = self.tokens.take(ids.values.slice(ends[0], ends[-1] - ends[0]))
+        _, offsets, data = tokens.buffers()
+        starts = np.frombuffer(offsets, np.int64)[ends - ends[0]] if len(tokens) else np.zeros(len(ends), np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(starts), data or pa.py_buffer(b"")]).cast(pa.binary())
+
+    def encode_word(self, word: bytes) -> bytes:
         text = word.decode("latin-1")
-        if text in self.ranks:
-            return [self.ranks[text]]
+        if text in self.ids:
+            return self.ids[text]
         taken = [token for _, token in self.automaton.iter_long(text)]
-        if not all(map(self.apart, taken, taken[1:])):
-            taken = self.backtrack(text)
-        return [self.ranks[token] for token in taken]
+        for i, (left, right) in enumerate(zip(taken, taken[1:]), 1):
+            if not self.apart(left, right):
+                taken = self.backtrack(text, taken[:i], right)
+                break
+        return b"".join([self.ids[token] for token in taken])
+
+    def backtrack(self, text: str, taken: list[str], token: str) -> list[str]:
+        """The one sequence of tokens in which all neighbours stay apart, tried from the longest tokens down.
 
-    def backtrack(self, text: str) -> list[str]:
-        """The one sequence of tokens in which all neighbours stay apart, tried from the longest tokens down."""
+        ``taken`` are the tokens so far, and ``token`` is the longest one after them.
+        """
         end = len(text)
-        taken: list[str] = []
         dead = bytearray(end + 1)  # positions from which the rest can't be encoded
-        at, token = 0, self.longest(text, 0)
+        at = sum(map(len, taken))
         while at < end:
             while token and (dead[at + len(token)] or taken and not self.apart(taken[-1], token)):
                 token = self.shorter(token)
@@ -105,7 +126,10 @@ class BytePairCodec:
 
     def longest(self, text: str, at: int) -> str:
         """The longest token at a position; there is one, as every single byte is a token."""
-        return next(self.automaton.iter_long(text[at : at + self.reach]))[1]
+        if len(text) - at > 16:
+            return next(self.automaton.iter_long(text[at : at + self.reach]))[1]
+        rest = text[at:]
+        return rest if rest in self.ranks else self.shorter(rest)
 
     def shorter(self, token: str) -> str:
         """The longest token that is a proper prefix of this one, or nothing."""
@@ -139,11 +163,14 @@ def codec(ranks: bytes) -> BytePairCodec:
 
 
 def encode(df: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Replace ``text_col`` by its token ids; a null or empty text has none."""
+    """Replace ``text_col`` by its token ids; a null or empty text has none.
+
+    Bytes that aren't valid UTF-8 are encoded like symbols and come back as they were.  Repeated rows stay.
+    """
 
     def encoder():
         encode_text = codec(ranks).encode
-        return lambda text: (encode_text(text.decode()) if text else [],)
+        return lambda text: (encode_text(text.decode("utf-8", _BYTES) if text else ""),)
 
     return map_texts(df, text_col, encoder, f"{ids_col} array<int>")
 
@@ -153,10 +180,9 @@ def decode(df: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str = "
     df = df.drop(bytes_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode_ids = codec(ranks).decode
+        of_ids = codec(ranks).decode
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_col))
-            decoded = pa.array([decode_ids(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in ids], pa.binary())
+            decoded = of_ids(batch.column(batch.schema.get_field_index(ids_col)))
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, bytes_col])
 
     return df.mapInArrow(run, T.StructType(list(df.schema.fields)).add(bytes_col, "binary"))

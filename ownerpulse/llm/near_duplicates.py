@@ -255,7 +255,7 @@ def _compare(docs: DataFrame, clusters: DataFrame, width: int, percent: int) ->
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         def connect(order: list[int], side: np.ndarray) -> list[tuple[int, int]]:
-            found = [shingles((t.as_py() or "").encode(), width) for t in table["text"]]
+            found = [shingles(t.as_py() or b"", width) for t in table["text"].cast(pa.large_binary())]
             sets = [found[i] for i in order]
             sizes = np.array([len(x) for x in sets])
             sketches = same_length([sketch(x, sizes.max()) for x in sets])

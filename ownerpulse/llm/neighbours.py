@@ -133,7 +133,8 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     Equal vectors of a shard are one node with several members, so many copies
     of one vector neither crowd a graph nor meet in one task.  Vectors of
-    different dimension lie in different shards.  The result is stored in the
+    different dimension lie in different shards.  An id that is repeated
+    stands for one of its vectors, the same in every run.  The result is stored in the
     session's checkpoint folder.
     """
     rows = vectors.where(usable(F.col(vector_col))).select(
@@ -147,8 +148,11 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         table = table.combine_chunks()
         ids = table["id"].to_numpy()
         data = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
-        order = np.argsort(ids, kind="stable")
-        ids, data = ids[order], np.ascontiguousarray(data[order] + np.float32(0))
+        data = np.ascontiguousarray(data + np.float32(0))
+        value = np.unique(data.view(np.dtype((np.void, 4 * dim))).ravel(), return_inverse=True)[1].ravel()
+        order = np.lexsort((value, ids))
+        order = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
+        ids, data = ids[order], data[order]
         _, first, node = np.unique(data.view(np.dtype((np.void, 4 * dim))).ravel(), return_index=True, return_inverse=True)
         shuffled = np.random.default_rng(len(first)).permutation(len(first))
         place = np.empty_like(shuffled)
@@ -177,13 +181,14 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    A query never finds its own id.  Ties go to the smaller id; fewer than
+    A query never finds its own id, and a repeated one is searched once.  Ties go to the smaller id; fewer than
     ``k`` rows come back when there are fewer candidates.  ``score`` is the inner
     product in double precision.  Blocks of queries visit every shard.
     """
     wanted = queries.where(usable(F.col(vector_col))).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"), F.size(vector_col).alias("dim")
     )
+    wanted = wanted.groupBy("id", "dim").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-wanted.count() // queries_per_block))
     packed = (
         wanted.groupBy("dim", F.pmod(F.xxhash64(F.lit("block"), "id"), F.lit(blocks)).alias("block"))

@@ -10,6 +10,7 @@ are reported, except digests and identifiers that are public by nature.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -70,8 +71,8 @@ def find_spans(text: bytes, vocabulary: tiktoken.Encoding, most_chars_per_token:
                 continue
             if len(m[0]) < most_chars_per_token * len(vocabulary.encode_ordinary(m[0].decode())):
                 found.append(("random", *m.span()))
-    assigned = [(s, e) for kind, s, e in found if kind == "assign"]
-    found = [x for x in found if x[0] != "random" or not any(s <= x[1] < e for s, e in assigned)]
+    starts, ends = [-1, *(s for kind, s, _ in found if kind == "assign")], [-1, *(e for kind, _, e in found if kind == "assign")]
+    found = [x for x in found if x[0] != "random" or x[1] >= ends[bisect_right(starts, x[1]) - 1]]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
@@ -97,7 +98,8 @@ def scan(df: DataFrame, ranks: bytes, text_col: str = "text", most_chars_per_tok
     """Replace ``text_col`` by ``secrets`` (kind, start, end in code points) and ``clean_text``.
 
     ``clean_text`` is the redacted text, or null when nothing was found.  A null
-    or empty text has no secrets.
+    or empty text has no secrets.  Repeated rows stay.  In a redacted text, bytes that
+    aren't valid UTF-8 are replaced by the replacement character.
     """
 
     def scanner():
@@ -106,7 +108,7 @@ def scan(df: DataFrame, ranks: bytes, text_col: str = "text", most_chars_per_tok
         def of_text(text: bytes | None) -> tuple:
             spans = find_spans(text, vocabulary, most_chars_per_token) if text else []
             found = [{"kind": k, "start": s, "end": e} for k, s, e in in_code_points(text or b"", spans)]
-            return found, redact(text, spans).decode() if spans else None
+            return found, redact(text, spans).decode("utf-8", "replace") if spans else None
 
         return of_text
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def host(url: Column) -> Column:
-    """Lower-case host of a URL without user, port and final dot; empty when there is none."""
-    authority = F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
+    """Lower-case host of a URL without user, port and final dot, an IPv6 address in brackets; empty when there is none."""
+    authority = F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#\s]*\]|[^/?#:\s]*)", 1)
     return F.rtrim(F.lower(authority), F.lit("."))
 
 

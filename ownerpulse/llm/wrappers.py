@@ -242,7 +242,7 @@ def infer_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def reader():
         def of_page(page: bytes | None) -> tuple:
-            found = [(path, "/".join(path), text) for path, text in blocks((page or b"").decode())]
+            found = [(path, "/".join(path), text) for path, text in blocks((page or b"").decode("utf-8", "replace"))]
             texts = {(path, _text_id(path, text)): len(text) for _, path, text in found}
             in_slot: Counter[str] = Counter()
             for (path, _), chars in texts.items():
@@ -313,13 +313,13 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
         for batch in batches:
             column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
             texts = []
-            for page, of_host in zip(column[html_col], column["_slots"]):
+            for page, of_host in zip(column[html_col].cast(pa.large_binary()), column["_slots"]):
                 key = of_host.as_py()
                 if key not in known:
                     wrapper = json.loads(key)
                     known = known if len(known) < 1000 else {}
                     known[key] = wrapper["slots"], frozenset(wrapper["template"])
-                texts.append(main_text(page.as_py() or "", *known[key]))
+                texts.append(main_text((page.as_py() or b"").decode("utf-8", "replace"), *known[key]))
             yield pa.RecordBatch.from_arrays([*(column[c] for c in out), pa.array(texts, pa.string())], names=[*out, "text"])
 
     return joined.mapInArrow(run, schema)

@@ -17,9 +17,15 @@ def test_equals_merging_by_rank(ranks):
     pick = random.Random(5)
     parts = ["a", "b", " ", "é", "日本", "\n", "the", "ing", "==", "\t", "0", "'s", " ", "😀", "<|endoftext|>", "ß", "Zz"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(80))) for _ in range(2000)]
-    assert [own.encode(t) for t in texts] == [library.encode_ordinary(t) for t in texts]
+    assert [own.encode(t).tolist() for t in texts] == [library.encode_ordinary(t) for t in texts]
     long = "abcab" * 4000
-    assert own.encode(long) == library.encode_ordinary(long)
+    assert own.encode(long).tolist() == library.encode_ordinary(long)
+
+
+def test_forgotten_words_are_encoded_again(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_WORDS_KEPT", 3)
+    own, text = bpe.BytePairCodec(bpe.parse_ranks(ranks)), "one two three four five six one two three four one two"
+    assert own.encode(text).tolist() == bpe.codec(ranks).encode(text).tolist()
 
 
 def test_round_trip_of_rows(spark, ranks):

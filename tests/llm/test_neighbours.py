@@ -37,3 +37,13 @@ def test_ties_copies_and_unusable_vectors(spark):
 def test_empty_table(spark):
     table = _table(spark, [])
     assert neighbours.search(neighbours.build_index(table), table).count() == 0
+
+
+def test_repeated_ids_are_found_once(spark):
+    rows = [(i % 30, [float(i % 30), 1.0 + (i == 30)]) for i in range(75)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")).collect()
+    assert {r.query_id for r in found} == {0, 20}
+    for query in (0, 20):
+        near = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert len(near) == len(set(near)) == 20 and query not in near

@@ -82,6 +82,12 @@ def test_whole_licences_and_single_lines_are_found(spark):
     assert nothing.where("license_ids is null").count() == len(rows)
 
 
+def test_hosts_of_urls(spark):
+    urls = {"http://[2001:db8::1]:80/x": "[2001:db8::1]", "https://u:p@[::1]": "[::1]", "//A.example.:8/": "a.example", "mailto:x": "", "http://[2001:db8::2]/": "[2001:db8::2]"}
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_filter.host(F.col("url")).alias("h")).collect()
+    assert {r.url: r.h for r in found} == urls
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: date(2025, 1, d)
     entries = [("Bad.example", "spam", day(5), True), ("bad.example", "spam", day(7), True), ("bad.example", "spam", day(10), False), ("bad.example", "spam", day(20), True)]
