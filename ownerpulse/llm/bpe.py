@@ -29,7 +29,7 @@ from ownerpulse.llm.batches import map_texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BYTES = "surrogateescape"  # invalid bytes stay what they are
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_WORDS_KEPT = 400_000  # new words that a worker remembers before it forgets those not seen since the last time
+_WORDS_KEPT = 150_000  # new words that a worker remembers before it forgets those not seen since the last time
 
 
 def read_ranks(path: str | None = None) -> bytes:
