@@ -1,15 +1,16 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
-Pages of one host come from a few templates.  Each page is reduced to an outline of
-its elements with slots for text.  The outlines of a host are aligned one after
-the other: elements that repeat become a repeated group, elements that
-some pages lack an optional one, and what is left is a regular expression
-without alternatives that all pages of the host match: the wrapper.  Text that
-stands in the same slot on nearly all pages belongs to the template and is
-dropped; only text that varies is extracted.  Slots of the wrapper are told apart
-as a whole, for the host: those in articles, those elsewhere, and those in
-menus, notices and the like.  An element counts as one of the latter by its name,
-unless it holds most of the text that varies.
+Pages of one host come from a few templates.  Each page is a stream of text blocks, each
+with the elements around it.  The streams of a host are aligned one after the
+other: text that is the same in all of them stays as it is, text that differs becomes a slot,
+elements that some pages lack become optional, and neighbours of one kind a
+repeated group.  What is left is a regular expression without alternatives, the wrapper.
+
+The wrapper tells what to extract.  Text that it holds word for word belongs to the
+template and is dropped, except in articles, of which everything is kept.  Of the
+slots, those in articles are taken, or on pages without any, those elsewhere; slots in
+menus, notices and the like never are.  An element counts as one of the latter by its
+name, unless it holds most of the text that differs between pages.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -28,13 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerpulse.functions.ranking import stable_copy
-from ownerpulse.llm.batches import map_texts
+from ownerpulse.llm.near_duplicates import sized_side
 from ownerpulse.llm.url_filter import host
 
 SLOT = "#"
-#: Text belongs to the template when it is on this many different pages of a host, and on this share of those with its slot.
+#: Text belongs to the template when it is on this many different pages of a host, and on this share of those with its elements.
 _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.9
-_MERGE_TASKS = 32  # first alignments of a host's outlines, so that a host with many doesn't load one task
+_MERGE_TASKS = 32  # first alignments of a host's partial wrappers, so that a host with many doesn't load one task
+_HOSTS_HELD = 1000  # wrappers that a task holds before it passes them on
 
 #: Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select|math|canvas|video|audio"
@@ -119,181 +122,189 @@ def _aside_names(label: str) -> frozenset[str]:
     return frozenset().union(*(words & _ASIDE_NAMES for words in names if words <= _ASIDE_NAMES | _NEUTRAL))
 
 
-# A node of an outline or wrapper is [name, mark, children]; the mark is "" for once, "+" for repeated, "?" for
-# optional and "*" for both.
+class Item(NamedTuple):
+    """A place for text in a wrapper: the elements around it, and its text or a slot."""
 
+    path: str
+    text: int | None  # id of a text that is the same on all pages so far, None for a slot
+    mark: str  # "" for once, "+" for repeated, "?" for optional and "*" for both
+    pages: float  # different pages that have it
+    chars: float
 
-def outline(page: str) -> list:
-    """The page's elements that hold text, with neighbours of one name folded into a repeated group."""
-    return _outline(path for path, _ in blocks(page))
 
+def _text_id(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
-def _outline(paths: Iterable[tuple[str, ...]]) -> list:
-    root: list = ["", "", []]
-    for path in paths:
-        node = root
-        for depth, name in enumerate(path):
-            last = node[2][-1] if node[2] else None
-            if last is None or last[0] != name:
-                last = [name, "", []]
-                node[2].append(last)
-            elif depth == len(path) - 1:
-                last[1] = "+"
-            node = last
-    return root
 
+@lru_cache(maxsize=100_000)
+def _in_article(path: str) -> bool:
+    return any(_is_article(name) for name in path.split("/"))
 
-def _joint(a: str, b: str) -> str:
-    repeated, optional = "+" in a + b or "*" in a + b, "?" in a + b or "*" in a + b
+
+def _is_article(name: str) -> bool:
+    tag, _, label = name.partition(".")
+    return tag in _ARTICLES and _REMARKS.isdisjoint(_aside_names(label))
+
+
+def stream(page: str, weight: float = 1.0) -> list[Item]:
+    """The page as a wrapper of its own.  Text in articles always is a slot."""
+    items = []
+    for names, text in blocks(page):
+        path = "/".join(names)
+        items.append(Item(path, None if _in_article(path) else _text_id(text), "", weight, weight * len(text)))
+    return _folded(items)
+
+
+def _joint(*marks: str) -> str:
+    joined = "".join(marks)
+    repeated, optional = "+" in joined or "*" in joined, "?" in joined or "*" in joined
     return "*" if repeated and optional else "+" if repeated else "?" if optional else ""
 
 
-def align(a: list, b: list) -> list:
-    """The wrapper that matches all that either of two wrappers of one element matches."""
-    children = []
-    matcher = SequenceMatcher(None, [c[0] for c in a[2]], [c[0] for c in b[2]], autojunk=False)
-    for kind, a1, a2, b1, b2 in matcher.get_opcodes():
-        if kind == "equal":
-            children += [align(x, y) for x, y in zip(a[2][a1:a2], b[2][b1:b2])]
+def _folded(items: list[Item]) -> list[Item]:
+    """Neighbouring slots in the same elements become one repeated slot; it takes in text that isn't on all pages."""
+    out: list[Item] = []
+    for item in items:
+        last = out[-1] if out else None
+        loose = last and last.path == item.path and (last.text is None or "?" in last.mark) and (item.text is None or "?" in item.mark)
+        if loose and (last.text is None or item.text is None):
+            mark = "+" if "" in (last.mark, item.mark) or "+" in (last.mark, item.mark) else "*"
+            out[-1] = Item(item.path, None, mark, max(last.pages, item.pages), last.chars + item.chars)
         else:
-            children += [[c[0], _joint(c[1], "?"), c[2]] for c in (*a[2][a1:a2], *b[2][b1:b2])]
-    folded: list = []
-    for child in children:
-        if folded and folded[-1][0] == child[0]:
-            last = folded.pop()
-            child = align(last, child)
-            child[1] = _joint(child[1], "+")
-        folded.append(child)
-    return [a[0], _joint(a[1], b[1]), folded]
+            out.append(item)
+    return out
 
 
-def expression(wrapper: list) -> str:
-    """The wrapper as a regular expression over elements and text slots."""
-    name, mark, children = wrapper
-    inside = "".join(map(expression, children)) or SLOT
-    return f"(<{name}>{inside}</{name.partition('.')[0]}>){mark}" if name else inside
+def align(a: list[Item], b: list[Item]) -> list[Item]:
+    """The wrapper that matches all that either of two wrappers matches.
 
+    Items with the same text hold the streams together; between them, items in the
+    same elements are the same slot, and what is left over is optional.
+    """
 
-def _text_id(path: str, text: str) -> int:
-    return xxhash.xxh3_64_intdigest(f"{path} {text}") - (1 << 63)
+    def both(x: Item, y: Item) -> Item:
+        return Item(x.path, x.text if x.text == y.text else None, _joint(x.mark, y.mark), x.pages + y.pages, x.chars + y.chars)
 
+    def between(xs: list[Item], ys: list[Item]) -> list[Item]:
+        out = []
+        for kind, x1, x2, y1, y2 in SequenceMatcher(None, [x.path for x in xs], [y.path for y in ys], autojunk=False).get_opcodes():
+            if kind == "equal":
+                out += map(both, xs[x1:x2], ys[y1:y2])
+            else:
+                out += [item._replace(mark=_joint(item.mark, "?")) for item in (*xs[x1:x2], *ys[y1:y2])]
+        return out
 
-def slots(wrapper: list, varying: dict[str, int]) -> dict[str, bool]:
-    """Paths of the slots that may hold main text, each with whether it lies in an article.
+    if [x.path for x in a] == [y.path for y in b]:
+        return _folded(list(map(both, a, b)))
+    out, i, j = [], 0, 0
+    for x, y, n in SequenceMatcher(None, [x[:2] for x in a], [y[:2] for y in b], autojunk=False).get_matching_blocks():
+        out += between(a[i:x], b[j:y])
+        out += map(both, a[x : x + n], b[y : y + n])
+        i, j = x + n, y + n
+    return _folded(out)
 
-    ``varying`` has the number of characters outside the template by path.
-    """
-    found: dict[str, bool] = {}
+
+def expression(wrapper: list[Item]) -> str:
+    """The wrapper as a regular expression over elements, texts (by their ids) and slots."""
+    return "".join(f"({item.path}:{SLOT if item.text is None else item.text}){item.mark}" for item in wrapper)
+
+
+def template(wrapper: list[Item]) -> set[int]:
+    """Ids of the texts that belong to the template: those on nearly all pages that have text in the same elements."""
+    most: dict[str, float] = {}
+    for item in wrapper:
+        most[item.path] = max(most.get(item.path, 0), item.pages)
+    least = _TEMPLATE_PAGES - 0.01  # pages are sums of fractions
+    return {x.text for x in wrapper if x.text is not None and x.pages >= least and x.pages >= _TEMPLATE_SHARE * most[x.path] - 0.01}
+
+
+def slots(wrapper: list[Item], constant: set[int]) -> dict[str, bool]:
+    """Paths that may hold main text, each with whether it lies in an article."""
     inside: Counter[str] = Counter()
-    for path, chars in varying.items():
-        names = path.split("/")
+    with_article = set()
+    for item in wrapper:
+        names = item.path.split("/")
         for depth in range(1, len(names) + 1):
-            inside["/".join(names[:depth])] += chars
-    total = sum(varying.values())
-
-    def has_article(node: list) -> bool:
-        tag, _, label = node[0].partition(".")
-        return tag in _ARTICLES and _REMARKS.isdisjoint(_aside_names(label)) or any(map(has_article, node[2]))
-
-    def walk(node: list, path: tuple[str, ...], in_article: bool) -> None:
-        tag, _, label = node[0].partition(".")
-        names = _aside_names(label)
-        path = (*path, node[0]) if node[0] else path
-        article = tag in _ARTICLES and _REMARKS.isdisjoint(names)
-        title = in_article and (tag == "header" or "header" in names) and names <= {"header"}
-        most = _REMARKS.isdisjoint(names) and 2 * inside["/".join(path)] > total
-        if (tag in _ASIDE_TAGS or names) and not title and not most and tag != "body" and not has_article(node):
-            return
-        if not node[2]:
-            found["/".join(path)] = found.get("/".join(path), False) or in_article or article
-        for child in node[2]:
-            walk(child, path, in_article or article)
-
-    walk(wrapper, (), False)
-    return found
-
-
-def _template_texts(pages: DataFrame) -> DataFrame:
-    """Per ``host`` and ``path``, ``varying`` characters and the ids of ``template`` texts, from the ``texts`` of different pages."""
-    counts = (
-        pages.select("host", F.inline("texts"))
-        .groupBy("host", "path", "text")
-        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-    )
-    whole = counts.where("text is null").select("host", "path", F.col("pages").alias("_all"), F.col("chars").alias("_chars"))
-    template = (
-        counts.where((F.col("text").isNotNull()) & (F.col("pages") >= _TEMPLATE_PAGES))
-        .join(whole, ["host", "path"])
-        .where(F.col("pages") >= _TEMPLATE_SHARE * F.col("_all"))
-        .groupBy("host", "path")
-        .agg(F.collect_list("text").alias("template"), F.sum("chars").alias("_constant"))
-    )
-    varying = (F.col("_chars") - F.coalesce("_constant", F.lit(0))).alias("varying")
-    return whole.join(template, ["host", "path"], "left").select("host", "path", varying, "template")
+            prefix = "/".join(names[:depth])
+            inside[prefix] += 0 if item.text in constant else item.chars
+            if any(map(_is_article, names[depth - 1 :])):
+                with_article.add(prefix)
+    total = sum(0 if item.text in constant else item.chars for item in wrapper)
+
+    def main(path: str) -> bool:
+        names, in_article = path.split("/"), False
+        for depth, name in enumerate(names, 1):
+            tag, _, label = name.partition(".")
+            aside, prefix = _aside_names(label), "/".join(names[:depth])
+            title = in_article and (tag == "header" or "header" in aside) and aside <= {"header"}
+            most = _REMARKS.isdisjoint(aside) and 2 * inside[prefix] > total
+            if (tag in _ASIDE_TAGS or aside) and not title and not most and tag != "body" and prefix not in with_article:
+                return False
+            in_article = in_article or _is_article(name)
+        return True
+
+    return {path: _in_article(path) for path in {item.path for item in wrapper} if main(path)}
 
 
 def infer_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Wrappers of ``host`` and html: ``host``, ``wrapper`` (an expression), ``slots`` (path to whether in an article) and ``template``.
 
     ``template`` has the ids of texts that belong to the template.  Copies of a
-    page count once.  Equal outlines are merged before any alignment; a host's
-    outlines are aligned in up to 32 tasks first and their results in one.
+    page count as one page.  Every task aligns the pages that it reads and passes on one
+    wrapper per host; those are aligned in up to 32 tasks per host first and their results in one.
     """
+    known = pages.select("host", html_col, F.xxhash64("host", html_col).alias("_page"))
+    copied = stable_copy(known.groupBy("_page").agg(F.count("*").alias("_copies")).where("_copies > 1"))
+    weighed = known.join(sized_side(copied), "_page", "left").select("host", html_col, (1 / F.coalesce("_copies", F.lit(1))).alias("weight"))
+
+    def packed(wrappers: dict[str, list[Item]]) -> pa.RecordBatch:
+        texts = [json.dumps(w, ensure_ascii=False, separators=(",", ":")) for w in wrappers.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array(texts, pa.string())], names=["host", "items"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[Item]] = {}
+        for batch in batches:
+            for name, page, weight in zip(batch["host"].to_pylist(), batch[html_col].cast(pa.large_binary()), batch["weight"].to_pylist()):
+                own = stream((page.as_py() or b"").decode("utf-8", "replace"), weight)
+                found[name] = align(found[name], own) if name in found else own
+                if len(found) > _HOSTS_HELD:
+                    yield packed(found)
+                    found = {}
+        yield packed(found)
 
-    def reader():
-        def of_page(page: bytes | None) -> tuple:
-            found = [(path, "/".join(path), text) for path, text in blocks((page or b"").decode("utf-8", "replace"))]
-            texts = {(path, _text_id(path, text)): len(text) for _, path, text in found}
-            in_slot: Counter[str] = Counter()
-            for (path, _), chars in texts.items():
-                in_slot[path] += chars
-            rows = [{"path": p, "text": t, "chars": n} for (p, t), n in texts.items()]
-            rows += [{"path": p, "text": None, "chars": n} for p, n in in_slot.items()]
-            shape = json.dumps(_outline(path for path, _, _ in found), ensure_ascii=False, separators=(",", ":"))
-            return shape, _text_id("", " ".join(text for _, _, text in found)), rows
-
-        return of_page
-
-    def aligned(table: pa.Table) -> list:
-        outlines = [json.loads(x) for x in sorted(table["outline"].to_pylist())]
-        wrapper = outlines[0]
-        for other in outlines[1:]:
-            wrapper = align(wrapper, other)
-        return wrapper
+    def aligned(table: pa.Table) -> list[Item]:
+        return reduce(align, [[Item(*x) for x in json.loads(w)] for w in sorted(table["items"].to_pylist())])
 
     def partly(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.table({"host": [key[0].as_py()], "outline": [json.dumps(aligned(table), ensure_ascii=False, separators=(",", ":"))]})
+        return pa.Table.from_batches([packed({key[0].as_py(): aligned(table)})])
 
-    def finally_(key: tuple, table: pa.Table, texts: pa.Table) -> pa.Table:
+    def finished(key: tuple, table: pa.Table) -> pa.Table:
         wrapper = aligned(table)
-        varying = dict(zip(texts["path"].to_pylist(), texts["varying"].to_pylist()))
-        found = pa.array([list(slots(wrapper, varying).items())], pa.map_(pa.string(), pa.bool_()))
-        template = pa.array([sorted(t for of_path in texts["template"].to_pylist() for t in of_path or [])], pa.list_(pa.int64()))
-        return pa.table({"host": pa.array([key[0].as_py()]), "wrapper": pa.array([expression(wrapper)]), "slots": found, "template": template})
+        constant = template(wrapper)
+        found = pa.array([sorted(slots(wrapper, constant).items())], pa.map_(pa.string(), pa.bool_()))
+        return pa.table({"host": [key[0].as_py()], "wrapper": [expression(wrapper)], "slots": found, "template": pa.array([sorted(constant)], pa.list_(pa.int64()))})
 
-    fields = "outline string, page bigint, texts array<struct<path:string,text:bigint,chars:bigint>>"
-    read = stable_copy(map_texts(pages.select("host", html_col), html_col, reader, fields))
-    part = F.pmod(F.xxhash64("outline"), F.lit(_MERGE_TASKS)).alias("part")
-    outlines = read.select("host", "outline").distinct().withColumn("part", part)
-    partial = outlines.groupBy("host", "part").applyInArrow(partly, "host string, outline string")
-    texts = _template_texts(read.dropDuplicates(["host", "page"]))
-    result = "host string, wrapper string, slots map<string,boolean>, template array<bigint>"
-    return partial.groupBy("host").cogroup(texts.groupBy("host")).applyInArrow(finally_, result)
+    partial = stable_copy(weighed.mapInArrow(read, "host string, items string"))
+    part = F.pmod(F.xxhash64("items"), F.lit(_MERGE_TASKS))
+    merged = partial.groupBy("host", part.alias("part")).applyInArrow(partly, "host string, items string")
+    return merged.groupBy("host").applyInArrow(finished, "host string, wrapper string, slots map<string,boolean>, template array<bigint>")
 
 
-def main_text(page: str, slots_of_host: dict[str, bool], template: frozenset[int] = frozenset()) -> str:
-    """Text in article slots, or in the other kept slots on pages without any; blocks are joined by one space.
-
-    Template text is left out, but for an article that has no other text.
-    """
+def main_text(page: str, slots_of_host: dict[str, bool], constant: frozenset[int] = frozenset()) -> str:
+    """All text in article slots, or on pages without any, what isn't template text in the others; blocks are joined by one space."""
     kept = []
     for names, text in blocks(page):
-        path = "/".join(names)
-        if path in slots_of_host:
-            kept.append((slots_of_host[path], _text_id(path, text) not in template, text))
-    article = any(inside for inside, _, _ in kept)
-    own = any(varies for inside, varies, _ in kept if inside) or not article
-    return " ".join(text for inside, varies, text in kept if inside == article and (varies or not own))
+        in_article = slots_of_host.get("/".join(names))
+        if in_article or in_article is not None and _text_id(text) not in constant:
+            kept.append((in_article, text))
+    article = any(inside for inside, _ in kept)
+    return " ".join(text for inside, text in kept if inside == article)
+
+
+def _sent(of_host: DataFrame) -> DataFrame:
+    """The wrappers go to every task when they have 32 MB at most, so that the pages stay where they are."""
+    size = of_host.agg(F.sum(F.octet_length("_slots") + 100)).first()[0] or 0
+    return F.broadcast(of_host) if size <= 32 << 20 else of_host
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -301,10 +312,12 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
 
     A null or empty page has an empty text; pages without a host in their URL
     share one wrapper.  A column named ``text`` in the input is replaced.
+    Repeated rows stay.
     """
     named = pages.drop("text", "_slots").withColumn("_host", host(F.col(url_col)))
-    wrappers = stable_copy(infer_wrappers(named.select(F.col("_host").alias("host"), html_col), html_col))
-    joined = named.join(wrappers.select(F.col("host").alias("_host"), F.to_json(F.struct("slots", "template")).alias("_slots")), "_host").drop("_host")
+    wrappers = infer_wrappers(named.select(F.col("_host").alias("host"), html_col), html_col)
+    of_host = stable_copy(wrappers.select(F.col("host").alias("_host"), F.to_json(F.struct("slots", "template")).alias("_slots")))
+    joined = named.join(_sent(of_host), "_host").drop("_host")
     out = [c for c in joined.columns if c not in (html_col, "_slots")]
     schema = joined.select(*out).schema.add("text", "string")
 

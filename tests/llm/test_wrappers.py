@@ -1,3 +1,5 @@
+from functools import reduce
+
 from ownerpulse.llm import wrappers
 
 PAGE = """<html><head><title>No</title><style>p{}</style></head><body class="with-sidebar"><nav><ul><li><a href="/">Home</a><li>News</ul></nav>
@@ -5,10 +7,34 @@ PAGE = """<html><head><title>No</title><style>p{}</style></head><body class="wit
 <form>Name<input></form><footer>&copy; Us</footer></body></html>"""
 
 
-def test_alignment_makes_groups_optional_or_repeated():
-    one = wrappers.outline("<body><div><p>a</p></div></body>")
-    two = wrappers.outline("<body><h1>t</h1><div><p>a<p>b</div></body>")
-    assert wrappers.expression(wrappers.align(one, two)) == "(<body>(<h1>#</h1>)?(<div>(<p>#</p>)+</div>)</body>)"
+def _marks(*pages):
+    wrapper = reduce(wrappers.align, map(wrappers.stream, pages))
+    return [(x.path, x.text is None, x.mark) for x in wrapper], wrappers.template(wrapper)
+
+
+def test_alignment_makes_slots_and_groups_optional_or_repeated():
+    page = "<body><div>Site</div><p>a%d</p>%s<ul><li>Call us</ul></body>"
+    found, template = _marks(page % (1, ""), page % (2, "<p>b</p><p>c</p>"), page % (3, "<h2>New</h2>"))
+    assert found == [("body/div/#", False, ""), ("body/p", True, "+"), ("body/h2", False, "?"), ("body/ul/li", False, "")]
+    assert template == {wrappers._text_id("Site"), wrappers._text_id("Call us")}
+
+
+def test_headings_shared_by_articles_stay(spark):
+    """Only alignment can tell template text from the rest here: no element has a telling name, and no two pages have the same elements."""
+    recipe = "<div>Great Site</div><article><h1>Dish %d</h1><h2>Ingredients</h2>%s<h2>Method</h2><p>Cook %d.</p></article><div>Call us</div>"
+    plain = "<div>Great Site</div><div><h1>Dish %d</h1>%s</div><div>Call us</div>"
+    for pages in (2, 4, 9):
+        steps = ["<p>Step.</p>" * i for i in range(pages)]
+        found = _texts(spark, [("http://a.example/", recipe % (i, s, i)) for i, s in enumerate(steps)])
+        assert found == [" ".join([f"Dish {i} Ingredients", *["Step."] * i, f"Method Cook {i}."]) for i in range(pages)]
+        found = _texts(spark, [("http://b.example/", plain % (i, f"<p>Part {i}.</p>" * i)) for i in range(pages)])
+        want = [" ".join([f"Dish {i}", *[f"Part {i}."] * i]) for i in range(pages)]
+        assert found == (want if pages > 2 else [f"Great Site {w} Call us" for w in want])
+
+
+def test_many_copies_of_a_page_are_one_page(spark):
+    page = "<div><p>Story %d is told here.</p></div>"
+    assert _texts(spark, [("http://a.example/", page % (i // 30)) for i in range(31)]) == ["Story 0 is told here."] * 30 + ["Story 1 is told here."]
 
 
 def test_main_text_of_pages(spark):
