@@ -36,5 +36,6 @@ def map_texts(
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
             old = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays(old + columns, names=kept + added.names)
+        pa.default_memory_pool().release_unused()  # workers live on after a task
 
     return df.select(*kept, text_col).mapInArrow(run, schema)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -72,14 +72,19 @@ class BytePairCodec:
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.ids = {token: np.int32(rank).tobytes() for token, rank in self.ranks.items()}
         self.split = regex.compile(split).findall
-        self.automaton = ahocorasick.Automaton()
-        for token in self.ranks:
-            self.automaton.add_word(token, token)
-        self.automaton.make_automaton()
         self.reach = max(map(len, ranks))
-        self.apart = lru_cache(maxsize=1 << 18)(self._apart)
+        self.apart = lru_cache(maxsize=1 << 17)(self._apart)
         self.words = _Words(self.encode_word)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds tokens in text; decoding does without it."""
+        found = ahocorasick.Automaton()
+        for token in self.ranks:
+            found.add_word(token, token)
+        found.make_automaton()
+        return found
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
         return np.frombuffer(b"".join(map(self.words.__getitem__, self.split(text))), np.int32)
