@@ -17,10 +17,6 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def day_offset(when: Column | str, anchor: Column | str) -> Column:
-    """Whole days from ``anchor`` (a date) to the calendar date of ``when``."""
-    return F.datediff(F.to_date(col(when)), col(anchor))
-
 
 def exact_ratio(num: Column | str, den: Column | str, places: int, in_scale: int = 0) -> Column:
     """``num / den`` rounded half up to ``places`` decimals, as a double.
@@ -35,10 +31,6 @@ def exact_ratio(num: Column | str, den: Column | str, places: int, in_scale: int
     return F.round(q, places).cast("double")
 
 
-def half_up(x: Column | str, places: int) -> Column:
-    """Round a number half up to ``places`` decimals, returned as a double."""
-    return F.round(col(x), places).cast("double")
-
 
 def money_sum(x: Column | str) -> Column:
     """Exact sum of a money column, typed ``decimal(20,2)``."""
@@ -91,8 +83,3 @@ def two_sided_normal_p(z: Column | str) -> Column:
         F.coalesce(arg.cast("double"), F.lit(0.0)),
     ).cast("double")
     return F.when(col(z).isNull(), F.lit(None).cast("double")).otherwise(erfc)
-
-
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, for tables whose rows equal in ``keys`` are copies."""
-    return df.dropDuplicates(list(keys))

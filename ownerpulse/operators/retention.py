@@ -132,9 +132,9 @@ def churn_reactivation(owners: DataFrame, app_events: DataFrame, gap_days: int =
 
 
 def reactivation_by_last_touch(
-    app_events: DataFrame, touches: DataFrame, gap_days: int = 30
+    owners: DataFrame, app_events: DataFrame, touches: DataFrame, gap_days: int = 30
 ) -> DataFrame:
-    """Reactivations by the channel of the owner's last delivered touch before the return day.
+    """Reactivations of registered owners by the channel of the owner's last delivered touch before the return day.
 
     An as-of lookup without pairs: each owner's touch days (with the day's
     last channel by time and touch id) and return days are stacked and one
@@ -142,7 +142,7 @@ def reactivation_by_last_touch(
     channel forward.  A return with no earlier delivered touch counts under
     'none'.
     """
-    returns = activity_gaps(app_events).where(F.col("gap") >= gap_days)
+    returns = activity_gaps(app_events).where(F.col("gap") >= gap_days).join(owners.select("owner_id"), "owner_id", "left_semi")
     delivered = (
         touches.where(F.col("touch_status") == "delivered")
         .select("touch_id", "owner_id", "channel", "touch_ts")

@@ -3,7 +3,7 @@ WITH d AS (
   WHERE event_name IN ('app_login', 'feature_use', 'content_click', 'purchase_intent', 'order_create')
 ), g AS (
   SELECT owner_id, dt, date_diff('day', LAG(dt) OVER (PARTITION BY owner_id ORDER BY dt), dt) AS gap FROM d
-), r AS (SELECT owner_id, dt AS return_date FROM g WHERE gap >= 30),
+), r AS (SELECT owner_id, dt AS return_date FROM g WHERE gap >= 30 AND owner_id IN (SELECT owner_id FROM owners)),
 t AS (SELECT DISTINCT touch_id, owner_id, channel, touch_ts FROM touches WHERE touch_status = 'delivered'),
 td AS (
   SELECT owner_id, d AS touch_date, channel FROM (

@@ -46,4 +46,4 @@ def churn_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reactivation_by_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return retention.reactivation_by_last_touch(t.app_events, t.touches)
+    return retention.reactivation_by_last_touch(t.owners, t.app_events, t.touches)

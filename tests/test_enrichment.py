@@ -32,7 +32,7 @@ def test_month_end_term(spark):
     assert r.renewal_window == "new_purchase" and r.term_status == "active"
 
 
-def test_half_up_revenue(spark):
+def test_revenue_is_rounded_half_to_even(spark):
     purchases = spark.createDataFrame(
         [(1, 7, None, "K105", None, None, dt.datetime(2025, 5, 1), "app", "paid", 0.105,
           Decimal("249.70"), Decimal("166.00"), Decimal("83.70"))],
