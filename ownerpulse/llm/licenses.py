@@ -28,7 +28,6 @@ EQUIVALENT = {
     "authorised": "authorized",
     "favour": "favor",
     "fulfilment": "fulfillment",
-    "merchantability": "merchantability",
     "organisation": "organization",
     "per cent": "percent",
     "while": "whilst",
@@ -110,33 +109,46 @@ def common_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license_id string, license_text string")
 
 
-def match_licenses(documents: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``license_digest`` of the whole text and ``license_ids``, the known licences that the text, a paragraph or a line of it is a copy of.
+#: Known licences are copied to every executor up to this number of digests (about 100 MB); beyond it, digests are shuffled.
+BROADCAST_DIGESTS = 500_000
 
-    ``known`` has ``license_id`` and ``license_text``.  All licences found are
-    named once, in order.  ``license_ids`` is null where nothing matches and for
-    null or empty texts; columns of these names in the input are replaced.
 
-    The digests of known licences go to every task as one row, so texts aren't moved.
-    """
-    by_digest = (
+def _by_digest(known: DataFrame) -> DataFrame:
+    """Licences of every known digest, marked for broadcast when they are few."""
+    ids = (
         known.select("license_id", digest(F.col("license_text")).alias("_digest"))
         .where(F.col("_digest").isNotNull())
         .groupBy("_digest")
         .agg(F.collect_set("license_id").alias("_ids"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("_digest", "_ids"))).alias("_known"))
     )
+    few = ids.limit(BROADCAST_DIGESTS + 1).count() <= BROADCAST_DIGESTS
+    return F.broadcast(ids) if few else ids
+
+
+def match_licenses(documents: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
+    """For every row, ``license_digest`` of the whole text and ``license_ids``, the known licences that the text, a paragraph or a line of it is a copy of.
+
+    ``known`` has ``license_id`` and ``license_text``.  All licences found are
+    named once, in order.  ``license_ids`` is null where nothing matches and for
+    null or empty texts; columns of these names in the input are replaced.  Rows keep
+    their other columns but not the text, and repeated rows stay repeated.
+
+    Digests of texts and their parts meet those of known licences in a hash join.
+    Only digests that match go on to be gathered by row, so texts are never moved.
+    """
+    kept = [c for c in documents.columns if c not in (text_col, "license_digest", "license_ids")]
     words = F.col("_words")
     parts = F.array_distinct(F.concat(F.split(words, r"\n *\n[ \n]*"), F.split(words, r"\n")))
-    found = F.array_intersect(F.array_append(F.transform("_parts", lambda part: F.sha2(_spelled(part).cast("binary"), 256)), F.col("license_digest")), F.map_keys("_known"))
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda d: F.element_at("_known", d)))))
-    return (
-        documents.drop("license_ids", "license_digest")
-        .withColumn("_words", _words(F.col(text_col)))
+    digests = F.transform("_parts", lambda part: F.sha2(_spelled(part).cast("binary"), 256))
+    rows = (
+        documents.select(F.struct(*kept).alias("_row"), F.xxhash64(text_col).alias("_text"), _words(F.col(text_col)).alias("_words"))
         .withColumn("license_digest", _hashed(_spelled(words)))
         .withColumn("_parts", parts)
-        .crossJoin(F.broadcast(by_digest))
-        .withColumn("_found", found)
-        .withColumn("license_ids", F.when(F.size("_found") > 0, ids))
-        .drop("_words", "_parts", "_known", "_found")
     )
+    # The whole text comes first and stands for its row, whether it matches or not.
+    looked_up = rows.select("_row", "_text", "license_digest", F.posexplode(F.concat(F.array("license_digest"), digests)).alias("_place", "_digest"))
+    found = looked_up.join(_by_digest(known), "_digest", "left").where("_place = 0 or _ids is not null")
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_ids"))))
+    per_row = found.groupBy("_row", "_text", "license_digest").agg(ids.alias("_found"), F.count_if(F.col("_place") == 0).cast("int").alias("_times"))
+    repeated = per_row.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
+    return repeated.select("_row.*", "license_digest", F.when(F.size("_found") > 0, F.col("_found")).alias("license_ids"))

@@ -82,6 +82,21 @@ def test_whole_licences_and_single_lines_are_found(spark):
     assert nothing.where("license_ids is null").count() == len(rows)
 
 
+def test_licence_lookup_keeps_every_row_in_both_joins(spark, monkeypatch):
+    """Repeated rows, repeated ids, clashing names and a very long text, with known digests broadcast and shuffled."""
+    known = spark.createDataFrame([("a", "Use it freely."), ("b", "Keep this note.")], "license_id string, license_text string")
+    long_text = "filler words go on\n" * 50_000 + "KEEP this note"
+    rows = [(1, "use it freely", "x"), (1, "use it freely", "x"), (1, "Use it\nfreely", "x"), (1, "other", "x"), (None, long_text, None), (2, None, "y"), (2, "keep this note\nuse it freely", "y")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _digest string")
+    want = sorted([(1, "x", ["a"])] * 3 + [(1, "x", None), (None, None, ["b"]), (2, "y", None), (2, "y", ["a", "b"])], key=repr)
+    for bound in (licenses.BROADCAST_DIGESTS, 0):
+        monkeypatch.setattr(licenses, "BROADCAST_DIGESTS", bound)
+        found = licenses.match_licenses(docs, known)
+        assert found.columns == ["doc_id", "_digest", "license_digest", "license_ids"]
+        assert sorted([(r.doc_id, r[1], r.license_ids) for r in found.collect()], key=repr) == want
+        assert licenses.match_licenses(docs.limit(0), known).count() == 0
+
+
 def test_hosts_of_urls(spark):
     urls = {"http://[2001:db8::1]:80/x": "[2001:db8::1]", "https://u:p@[::1]": "[::1]", "//A.example.:8/": "a.example", "mailto:x": "", "http://[2001:db8::2]/": "[2001:db8::2]"}
     found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_filter.host(F.col("url")).alias("h")).collect()
