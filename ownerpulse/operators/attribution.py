@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 MODELS = ["first_touch", "last_touch", "linear", "position_based"]
 
+PATH_BLOCK = 10_000  # ranks of one owner's touches that meet purchases in one task
+
 _W = T.DecimalType(22, 18)  # exact-enough credit weight
 _CREDIT = T.DecimalType(38, 12)
 
@@ -115,13 +117,20 @@ def purchase_path_lengths(
 
 
 def conversion_paths(purchases: DataFrame, touches: DataFrame) -> DataFrame:
-    """One row per (paid purchase, path touch) with positions from each end."""
+    """One row per (paid purchase, path touch) with positions from each end.
+
+    Purchases meet touches by owner and block of ranks, so the long paths of a
+    very active owner are built by several tasks.
+    """
     delivered = delivered_touches(touches, persist=True)
     paid = _paid(purchases)
     counts = channel_counts_at_purchase_dates(purchases, touches, delivered, paid)
     lengths = purchase_path_lengths(purchases, touches, counts, paid)
-    ranked = ranked_touches(touches, delivered)
-    return lengths.join(ranked, "owner_id").where(F.col("rn_first") <= F.col("touch_count")).select(
+    block = F.floor((F.col("rn_first") - 1) / PATH_BLOCK)
+    ranked = ranked_touches(touches, delivered).withColumn("_block", block)
+    last_block = F.floor((F.col("touch_count") - 1) / PATH_BLOCK)
+    lengths = lengths.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)))
+    return lengths.join(ranked, ["owner_id", "_block"]).where(F.col("rn_first") <= F.col("touch_count")).select(
         "purchase_id",
         "owner_id",
         "gross_revenue",

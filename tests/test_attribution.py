@@ -77,6 +77,13 @@ def test_position_weights(paths_input):
     assert round(sum(by[600].values()), 6) == 100.0
 
 
+def test_paths_do_not_depend_on_rank_blocks(paths_input, monkeypatch):
+    """With two ranks a block, paths of three and four touches cross blocks."""
+    whole = sorted(map(tuple, attribution.conversion_paths(*paths_input).collect()))
+    monkeypatch.setattr(attribution, "PATH_BLOCK", 2)
+    assert sorted(map(tuple, attribution.conversion_paths(*paths_input).collect())) == whole and len(whole) == 13
+
+
 def test_weights_sum_to_one_per_model(paths_input):
     purchases, touches = paths_input
     paths = attribution.conversion_paths(purchases, touches)
