@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownerpulse.operators import funnel, retention
+from ownerpulse.operators import buying, funnel, retention
 from ownerpulse.sources.tables import Tables
 
 
@@ -47,3 +47,13 @@ def churn_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reactivation_by_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return retention.reactivation_by_last_touch(t.owners, t.app_events, t.touches)
+
+
+def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return buying.time_to_first_purchase(t.owners, t.purchases)
+
+
+def owner_month_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return buying.owner_month_features(t.owners, t.owner_stage_snapshots, t.app_events, t.touches, t.purchases)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownerpulse.operators import activity, drift, experiments, outreach, propensity
+from ownerpulse.operators import activity, contact_caps, drift, experiments, outreach, propensity
 from ownerpulse.plans.experiments import experiment_user_metrics
 from ownerpulse.plans.modeling import with_features
 from ownerpulse.sources.tables import Tables
@@ -42,3 +42,8 @@ def holdout_incrementality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     owners = Tables(spark, tables_dir).owners
     return with_features(spark, tables_dir, lambda table: drift.model_feature_drift(table, owners))
+
+
+def contact_cap_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return contact_caps.contact_cap_replay(t.touches, t.owners, t.app_events, t.purchases)
