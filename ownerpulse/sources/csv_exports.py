@@ -6,6 +6,7 @@ cell are doubled, cells may hold line breaks, times have up to six decimals, and
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,15 +50,21 @@ def typed(cell: Column, field: T.StructField, table: str) -> Column:
     return F.when(cell.isNull() | fits, value).otherwise(problem.cast(kind)).alias(field.name)
 
 
-def read_exports(spark: SparkSession, exports_dir: str, schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
-    """Every table from ``<exports_dir>/<name>.csv``, its columns matched by header name."""
+def read_exports(
+    spark: SparkSession, exports_dir: str, schemas: dict[str, T.StructType] | None = None, unbroken: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Every table from ``<exports_dir>/<name>.csv``, its columns matched by header name.
+
+    A file whose cells may hold line breaks is read by one task.  Tables named in
+    ``unbroken`` have none in their cells, so Spark splits their files among tasks.
+    """
     frames, problems = {}, []
     for name, declared in (schemas or RAW_TABLES).items():
         path = f"{exports_dir.rstrip('/')}/{name}.csv"
         if not found_paths(spark, path):
             problems.append(f"{name}: missing at {path}")
             continue
-        cells = spark.read.options(**CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=_NO_CELL, emptyValue="").csv(path)
+        cells = spark.read.options(**CSV_FORMAT, multiLine=name not in unbroken, enforceSchema=False, mode="FAILFAST", nullValue=_NO_CELL, emptyValue="").csv(path)
         missing = [f.name for f in declared if f.name not in cells.columns]
         problems += [f"{name}.{column}: missing column" for column in missing]
         if not missing:
@@ -76,7 +83,10 @@ def _text_characters(schema: T.StructType) -> Column:
     return F.coalesce(F.sum(reduce(Column.__add__, texts, F.lit(0))), F.lit(0))
 
 
-def load_csv_exports(spark: SparkSession, exports_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store typed copies of all exported tables, or none, and return rows, null cells and characters per table."""
+def load_csv_exports(spark: SparkSession, exports_dir: str, target_dir: str | None = None, unbroken: Collection[str] = ()) -> DataFrame:
+    """Store typed copies of all exported tables, or none, and return rows, null cells and characters per table.
+
+    Name large tables without line breaks inside cells in ``unbroken`` (see ``read_exports``).
+    """
     figures = {"row_count": F.count(F.lit(1)), "null_cells": _null_cells, "text_characters": _text_characters}
-    return store_copies(spark, read_exports(spark, exports_dir), target_dir or output_path(spark, "exports"), figures)
+    return store_copies(spark, read_exports(spark, exports_dir, unbroken=unbroken), target_dir or output_path(spark, "exports"), figures)

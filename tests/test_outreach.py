@@ -129,3 +129,21 @@ def test_published_files_are_in_report_order(spark, data_root):
     revenue = [float(line.split(",")[header.split(",").index("gross_revenue")]) for line in lines]
     assert revenue == sorted(revenue, reverse=True)
     assert [line.split(",")[0] for line in lines] == [r.row_key for r in sorted(rows, key=lambda r: r.position) if r.table_name == "channel_funnel"]
+
+
+def test_exports_without_broken_lines_are_split(spark, scratch_dir):
+    """One large file is read by several tasks, its header once, and an empty table has figures too."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    rows = spark.range(20_000).select("id", F.concat(F.lit('say "hi", '), F.col("id")).alias("note")).coalesce(1)
+    rows.write.options(**csv_exports.CSV_FORMAT).csv(os.path.join(scratch_dir, "big.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        split = csv_exports.read_exports(spark, scratch_dir, {"big": schema}, unbroken=["big"])["big"]
+        whole = csv_exports.read_exports(spark, scratch_dir, {"big": schema})["big"]
+        assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert split.exceptAll(rows).isEmpty() and split.count() == 20_000
+        figures = loading.store_copies(spark, {"big": split, "none": split.where("id < 0")}, os.path.join(scratch_dir, "copies"), {"n": F.count(F.lit(1)), "top": F.max("id")})
+        assert sorted(map(tuple, figures.collect())) == [("big", 20_000, 19_999), ("none", 0, None)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
