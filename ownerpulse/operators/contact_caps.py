@@ -66,7 +66,8 @@ def contact_cap_replay(
 
     Only touches that the replay allows count towards the caps, so a decision depends on
     those before it.  Rows are therefore sorted by owner and time and read as a stream: a
-    task holds a few times per owner, however many touches the owner has.
+    task holds a few times per owner, however many touches the owner has.  Touches without a
+    time have no place in the order and are left out.
     """
     out = owners.where("marketing_consent = 'opt_out'").select("owner_id", F.lit(True).alias("opted_out")).distinct()
     left = app_events.where("event_name = 'push_unsubscribe'").groupBy("owner_id").agg(F.min("event_ts").alias("left_at"))
