@@ -196,7 +196,8 @@ def search(
         .select("dim", F.col("q.id").alias("query_ids"), F.flatten("q.vector").alias("query_vectors"))
     )
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    visits = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, ["dim", "shard"])
+    # Spark's size estimates don't count the copies that ``explode`` makes: unhinted, it would broadcast them all through the driver.
+    visits = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index.hint("merge"), ["dim", "shard"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,3 +47,11 @@ def test_repeated_ids_are_found_once(spark):
     for query in (0, 20):
         near = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
         assert len(near) == len(set(near)) == 20 and query not in near
+
+
+def test_blocks_of_queries_are_not_broadcast(spark):
+    """Every shard gets a copy of all queries; a broadcast would pass these copies through one process."""
+    table = _table(spark, [(i, [i, 1]) for i in range(1, 60)])
+    found = neighbours.search(neighbours.build_index(table, rows_per_shard=10), table, k=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
