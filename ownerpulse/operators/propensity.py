@@ -30,6 +30,17 @@ CHARGING = "K106"
 SMART_DRIVE = "K107"
 BENEFIT_BUNDLE = "K108"
 
+_PART_BYTES = 256 << 20  # of feature values in one partition of the training rows
+
+
+def in_few_parts(training: DataFrame, rows: int, columns: int) -> DataFrame:
+    """``training`` in one partition per core, or more when these would grow large.
+
+    A fit passes over its rows about 70 times, and every partition answers to the driver each time.
+    """
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    return training.coalesce(max(cores, -(-rows * columns * 8 // _PART_BYTES)))
+
 
 def scored(features: DataFrame, in_training: Column | None = None, max_iter: int = 1000) -> DataFrame:
     """``features`` with the score of a model fitted where ``in_training`` holds (everywhere by default).
@@ -45,6 +56,7 @@ def scored(features: DataFrame, in_training: Column | None = None, max_iter: int
     weight = F.lit(0.0)
     for cls, n_cls in counts.items():
         weight = F.when(F.col(LABEL) == cls, F.lit(n / (2.0 * n_cls))).otherwise(weight)
+    rows = training.select("_encoded", F.col(LABEL).cast("double").alias("_label"), weight.alias("_weight"))
     model = LogisticRegression(
         featuresCol="_encoded",
         labelCol="_label",
@@ -58,7 +70,7 @@ def scored(features: DataFrame, in_training: Column | None = None, max_iter: int
         fitIntercept=True,
         maxIter=max_iter,
         tol=1e-9,
-    ).fit(training.select("_encoded", F.col(LABEL).cast("double").alias("_label"), weight.alias("_weight")))
+    ).fit(in_few_parts(rows, n, len(columns)))
     return model.transform(encoded).select(*features.columns, vector_to_array("_probability")[1].alias(SCORE))
 
 

@@ -131,3 +131,11 @@ def test_exact_median_even_count(spark):
     )
     m = features.exact_medians(df, ["x"]).collect()[0]
     assert (m.non_null, m.median) == (4, 2.5)
+
+
+def test_training_rows_lie_in_few_partitions(spark):
+    """Each partition answers to the driver on every pass of a fit, so their number follows cores and bytes, not the table's files."""
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 10 * cores)
+    assert propensity.in_few_parts(rows, 1000, 50).rdd.getNumPartitions() == cores
+    assert propensity.in_few_parts(rows, cores * 2**21, 32).rdd.getNumPartitions() == 2 * cores
