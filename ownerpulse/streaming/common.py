@@ -87,6 +87,17 @@ def read_partitions(spark: SparkSession, path: str, partition: str, values: list
     return spark.read.option("basePath", path).parquet(*paths)
 
 
+def one_per_key(rows: DataFrame, key: str, partition: str) -> DataFrame:
+    """One of the copies of each row, ready to be stored by ``partition``.
+
+    Rows are range-partitioned on (day, id): a busy day spreads over several tasks
+    while each task writes files for only a few days.  Copies share both, so
+    they meet in the same task and need no shuffle of their own.  Without a given
+    number, Spark sets the number of tasks by the size of the batch.
+    """
+    return rows.repartitionByRange(partition, key).dropDuplicates([partition, key])
+
+
 def merge_new_rows(
     batch: DataFrame,
     store_path: str,
@@ -98,28 +109,27 @@ def merge_new_rows(
 
     ``recount`` receives the rows now stored in those partitions (earlier rows
     plus the appended ones) to refresh aggregates.  Rows with the same key are
-    copies, so the first one is kept.  Re-running the same batch after a
-    failure appends nothing twice.  The new rows are cached for the length of
-    the merge only; a lost copy is recomputed from the same batch files.
+    copies, so one is kept.  Re-running the same batch after a
+    failure appends nothing twice.  New rows that ``recount`` reads again are cached for the
+    length of the merge only; a lost copy is recomputed from the same batch files.
     """
     spark = batch.sparkSession
     parts = batch_keys(batch, partition)
     if not parts:
         return []
-    rows = batch.dropDuplicates([key])
     old = read_partitions(spark, store_path, partition, parts)
     if old is not None:
-        old = old.select(*rows.columns)
-        rows = rows.join(old.select(key), key, "left_anti")
+        old = old.select(*batch.columns)
+        batch = batch.join(old.select(key), key, "left_anti")
+    rows = one_per_key(batch, key, partition)
+    if recount is None:
+        rows.write.mode("append").partitionBy(partition).parquet(store_path)
+        return parts
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Range-partition on (day, id): a busy day spreads over several tasks
-        # while each task writes files for only a few days.  Without a given
-        # number, Spark sets the number of tasks by the size of the batch.
-        rows.repartitionByRange(partition, key).write.mode("append").partitionBy(partition).parquet(store_path)
-        if recount is not None:
-            # ``old`` was listed before the append, so the union holds each row once.
-            recount(rows if old is None else old.unionByName(rows))
+        rows.write.mode("append").partitionBy(partition).parquet(store_path)
+        # ``old`` was listed before the append, so the union holds each row once.
+        recount(rows if old is None else old.unionByName(rows))
     finally:
         rows.unpersist()
     return parts

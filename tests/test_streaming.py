@@ -11,6 +11,7 @@ from ownerpulse.operators.sql import check_sql
 from ownerpulse.plans import growth, streams
 from ownerpulse.sources.schemas import RAW_TABLES
 from ownerpulse.streaming import events
+from ownerpulse.streaming.common import one_per_key
 from tests.oracle import assert_frames_match, duckdb_result
 
 
@@ -119,3 +120,10 @@ def test_continuous_run_then_stop(spark, sf01, growing_tables):
         query.stop()
     expected = duckdb_result(sf01, check_sql("streaming_touch_delivery"))
     assert_frames_match(job.result().toPandas(), expected, key=["touch_date", "channel"])
+
+
+def test_copies_are_dropped_in_the_shuffle_that_sorts_rows_for_storage(spark):
+    rows = spark.createDataFrame([(i % 40, f"day {i % 4}", "x" * (i % 40)) for i in range(100)], "id long, day string, text string")
+    kept = one_per_key(rows, "id", "day")
+    assert sorted(kept.collect()) == sorted(rows.distinct().collect())
+    assert kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
