@@ -72,13 +72,13 @@ def conversion_label(
     converted = (
         purchases.where(F.col("purchase_status") == "paid")
         .select("owner_id", F.to_date("purchase_ts").alias("purchase_date"))
-        .join(a, "owner_id")
+        .join(a.hint("merge"), "owner_id")
         .where(F.datediff("purchase_date", "assigned_at").between(0, days))
         .select("owner_id")
         .distinct()
         .withColumn("hit", F.lit(1))
     )
-    return a.join(converted, "owner_id", "left").select(
+    return a.join(converted.hint("merge"), "owner_id", "left").select(
         "owner_id", F.coalesce("hit", F.lit(0)).cast("int").alias(LABEL)
     )
 
@@ -104,6 +104,9 @@ def model_features(
 
     Touch counts are zero for untouched owners.  They cover all touches, also
     those after assignment; that leak is part of the definition.
+
+    Every side has about a row per owner.  Files of such short rows are so well compressed
+    that Spark would broadcast millions of them, so the joins are told to shuffle.
     """
     vehicle = primary_vehicle(owner_vehicles).select(
         "owner_id", "model_segment", "energy_type", "vehicle_age_bucket", "has_advanced_driver_assist"
@@ -112,10 +115,10 @@ def model_features(
     o = owners.select("owner_id", "city_tier", "acquisition_channel", "lifecycle_stage", "marketing_consent")
     f = owner_features.select("owner_id", *OWNER_PROFILE)
     j = (
-        o.join(f, "owner_id")
-        .join(vehicle, "owner_id")
-        .join(label, "owner_id")
-        .join(touch_features(touches), "owner_id", "left")
+        o.join(f.hint("merge"), "owner_id")
+        .join(vehicle.hint("merge"), "owner_id")
+        .join(label.hint("merge"), "owner_id")
+        .join(touch_features(touches).hint("merge"), "owner_id", "left")
     )
     return j.select(
         "owner_id",

@@ -139,3 +139,9 @@ def test_training_rows_lie_in_few_partitions(spark):
     rows = spark.range(0, 1000, 1, 10 * cores)
     assert propensity.in_few_parts(rows, 1000, 50).rdd.getNumPartitions() == cores
     assert propensity.in_few_parts(rows, cores * 2**21, 32).rdd.getNumPartitions() == 2 * cores
+
+
+def test_owner_rows_are_never_broadcast(spark, sf01):
+    """A few megabytes of well-compressed files can hold millions of owners."""
+    table = modeling.model_features(spark, sf01)
+    assert "Broadcast" not in table._jdf.queryExecution().sparkPlan().toString()
