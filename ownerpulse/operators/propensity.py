@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerpulse.operators import evaluation
@@ -33,13 +33,16 @@ BENEFIT_BUNDLE = "K108"
 _PART_BYTES = 256 << 20  # of feature values in one partition of the training rows
 
 
-def in_few_parts(training: DataFrame, rows: int, columns: int) -> DataFrame:
-    """``training`` in one partition per core, or more when these would grow large.
+def few_parts(spark: SparkSession, rows: int, columns: int) -> int:
+    """One partition per core, or more when these would grow large.
 
     A fit passes over its rows about 70 times, and every partition answers to the driver each time.
     """
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    return training.coalesce(max(cores, -(-rows * columns * 8 // _PART_BYTES)))
+    return max(spark.sparkContext.defaultParallelism, -(-rows * columns * 8 // _PART_BYTES))
+
+
+def in_few_parts(training: DataFrame, rows: int, columns: int) -> DataFrame:
+    return training.coalesce(few_parts(training.sparkSession, rows, columns))
 
 
 def scored(features: DataFrame, in_training: Column | None = None, max_iter: int = 1000) -> DataFrame:

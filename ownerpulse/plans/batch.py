@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +111,7 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies = current_copies(spark)
     checks = quality.data_quality_report(spark, copies)
     analysis = run_growth_analysis(spark, copies, checks)
-    mf = modeling.model_features(spark, copies).persist(StorageLevel.MEMORY_AND_DISK)
+    mf = modeling.persisted_features(spark, copies)
     try:
         metrics = modeling.store_model_metrics(spark, mf)
         audience = modeling.store_audience(spark, mf)

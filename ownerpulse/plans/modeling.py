@@ -32,12 +32,22 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def persisted_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The modelling table kept in memory, in few partitions; callers unpersist it.
+
+    Spark doesn't merge small partitions of a table that it keeps, and each pass over the table would visit all of them.
+    """
+    table = model_features(spark, tables_dir)
+    parts = propensity.few_parts(spark, Tables(spark, tables_dir).owners.count(), len(table.columns))
+    return table.repartition(parts, "owner_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def with_features(spark: SparkSession, tables_dir: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``use`` of the modelling table, which stays in memory while figures are fitted on it.
 
     The result is lazy; what it reads of the table after that is computed anew.
     """
-    table = model_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    table = persisted_features(spark, tables_dir)
     try:
         return use(table)
     finally:

@@ -145,3 +145,14 @@ def test_owner_rows_are_never_broadcast(spark, sf01):
     """A few megabytes of well-compressed files can hold millions of owners."""
     table = modeling.model_features(spark, sf01)
     assert "Broadcast" not in table._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_kept_model_table_has_few_partitions(spark, sf01):
+    """Every pass over the table visits each partition, so shuffle partitions aren't kept one by one."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        parts = modeling.with_features(spark, sf01, lambda table: table.rdd.getNumPartitions())
+        assert parts == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
