@@ -56,7 +56,7 @@ def ranked_touches(touches: DataFrame, delivered: DataFrame | None = None) -> Da
     within = Window.partitionBy("owner_id", "touch_date").orderBy("touch_ts", "touch_id")
     return (
         t.withColumn("day_rank", F.row_number().over(within))
-        .join(per_day.select("owner_id", "touch_date", "before"), ["owner_id", "touch_date"])
+        .join(per_day.select("owner_id", "touch_date", "before").hint("merge"), ["owner_id", "touch_date"])
         .select(
             "owner_id",
             "touch_id",
@@ -86,7 +86,7 @@ def channel_counts_at_purchase_dates(
     per_day = t.groupBy("owner_id", "touch_date", "channel").agg(F.count(F.lit(1)).alias("cnt"))
     marks = paid.select("owner_id", "purchase_date").distinct()
     owner_channels = per_day.select("owner_id", "channel").distinct()
-    mark_rows = marks.join(owner_channels, "owner_id").select(
+    mark_rows = marks.join(owner_channels.hint("merge"), "owner_id").select(
         "owner_id",
         F.col("purchase_date").alias("d"),
         "channel",
@@ -113,7 +113,7 @@ def purchase_path_lengths(
     paid = paid if paid is not None else _paid(purchases)
     counts = counts if counts is not None else channel_counts_at_purchase_dates(purchases, touches, paid=paid)
     n = counts.groupBy("owner_id", "purchase_date").agg(F.sum("k").cast("int").alias("touch_count"))
-    return paid.join(n, ["owner_id", "purchase_date"])
+    return paid.join(n.hint("merge"), ["owner_id", "purchase_date"])
 
 
 def conversion_paths(purchases: DataFrame, touches: DataFrame) -> DataFrame:
@@ -186,8 +186,8 @@ def _purchase_channel_weights(purchases: DataFrame, touches: DataFrame) -> DataF
     last = ranked.select(
         "owner_id", F.col("rn_first").alias("touch_count"), F.col("channel").alias("last_channel")
     )
-    per_purchase = lengths.join(first, "owner_id").join(last, ["owner_id", "touch_count"])
-    rows = per_purchase.join(counts, ["owner_id", "purchase_date"])
+    per_purchase = lengths.join(first.hint("merge"), "owner_id").join(last.hint("merge"), ["owner_id", "touch_count"])
+    rows = per_purchase.join(counts.hint("merge"), ["owner_id", "purchase_date"])
     n = F.col("touch_count")
     k = F.col("k")
     is_first = (F.col("channel") == F.col("first_channel")).cast("int")

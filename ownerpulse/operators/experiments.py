@@ -78,7 +78,7 @@ def experiment_user_metrics(
     )
     intent = (
         event_days(app_events, ["purchase_intent"])
-        .join(anchors, "owner_id")
+        .join(anchors.hint("merge"), "owner_id")
         .where(F.datediff("event_date", "assigned_at").between(0, intent_days))
         .select("owner_id")
         .distinct()
@@ -87,7 +87,7 @@ def experiment_user_metrics(
     paid = (
         purchases.where(F.col("purchase_status") == "paid")
         .select("owner_id", "purchase_ts", "gross_revenue")
-        .join(anchors, "owner_id")
+        .join(anchors.hint("merge"), "owner_id")
         .where(F.datediff(F.to_date("purchase_ts"), "assigned_at").between(0, order_days))
         .groupBy("owner_id")
         .agg(F.lit(1).alias("paid_order_30d"), money_sum("gross_revenue").alias("revenue_30d"))
@@ -106,7 +106,7 @@ def experiment_user_metrics(
     )
     out = a.select("owner_id", "variant")
     for part in (reached, intent, paid, renew, unsub):
-        out = out.join(part, "owner_id", "left")
+        out = out.join(part.hint("merge"), "owner_id", "left")
 
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)

@@ -4,6 +4,9 @@ Events are first reduced to distinct (owner, event name, calendar date) rows.
 That map-side aggregate removes replayed rows and collapses very active
 owners (a fleet account can hold a tenth of all events) before any join on
 the owner key, so no task receives one owner's raw event history.
+
+Joins on owners and touches are told to shuffle (``hint("merge")``): compressed files
+of short rows look small, and Spark would broadcast millions of them.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def milestones_of_days(owners: DataFrame, days: DataFrame) -> DataFrame:
     offset = F.datediff("event_date", "register_date")
     name = F.col("event_name")
     return (
-        days.join(base, "owner_id")
+        days.join(base.hint("merge"), "owner_id")
         .groupBy("owner_id")
         .agg(
             ever((name == "app_login") & offset.between(0, 7)).alias("d7_login"),
@@ -100,7 +103,7 @@ def combine_milestones(owners: DataFrame, parts: list[DataFrame]) -> DataFrame:
     """Left-join flag parts to every owner; a missing flag is 0."""
     out = owners.select("owner_id")
     for part in parts:
-        out = out.join(part, "owner_id", "left")
+        out = out.join(part.hint("merge"), "owner_id", "left")
     return out.select(
         "owner_id", *[F.coalesce(F.col(m), F.lit(0)).cast("int").alias(m) for m in MILESTONES]
     )
@@ -164,13 +167,13 @@ def north_star_rate(owners: DataFrame, app_events: DataFrame, days: int = 30) ->
     base = owners.select("owner_id", "register_date")
     active = (
         event_days(app_events, NORTH_STAR_EVENTS)
-        .join(base, "owner_id")
+        .join(base.hint("merge"), "owner_id")
         .where(F.datediff("event_date", "register_date").between(0, days))
         .select("owner_id")
         .distinct()
         .withColumn("active", F.lit(1))
     )
     return (
-        base.join(active, "owner_id", "left")
+        base.join(active.hint("merge"), "owner_id", "left")
         .agg(F.try_divide(F.count("active").cast("double"), F.count(F.lit(1)).cast("double")).alias("north_star_rate"))
     )

@@ -97,7 +97,7 @@ def _one(name: str, df: DataFrame, checked: Column, failed: Column, threshold: s
 def dq_users_have_vehicle(owners: DataFrame, owner_vehicles: DataFrame) -> DataFrame:
     """Owners with no vehicle on record."""
     has = owner_vehicles.select("owner_id").distinct().withColumn("has_vehicle", F.lit(1))
-    j = owners.select("owner_id").join(has, "owner_id", "left")
+    j = owners.select("owner_id").join(has.hint("merge"), "owner_id", "left")
     return _one(
         "users_have_vehicle", j, F.count(F.lit(1)), count_where(F.col("has_vehicle").isNull())
     )
@@ -111,7 +111,7 @@ def dq_event_after_registration(app_events: DataFrame, owners: DataFrame) -> Dat
         .groupBy("owner_id", "event_date")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    j = per_day.join(owners.select("owner_id", "register_date"), "owner_id", "left")
+    j = per_day.join(owners.select("owner_id", "register_date").hint("merge"), "owner_id", "left")
     early = F.col("event_date") < F.col("register_date")
     return _one(
         "event_time_after_registration",
@@ -129,7 +129,7 @@ def purchase_touch_checks(purchases: DataFrame, touches: DataFrame) -> DataFrame
     """
     days = purchases.groupBy("attributed_touch_id", F.to_date("purchase_ts").alias("purchase_date")).agg(F.count(F.lit(1)).alias("n"))
     known = touches.groupBy(F.col("touch_id").alias("attributed_touch_id")).agg(F.min(F.to_date("touch_ts")).alias("touch_date"), F.lit(True).alias("found"))
-    joined = days.join(known, "attributed_touch_id", "left")
+    joined = days.join(known.hint("merge"), "attributed_touch_id", "left")
 
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))

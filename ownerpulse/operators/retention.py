@@ -39,7 +39,7 @@ def cohort_retention(owners: DataFrame, app_events: DataFrame) -> DataFrame:
         .distinct()
     )
     active = (
-        days.join(base, "owner_id")
+        days.join(base.hint("merge"), "owner_id")
         .select(
             "owner_id",
             F.date_format("register_date", "yyyy-MM").alias("cohort_month"),

@@ -86,7 +86,7 @@ def touch_outcomes(touches: DataFrame, app_events: DataFrame, purchases: DataFra
         .groupBy(F.col("attributed_touch_id").alias("touch_id"))
         .agg(F.sum("gross_revenue").alias("paid_revenue"), F.lit(1).alias("paid"))
     )
-    return t.join(events, "touch_id", "left").join(paid, "touch_id", "left")
+    return t.join(events.hint("merge"), "touch_id", "left").join(paid.hint("merge"), "touch_id", "left")
 
 
 def channel_funnel(touches: DataFrame, app_events: DataFrame, purchases: DataFrame) -> DataFrame:

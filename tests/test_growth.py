@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import types as T
 
 from ownerpulse.operators import funnel, retention
+from ownerpulse.plans import commerce, experiments, growth, quality
 from ownerpulse.sources import schemas
 
 
@@ -58,3 +60,13 @@ def test_north_star_empty_is_null(spark):
     owners = spark.createDataFrame([], schemas.OWNERS)
     ev = spark.createDataFrame([], schemas.APP_EVENTS)
     assert funnel.north_star_rate(owners, ev).collect()[0].north_star_rate is None
+
+
+@pytest.mark.parametrize(
+    "job",
+    [growth.lifecycle_funnel, growth.north_star_rate, growth.cohort_retention, experiments.experiment_summary, commerce.channel_funnel, commerce.attribution_summary, quality.quality_checks],
+)
+def test_rows_of_owners_and_touches_are_never_broadcast(spark, sf01, job):
+    """Their number grows without bound, however small their compressed files are."""
+    plan = job(spark, sf01)._jdf.queryExecution().sparkPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and ("owner_id" in line or "touch_id" in line)]
