@@ -50,13 +50,25 @@ def typed(cell: Column, field: T.StructField, table: str) -> Column:
     return F.when(cell.isNull() | fits, value).otherwise(problem.cast(kind)).alias(field.name)
 
 
+def one_line_each(spark: SparkSession, path: str) -> bool:
+    """Whether every record of the files fills one line, so that they can be read in splits.
+
+    A record that goes on in the next line leaves a quote open, so its first line has an odd number
+    of them.  Carriage returns, blank lines and byte order marks also mean something else line by line.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    unlike = (quotes % 2 == 1) | line.rlike("[\\r\ufeff]") | ~line.rlike("[^\\x00-\\x20]")
+    return not spark.read.text(path, lineSep="\n").agg(F.bool_or(unlike)).first()[0]
+
+
 def read_exports(
     spark: SparkSession, exports_dir: str, schemas: dict[str, T.StructType] | None = None, unbroken: Collection[str] = ()
 ) -> dict[str, DataFrame]:
     """Every table from ``<exports_dir>/<name>.csv``, its columns matched by header name.
 
-    A file whose cells may hold line breaks is read by one task.  Tables named in
-    ``unbroken`` have none in their cells, so Spark splits their files among tasks.
+    Spark splits the files of a table among tasks when no cell holds a line break, which is found
+    out first; for tables named in ``unbroken`` it is taken as known.  Else each file is read by one task.
     """
     frames, problems = {}, []
     for name, declared in (schemas or RAW_TABLES).items():
@@ -64,7 +76,8 @@ def read_exports(
         if not found_paths(spark, path):
             problems.append(f"{name}: missing at {path}")
             continue
-        cells = spark.read.options(**CSV_FORMAT, multiLine=name not in unbroken, enforceSchema=False, mode="FAILFAST", nullValue=_NO_CELL, emptyValue="").csv(path)
+        whole = name not in unbroken and not one_line_each(spark, path)
+        cells = spark.read.options(**CSV_FORMAT, multiLine=whole, enforceSchema=False, mode="FAILFAST", nullValue=_NO_CELL, emptyValue="").csv(path)
         missing = [f.name for f in declared if f.name not in cells.columns]
         problems += [f"{name}.{column}: missing column" for column in missing]
         if not missing:
@@ -86,7 +99,7 @@ def _text_characters(schema: T.StructType) -> Column:
 def load_csv_exports(spark: SparkSession, exports_dir: str, target_dir: str | None = None, unbroken: Collection[str] = ()) -> DataFrame:
     """Store typed copies of all exported tables, or none, and return rows, null cells and characters per table.
 
-    Name large tables without line breaks inside cells in ``unbroken`` (see ``read_exports``).
+    Naming tables without line breaks inside cells in ``unbroken`` saves a pass over their files (see ``read_exports``).
     """
     figures = {"row_count": F.count(F.lit(1)), "null_cells": _null_cells, "text_characters": _text_characters}
     return store_copies(spark, read_exports(spark, exports_dir, unbroken=unbroken), target_dir or output_path(spark, "exports"), figures)

@@ -141,9 +141,19 @@ def test_exports_without_broken_lines_are_split(spark, scratch_dir):
     try:
         split = csv_exports.read_exports(spark, scratch_dir, {"big": schema}, unbroken=["big"])["big"]
         whole = csv_exports.read_exports(spark, scratch_dir, {"big": schema})["big"]
-        assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert split.rdd.getNumPartitions() == whole.rdd.getNumPartitions() > 1
         assert split.exceptAll(rows).isEmpty() and split.count() == 20_000
         figures = loading.store_copies(spark, {"big": split, "none": split.where("id < 0")}, os.path.join(scratch_dir, "copies"), {"n": F.count(F.lit(1)), "top": F.max("id")})
         assert sorted(map(tuple, figures.collect())) == [("big", 20_000, 19_999), ("none", 0, None)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("note", ["a\nb", 'say "hi"\n\n"and", go', "a\rb", "\r\n"])
+def test_one_broken_line_in_an_export_is_kept(spark, scratch_dir, note):
+    """Made-up notes: one cell with a line break among many without."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    rows = spark.range(500).select("id", F.when(F.col("id") == 321, F.lit(note)).otherwise(F.lit('plain, "quoted"')).alias("note"))
+    rows.coalesce(1).write.options(**csv_exports.CSV_FORMAT).csv(os.path.join(scratch_dir, "notes.csv"))
+    got = csv_exports.read_exports(spark, scratch_dir, {"notes": schema})["notes"]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.collect()))
