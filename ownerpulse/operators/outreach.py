@@ -14,7 +14,10 @@ COSTLY_CHANNELS = ["call_center", "dealer_lead"]
 
 
 def contact_suppression_list(owners: DataFrame, app_events: DataFrame, touches: DataFrame, most_pressure: int = 3) -> DataFrame:
-    """Owners who opted out, unsubscribed from push, or had ``most_pressure`` distinct high-pressure contacts."""
+    """Owners who opted out, unsubscribed from push, or had ``most_pressure`` distinct high-pressure contacts.
+
+    Their number grows with the owners, so the joins are told to shuffle rather than broadcast them.
+    """
     unsubscribed = app_events.where("event_name = 'push_unsubscribe'").select("owner_id").distinct().withColumn("unsubscribed", F.lit(1))
     pressed = (
         touches.where("is_high_pressure_contact = 1")
@@ -24,7 +27,7 @@ def contact_suppression_list(owners: DataFrame, app_events: DataFrame, touches:
         .count()
         .where(F.col("count") >= most_pressure)
     )
-    flags = owners.join(unsubscribed, "owner_id", "left").join(pressed, "owner_id", "left").select(
+    flags = owners.join(unsubscribed.hint("merge"), "owner_id", "left").join(pressed.hint("merge"), "owner_id", "left").select(
         "owner_id",
         flag(F.col("marketing_consent") == "opt_out").alias("opted_out"),
         flag(F.col("unsubscribed").isNotNull()).alias("push_unsubscribed"),
@@ -47,7 +50,7 @@ def outreach_plan(routed: DataFrame, suppressed: DataFrame, offer_catalog: DataF
     worth_it = (F.col("position") <= top) & (F.col("expected_margin") >= channel_cost(F.col("recommended_channel")).cast("double"))
     channel = F.when(F.col("recommended_channel").isin(COSTLY_CHANNELS) & ~F.coalesce(worth_it, F.lit(False)), "app_card")
     return (
-        ranked.join(suppressed, "owner_id", "left_anti")
+        ranked.join(suppressed.hint("merge"), "owner_id", "left_anti")
         .join(margins, "recommended_product_id", "left")
         .withColumn("expected_margin", expected)
         .withColumn("planned_channel", channel.otherwise(F.col("recommended_channel")))

@@ -51,6 +51,17 @@ def test_plan_covers_all_owners_who_are_not_suppressed(spark, sf01):
     assert planned == {r.owner_id for r in modeling.model_features(spark, sf01).select("owner_id").collect()} - suppressed
 
 
+def test_suppressed_owners_are_never_broadcast(spark, sf01):
+    """Their number grows with the owners, so they don't pass through the driver, however few they are."""
+    suppressed = jobs.contact_suppression_list(spark, sf01)
+    routed = suppressed.select("owner_id", F.lit(0.5).alias(SCORE), F.lit("K101").alias("recommended_product_id"), F.lit("push").alias("recommended_channel"))
+    plan = outreach.outreach_plan(routed, suppressed, Tables(spark, sf01).offer_catalog)
+    assert suppressed.count() > 0 and plan.collect() == []
+    joins = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    by_owner = [line for line in joins if "[owner_id#" in line]
+    assert len(by_owner) >= 3 and not [line for line in by_owner if "Broadcast" in line]
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_drift_matches_numpy(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
